@@ -85,17 +85,19 @@ def resolve_target_urls(activity: DataFrame, dim: DataFrame, latest_urls: DataFr
     ).filter(F.col("url").isNotNull())
 
 
-TARGET_ORDER = [
-    F.col("latest_review_extracted_at").desc(),
-    F.col("recent_review_count").desc(),
-    F.col("facility_id").asc(),
-]
+def target_order() -> list:
+    """Newest activity first, then most recent reviews, then facility id."""
+    return [
+        F.col("latest_review_extracted_at").desc(),
+        F.col("recent_review_count").desc(),
+        F.col("facility_id").asc(),
+    ]
 
 
 def rank_targets(targets: DataFrame, row_limit: int | None = None) -> DataFrame:
     """Number targets 1, 2, 3, ... newest activity first; optionally only the first k."""
     if row_limit is not None:
-        ranked = first_k_with_ordinal(targets, TARGET_ORDER, row_limit, "index")
+        ranked = first_k_with_ordinal(targets, target_order(), row_limit, "index")
     else:
-        ranked = with_ordinal(targets, TARGET_ORDER, "index")
+        ranked = with_ordinal(targets, target_order(), "index")
     return ranked.select("index", "facility_id", "url")

@@ -92,3 +92,12 @@ def run_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_response_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.zone_response_quality(read_raw(spark, tables_dir, "raw_serp_responses"))
+
+
+def review_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the text-to-rating model on current reviews; predictions for every labelled review."""
+    from reviewlake.operators import rating_model as RM
+
+    labelled = RM.labelled_reviews(M.fact_reviews(spark, tables_dir)).cache()
+    model = RM.train_rating_model(labelled)
+    return RM.predict_ratings(model, labelled)

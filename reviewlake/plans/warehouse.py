@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators import marts, staging
+from reviewlake.operators import marts, merge, staging
 from reviewlake.session import configure, warehouse_root
 from reviewlake.sources import sinks
 from reviewlake.sources.tables import (
@@ -74,7 +74,7 @@ def rebuild_marts(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str
         ["facility_id", "review_id"], not_null=["review_id", "facility_id"],
     )
     sinks.replace_table(
-        marts.build_dim_facilities(staging.facility_observations(raw["raw_facilities"])),
+        merge.dim_with_winners(staging.facility_observations(raw["raw_facilities"])),
         paths["dim_facilities"], None, ["facility_type", "facility_id"], not_null=["facility_id"],
     )
     sinks.replace_table(
