@@ -36,6 +36,13 @@ def parse_single_json(text: Column) -> Column:
     so trailing junk or a second value make the whole payload invalid while the
     text is still parsed only once.
     """
+    from pyspark.sql import SparkSession
+
+    from reviewlake.session import configure
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        configure(active)
     wrapped = F.try_parse_json(F.concat(F.lit("["), strip_bom(text), F.lit("]")))
     return F.when(
         F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,

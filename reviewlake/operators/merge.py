@@ -20,20 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import marts
-from reviewlake.session import checkpoint_dir
+from reviewlake.session import materialize
 
 # Bookkeeping kept in the stored dimension: the ordering keys of each
 # facility's winning observation, so later observations can be compared.
 DIM_WINNER_COLUMNS = ["winner_extracted_at", "winner_loaded_at", "winner_source_run_id", "winner_raw_object_uri"]
 
 
-def _same_rows(a: DataFrame, b: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of ``a`` that have an identical row (NULL equal to NULL) in ``b``."""
+def _new_rows(merged: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``merged`` with no identical stored row (NULL equal to NULL)."""
+    other = stored.select(*[F.col(c).alias(f"_s_{c}") for c in columns])
     cond = None
     for c in columns:
-        term = a[c].eqNullSafe(b[c])
+        term = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
         cond = term if cond is None else cond & term
-    return a.join(b, cond, "left_semi")
+    return merged.join(other, cond, "left_anti")
 
 
 def _rewrite_partitions(
@@ -45,15 +46,14 @@ def _rewrite_partitions(
     Returns the number of changed rows. With a partition column only the
     partitions holding an old or new version of a changed key are rewritten.
     """
-    checkpoint_dir(spark)
-    changed = changed.checkpoint(eager=True)
+    changed = materialize(changed)
     n_changed = changed.count()
     if n_changed == 0:
         return 0
     columns = stored.columns
     if partition_column is None:
         kept = stored.join(changed.select(*keys), keys, "left_anti")
-        content = kept.unionByName(changed.select(*columns)).checkpoint(eager=True)
+        content = materialize(kept.unionByName(changed.select(*columns)))
         content.write.mode("overwrite").parquet(table_path)
         return n_changed
     old_parts = stored.join(changed.select(*keys), keys, "left_semi").select(partition_column)
@@ -65,8 +65,7 @@ def _rewrite_partitions(
     if has_null:
         in_touched = in_touched | F.col(partition_column).isNull()
     kept = stored.filter(in_touched).join(changed.select(*keys), keys, "left_anti")
-    content = kept.unionByName(changed.select(*columns)).repartition(F.col(partition_column))
-    content = content.checkpoint(eager=True)
+    content = materialize(kept.unionByName(changed.select(*columns)).repartition(F.col(partition_column)))
     (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(table_path))
     # A touched partition left without rows is not replaced by a dynamic
@@ -128,8 +127,8 @@ def merge_fact_reviews(spark: SparkSession, table_path: str, staging_rows: DataF
     batch = marts.dedupe_reviews(staging_rows)
     touched = stored.join(batch.select(*keys), keys, "left_semi")
     merged = marts.dedupe_reviews(touched.unionByName(batch.select(*stored.columns)))
-    changed = merged.join(_same_rows(merged, stored, stored.columns).select(*keys), keys, "left_anti")
-    return _rewrite_partitions(spark, table_path, stored, keys, changed.select(*stored.columns), "review_date")
+    changed = _new_rows(merged.select(*stored.columns), touched, stored.columns)
+    return _rewrite_partitions(spark, table_path, stored, keys, changed, "review_date")
 
 
 def merge_relevance_ranks(spark: SparkSession, table_path: str, staging_rows: DataFrame) -> int:
@@ -140,8 +139,8 @@ def merge_relevance_ranks(spark: SparkSession, table_path: str, staging_rows: Da
     touched = stored.join(batch.select(*keys), keys, "left_semi")
     both = touched.unionByName(batch.select(*stored.columns))
     merged = marts.dedupe_ranks(both)
-    changed = merged.join(_same_rows(merged, stored, stored.columns).select(*keys), keys, "left_anti")
-    return _rewrite_partitions(spark, table_path, stored, keys, changed.select(*stored.columns), None)
+    changed = _new_rows(merged.select(*stored.columns), touched, stored.columns)
+    return _rewrite_partitions(spark, table_path, stored, keys, changed, None)
 
 
 def dim_with_winners(observations: DataFrame) -> DataFrame:
@@ -203,7 +202,7 @@ def merge_dim_facilities(spark: SparkSession, table_path: str, observations: Dat
         F.col("_w.source_run_id").alias("winner_source_run_id"),
         F.col("_w.raw_object_uri").alias("winner_raw_object_uri"),
     ).select(*stored.columns)
-    changed = merged.join(_same_rows(merged, stored, stored.columns).select(*keys), keys, "left_anti")
+    changed = _new_rows(merged, touched, stored.columns)
     return _rewrite_partitions(spark, table_path, stored, keys, changed, None)
 
 

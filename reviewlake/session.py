@@ -62,3 +62,18 @@ def warehouse_root(spark: SparkSession) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base.rstrip("/"), "reviewlake")
+
+
+def materialize(df):
+    """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` but through the ordinary adaptive write
+    path, so later reads see one fixed result even if inputs are rewritten.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    path = os.path.join(base, "materialized", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
