@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.functions.fields import DEFAULT_DAYS_BACK
+from reviewlake.operators import marts
 from reviewlake.operators import targets as T
+from reviewlake.session import materialize
 from reviewlake.plans import marts as M
 
 # Reporting date used when a job is run without one: the end of the scrape window.
@@ -41,12 +43,14 @@ def target_urls(
     spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> DataFrame:
-    """Recently active facilities with the URL to scrape."""
-    return T.resolve_target_urls(
-        recent_facility_activity(spark, tables_dir, as_of, days_back),
-        M.dim_facilities(spark, tables_dir),
-        review_scrape_urls(spark, tables_dir),
-    )
+    """Recently active facilities with the URL to scrape.
+
+    The review staging rows feed both the fact table and the URL history, so
+    they are built once and written to the checkpoint folder first.
+    """
+    parsed = materialize(M.reviews_parsed(spark, tables_dir))
+    activity = T.facility_activity(T.recent_reviews(marts.dedupe_reviews(parsed), as_of, days_back))
+    return T.resolve_target_urls(activity, M.dim_facilities(spark, tables_dir), T.latest_review_urls(parsed))
 
 
 def refresh_targets(

@@ -50,38 +50,39 @@ def rebuild_marts(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str
 
     Each table is fully replaced. The staging tables are written once and read
     back, so each payload is parsed only once per rebuild. Returns one row per
-    written table with its row count (read from the written files).
+    written table with the row count observed while writing it.
     """
     configure(spark)
     paths = {n: os.path.join(warehouse, n) for n in (
         "raw_reviews_parsed", "raw_serp_relevance_parsed", *MART_TABLES)}
 
+    counts = {}
     reviews = staging.parse_reviews(raw["raw_reviews"])
-    sinks.replace_table(
+    counts["raw_reviews_parsed"] = sinks.replace_table(
         reviews.withColumn("extracted_date", F.to_date("extracted_at")),
-        paths["raw_reviews_parsed"], ["extracted_date"], ["facility_id", "review_id"],
+        paths["raw_reviews_parsed"], ["extracted_date"], ["facility_id", "review_id"], layout="rebalance",
     )
     serp = staging.parse_serp_ranks(raw["raw_serp_responses"])
-    sinks.replace_table(
+    counts["raw_serp_relevance_parsed"] = sinks.replace_table(
         serp.withColumn("extracted_date", F.to_date("extracted_at")),
-        paths["raw_serp_relevance_parsed"], ["extracted_date"], ["facility_id", "review_id"],
+        paths["raw_serp_relevance_parsed"], ["extracted_date"], ["facility_id", "review_id"], layout="rebalance",
     )
     reviews_back = read_mart(spark, warehouse, "raw_reviews_parsed")
     serp_back = read_mart(spark, warehouse, "raw_serp_relevance_parsed")
 
-    sinks.replace_table(
+    counts["fact_reviews"] = sinks.replace_table(
         marts.dedupe_reviews(reviews_back), paths["fact_reviews"], ["review_date"],
         ["facility_id", "review_id"], not_null=["review_id", "facility_id"],
     )
-    sinks.replace_table(
+    counts["dim_facilities"] = sinks.replace_table(
         merge.dim_with_winners(staging.facility_observations(raw["raw_facilities"])),
         paths["dim_facilities"], None, ["facility_type", "facility_id"], not_null=["facility_id"],
     )
-    sinks.replace_table(
+    counts["fact_review_relevance_ranks"] = sinks.replace_table(
         marts.dedupe_ranks(serp_back), paths["fact_review_relevance_ranks"], None,
         ["facility_id", "review_id"], not_null=["facility_id", "rank_position", "rank_source"],
     )
-    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
+    counts = list(counts.items())
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -41,22 +41,42 @@ def replace_table(
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
     not_null: list[str] | None = None,
-) -> None:
+    layout: str = "range",
+) -> int:
     """Fully replace a Parquet table (static overwrite), optionally partitioned.
 
     ``cluster_by`` sorts rows within each written file so Parquet min/max
-    statistics can skip row groups on those keys. Rows are first hash
-    partitioned on the partition columns so each task writes few partitions.
+    statistics can skip row groups on those keys. How a partitioned table's
+    rows reach the writing tasks is chosen by ``layout``:
+
+    - ``range``: range partitioned on (partition columns, cluster keys) into
+      ``spark.sql.shuffle.partitions`` tasks. Files hold disjoint key ranges,
+      tasks write contiguous runs of partitions, and a partition holding a
+      large share of the rows (a backfill day) spans several tasks. The range
+      bounds take a sampling pass over the input, so use it when the input is
+      cheap to recompute (a shuffle output, a stored table).
+    - ``rebalance``: hash on the partition columns with adaptive execution
+      coalescing small partitions and splitting oversized ones; no sampling
+      pass, for inputs that are expensive to recompute.
+
+    Returns the number of rows written, observed during the write itself.
     """
-    out = assert_not_null(df, not_null or [])
-    if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+    from pyspark.sql import Observation
+
+    observed = Observation("written")
+    out = assert_not_null(df, not_null or []).observe(observed, F.count(F.lit(1)).alias("rows"))
+    if partition_by and layout == "rebalance":
+        out = out.hint("rebalance", *partition_by)
+    elif partition_by:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        out = out.repartitionByRange(tasks, *[F.col(c) for c in (*partition_by, *(cluster_by or []))])
     if cluster_by:
         out = out.sortWithinPartitions(*(partition_by or []), *cluster_by)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return int(observed.get["rows"])
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
