@@ -101,3 +101,10 @@ def review_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     labelled = RM.labelled_reviews(M.fact_reviews(spark, tables_dir)).cache()
     model = RM.train_rating_model(labelled)
     return RM.predict_ratings(model, labelled)
+
+
+def quarantine_payloads(spark: SparkSession, tables_dir: str, quarantine_path: str) -> int:
+    """Write the loads whose payload yields no item to their own table, apart from the marts."""
+    from reviewlake.sources.sinks import replace_table
+
+    return replace_table(payload_quarantine(spark, tables_dir), quarantine_path, ["raw_table"])

@@ -63,3 +63,10 @@ def duplicate_seed_clinics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.seed_scrape_coverage(seed_rows(spark, tables_dir), M.fact_reviews(spark, tables_dir))
+
+
+def write_request_list(requests: DataFrame, out_dir: str) -> None:
+    """Write scrape requests as UTF-8 JSON lines, absent optional fields left out."""
+    from reviewlake.sources.sinks import write_json_lines
+
+    write_json_lines(requests, out_dir)

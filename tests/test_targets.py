@@ -65,3 +65,21 @@ def test_latest_review_urls_prefers_newest_then_greatest(spark):
     ], "facility_id string, extracted_at timestamp, raw_review_json string")
     got = {r.facility_id: r.url for r in T.latest_review_urls(parsed).collect()}
     assert got == {"f": "https://b"}
+
+
+def test_matrix_document_is_bounded(spark, scratch_dir):
+    import json
+    import os
+
+    import pytest
+
+    from reviewlake.sources import sinks
+
+    df = spark.createDataFrame([(2, "b", "u2"), (1, "a", "u1")], "index bigint, facility_id string, url string")
+    out = os.path.join(scratch_dir, "matrix")
+    assert sinks.write_matrix_document(df, out) == 2
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
+    assert json.loads(text) == {"include": [{"index": 1, "facility_id": "a", "url": "u1"},
+                                            {"index": 2, "facility_id": "b", "url": "u2"}]}
+    with pytest.raises(ValueError):
+        sinks.write_matrix_document(df, os.path.join(scratch_dir, "m2"), max_entries=1)
