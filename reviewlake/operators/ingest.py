@@ -60,16 +60,22 @@ def csv_header_ok(content: Column) -> Column:
     return F.coalesce(text.isNotNull() & (F.length(text) > 0) & ~TX.is_blank(cells_text), F.lit(False))
 
 
-def validate_files(files: DataFrame) -> DataFrame:
-    """Per dropped file: its kind folder, whether it may enter the raw zone, and why not."""
-    kind, _run, suffix = drop_folder_parts(F.col("path"))
+def reject_reason(path: Column, content: Column) -> Column:
+    """First failing check of a dropped file, or NULL when it may enter the raw zone."""
+    kind, _run, suffix = drop_folder_parts(path)
     lower = F.lower(suffix)
-    reason = (
+    return (
         F.when(~kind.isin(*DATASET_KINDS), F.lit("unknown_kind"))
         .when(~lower.isin(*SUPPORTED_SUFFIXES), F.lit("unsupported_suffix"))
-        .when((lower == "json") & ~json_payload_ok(F.col("content")), F.lit("invalid_json"))
-        .when((lower == "csv") & ~csv_header_ok(F.col("content")), F.lit("invalid_csv"))
+        .when((lower == "json") & ~json_payload_ok(content), F.lit("invalid_json"))
+        .when((lower == "csv") & ~csv_header_ok(content), F.lit("invalid_csv"))
     )
+
+
+def validate_files(files: DataFrame) -> DataFrame:
+    """Per dropped file: its kind folder, whether it may enter the raw zone, and why not."""
+    kind, _run, _suffix = drop_folder_parts(F.col("path"))
+    reason = reject_reason(F.col("path"), F.col("content"))
     return files.select(
         "path", kind.alias("dataset_kind"), reason.isNull().alias("accepted"), reason.alias("reason")
     )
@@ -90,10 +96,10 @@ def catalog_objects(files: DataFrame) -> DataFrame:
     source_run_id, dataset_kind, object_name, content_type, sha256, byte_size,
     extracted_at_text, plus ``extracted_at`` and ``content`` for landing.
     """
-    checked = validate_files(files).filter("accepted").select("path")
     kind, run, suffix = drop_folder_parts(F.col("path"))
     ext = F.lower(suffix)
-    described = files.join(checked, "path").select(
+    accepted = files.filter(reject_reason(F.col("path"), F.col("content")).isNull())
+    described = accepted.select(
         "path",
         run.alias("source_run_id"),
         kind.alias("dataset_kind"),
