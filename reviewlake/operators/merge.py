@@ -65,9 +65,11 @@ def _rewrite_partitions(
     if has_null:
         in_touched = in_touched | F.col(partition_column).isNull()
     kept = stored.filter(in_touched).join(changed.select(*keys), keys, "left_anti")
-    content = materialize(kept.unionByName(changed.select(*columns)).repartition(F.col(partition_column)))
-    (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(table_path))
+    content = materialize(kept.unionByName(changed.select(*columns)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = content.repartitionByRange(tasks, F.col(partition_column), *[F.col(k) for k in keys])
+    (ranged.sortWithinPartitions(partition_column, *keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(table_path))
     # A touched partition left without rows is not replaced by a dynamic
     # overwrite; overwrite it with an empty file so its old rows disappear.
     remaining = {r[0] for r in content.select(partition_column).distinct().collect()}
