@@ -161,12 +161,14 @@ def parsed_manifests(files: DataFrame) -> DataFrame:
     )
 
 
-def plan_loads(files: DataFrame) -> DataFrame:
+def plan_loads(files: DataFrame, uri_override: Column | None = None) -> DataFrame:
     """Decide, per manifest sidecar, the raw table and object URI, or why not.
 
-    The object URI is the first non-empty of ``gcs_uri``, ``raw_object_uri``,
-    ``gs://<bucket>/<object_name>`` (both trimmed), else the sidecar path
-    without its suffix. A missing ``sha256`` becomes ''.
+    The object URI is the first non-empty of ``uri_override`` (an expression
+    over ``manifest_path``, for stores whose manifests name no location),
+    ``gcs_uri``, ``raw_object_uri``, ``gs://<bucket>/<object_name>`` (both
+    trimmed), else the sidecar path without its suffix. A missing ``sha256``
+    becomes ''.
     """
     manifests = parsed_manifests(files)
     doc = F.col("doc")
@@ -181,7 +183,9 @@ def plan_loads(files: DataFrame) -> DataFrame:
         F.concat(F.lit("gs://"), bucket, F.lit("/"), object_name),
     )
     own = F.expr(f"substring(manifest_path, 1, length(manifest_path) - {len(MANIFEST_SUFFIX)})")
+    override = F.nullif(uri_override, F.lit("")) if uri_override is not None else F.lit(None).cast("string")
     uri = F.coalesce(
+        override,
         F.nullif(J.text_at(doc, "$.gcs_uri"), F.lit("")),
         F.nullif(J.text_at(doc, "$.raw_object_uri"), F.lit("")),
         built,

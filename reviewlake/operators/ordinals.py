@@ -33,21 +33,21 @@ def with_ordinal(
     stable = ranged.checkpoint(eager=True)
     tagged = stable.select(
         "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
+        F.spark_partition_id().alias("__ordinal_part"),
+        F.monotonically_increasing_id().alias("__ordinal_mid"),
     )
     counts = dict(
-        (r["_part"], r["n"])
-        for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+        (r["__ordinal_part"], r["n"])
+        for r in tagged.groupBy("__ordinal_part").agg(F.count(F.lit(1)).alias("n")).collect()
     )
     parts = stable.rdd.getNumPartitions()
     sizes = [counts.get(p, 0) for p in range(parts)]
     offsets = [0, *accumulate(sizes)][:parts]
     offset_col = F.element_at(
-        F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1
+        F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("__ordinal_part") + 1
     )
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), _RECORD_BITS)
-    return tagged.withColumn(name, offset_col + local + 1).drop("_part", "_mid")
+    local = F.col("__ordinal_mid") - F.shiftleft(F.col("__ordinal_part").cast("bigint"), _RECORD_BITS)
+    return tagged.withColumn(name, offset_col + local + 1).drop("__ordinal_part", "__ordinal_mid")
 
 
 def first_k_with_ordinal(

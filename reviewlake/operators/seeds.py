@@ -76,6 +76,13 @@ def with_position(seed: DataFrame, name: str = "position") -> DataFrame:
     return with_ordinal(seed, [F.col(ROW_INDEX).asc()], name)
 
 
+def batch_start_row(batch: int, rows_per_batch: int = FD.DEFAULT_ROWS_PER_BATCH) -> int:
+    """First position of a 1-based batch of ``rows_per_batch`` rows."""
+    if batch < 1 or rows_per_batch < 1:
+        raise ValueError("batch and rows_per_batch must be at least 1")
+    return (batch - 1) * rows_per_batch + 1
+
+
 def slice_seed(seed: DataFrame, start_row: int = 1, row_limit: int | None = None) -> DataFrame:
     """Rows at positions ``start_row`` .. ``start_row + row_limit - 1``, before any filter."""
     if start_row < 1:

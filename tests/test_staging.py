@@ -24,7 +24,7 @@ def test_item_shapes_and_positions(spark):
         None,
         '{"data": [{"review_id": "d"}]',          # truncated JSON
         '{"data": [{"review_id": "e"}]} trailing',  # one value plus junk
-        "﻿" + json.dumps({"data": [{"review_id": "f", "fid": "x"}]}),
+        "\ufeff" + json.dumps({"data": [{"review_id": "f", "fid": "x"}]}),
     ])
     got = staging.review_items(raw).select("raw_object_uri", "position", "review_id", "is_object").collect()
     by_uri = {}
