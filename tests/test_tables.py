@@ -47,3 +47,17 @@ def test_audit_counts_agree_with_diff(spark, tables):
 def test_seed_batches_sum(spark, tables):
     total = seeds.seed_batches(spark, tables).agg(F.sum("item_count")).collect()[0][0]
     assert total == seeds.review_request_list(spark, tables).count()
+
+
+def test_mart_audited_against_its_own_export_has_no_diff(spark, tables, scratch_dir):
+    from reviewlake.operators import audit
+    from reviewlake.sources import sinks
+    from reviewlake.sources.tables import FACT_REVIEW_COLUMNS
+
+    fact = marts.fact_reviews(spark, tables)
+    folder = sinks.export_csv(fact, scratch_dir, "fact_reviews")
+    exported = sinks.read_csv_export(spark, folder, FACT_REVIEW_COLUMNS)
+    for keys in (["review_id"], ["review_id", "facility_id"]):
+        report = audit.audit_compatibility(exported, fact, keys).collect()[0]
+        assert report.has_diff is False
+        assert report.legacy_row_count == report.mart_row_count
