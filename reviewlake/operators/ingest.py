@@ -191,7 +191,9 @@ def plan_loads(files: DataFrame, uri_override: Column | None = None) -> DataFram
         built,
         own,
     )
-    unparsable = doc.isNull() | (F.coalesce(run_id, F.lit("")) == "") | extracted.isNull()
+    # A manifest is unusable when it is not an object, names no run, or has no
+    # readable extraction time.
+    unparsable = doc.isNull() | run_id.isNull() | extracted.isNull()
     reason = F.when(unparsable, F.lit("unparsable_manifest")).when(
         ~F.coalesce(kind.isin(*DATASET_KINDS), F.lit(False)), F.lit("unknown_kind")
     )
