@@ -48,3 +48,17 @@ def test_identifier_sets_trim_and_skip_empty(spark):
     df = spark.createDataFrame([(" a ", "", None, "a", "　b")], "x string, y string, z string, w string, v string")
     ids = df.select(aliases.identifier_sets([df[c] for c in df.columns]).alias("ids")).collect()[0].ids
     assert ids == ["a", "b"]
+
+
+def test_alias_groups_over_sample_tables(spark, data_dir):
+    import os
+
+    from reviewlake.plans.identity import facility_alias_groups, identifier_records
+
+    tables = os.path.join(data_dir, "odd")
+    sets = []
+    for df in identifier_records(spark, tables):
+        sets += [sorted(r.ids) for r in df.collect()]
+    expected = _union_find(sets)
+    got = {r.identifier: (r.group_id, r.group_size) for r in facility_alias_groups(spark, tables).collect()}
+    assert got == expected
