@@ -9,8 +9,8 @@ Links are stored as a star per record (every identifier to the record's
 smallest one), never as all pairs. Components are found with the alternating
 large-star / small-star rounds of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (SoCC 2014): each round is two grouped ``min``
-aggregates and two equi-joins, and the edge set is checkpointed between rounds
-so lineage stays short. A node with a huge neighbourhood (a chain clinic) is
+aggregates and two equi-joins, and the edge set is written to the shared
+checkpoint folder between rounds so lineage stays short. A node with a huge neighbourhood (a chain clinic) is
 handled by partial aggregation and adaptive skew joins, not by one task.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import jsonpath as J
 from reviewlake.functions import text as TX
-from reviewlake.session import checkpoint_dir
+from reviewlake.session import materialize
 
 MAX_ROUNDS = 64
 
@@ -85,10 +85,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex ``id`` with ``component``, the smallest id of its component."""
-    checkpoint_dir(vertices.sparkSession)
-    current = edges.select("src", "dst").checkpoint(eager=True)
+    current = materialize(edges.select("src", "dst"))
     for _ in range(MAX_ROUNDS):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = materialize(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:
@@ -102,7 +101,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def alias_groups(sets: list[DataFrame]) -> DataFrame:
     """One row per identifier: its group's smallest identifier and the group size."""
     all_sets = reduce(lambda a, b: a.unionByName(b), [s.select("ids") for s in sets])
-    vertices, edges = star_links(all_sets)
+    # Vertices and edges both derive from the sets; write them once so the
+    # payloads behind them are parsed once.
+    stored_sets = materialize(all_sets.filter(F.size("ids") > 0))
+    vertices, edges = star_links(stored_sets)
     labelled = connected_components(vertices, edges)
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labelled.join(sizes, "component").select(
