@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlake.session import checkpoint_dir
+from reviewlake.session import checkpoint_dir, materialize
 
 # monotonically_increasing_id() puts the partition index above bit 33 and the
 # record number inside the partition below it.
@@ -29,7 +29,9 @@ def with_ordinal(
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+    # Start from a written copy so the checkpointed plan is only a scan, the
+    # range exchange and a sort, whatever joins produced the input.
+    ranged = materialize(df).repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
     stable = ranged.checkpoint(eager=True)
     tagged = stable.select(
         "*",
