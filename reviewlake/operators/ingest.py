@@ -17,16 +17,10 @@ from pyspark.sql import functions as F
 from reviewlake.functions import jsonpath as J
 from reviewlake.functions import text as TX
 from reviewlake.functions.fields import DATASET_KINDS, RAW_TABLE_BY_KIND, SOURCE_SYSTEM
-from reviewlake.sources.tables import RAW_COLUMNS
 
 MANIFEST_SUFFIX = ".manifest.json"
 SUPPORTED_SUFFIXES = ("json", "csv")
 CONTENT_TYPES = {"json": "application/json", "csv": "text/csv"}
-MANIFEST_FIELDS = [
-    "source_run_id", "dataset_kind", "object_name", "content_type", "sha256",
-    "byte_size", "extracted_at", "source_file",
-]
-LOADED_COLUMNS = ["raw_table", *RAW_COLUMNS]
 
 
 def _kind_map(col: Column) -> Column:

@@ -7,7 +7,6 @@ returns the lazily planned DataFrame of one staging table or mart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlake.operators import marts, staging
 from reviewlake.sources.tables import read_raw

@@ -74,3 +74,41 @@ def test_stream_restart_gives_batch_result(spark, scratch_dir):
     rebuilt = marts.dedupe_reviews(staging.parse_reviews(raw))
     assert stored.select(*rebuilt.columns).exceptAll(rebuilt).count() == 0
     assert rebuilt.exceptAll(stored.select(*rebuilt.columns)).count() == 0
+
+
+def test_file_ingest_stream_over_a_real_drop_folder(spark, scratch_dir):
+    import datetime as dt
+    import json as _json
+
+    from reviewlake.operators import ingest
+    from reviewlake.plans.ingest import read_file_listing
+    from reviewlake.streaming import ingest as SI
+
+    drop = os.path.join(scratch_dir, "drop", "incoming")
+    loaded_at = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+
+    def put(kind, run, name, payload):
+        folder = os.path.join(drop, kind, run)
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(payload)
+
+    put("reviews", "run 1", "a.json", _json.dumps({"data": [{"review_id": "r"}]}).encode())
+    put("reviews", "run 1", "b.txt", b"x")
+    put("facilities", "run-2", "c.csv", b"facility_id,name\nf,N\n")
+    pattern = os.path.join(drop, "*", "*", "*")
+    out, ckpt, zone = (os.path.join(scratch_dir, x) for x in ("out", "ckpt", "zone"))
+    q = SI.start_file_ingest_stream(SI.read_file_stream(spark, pattern), zone, out, ckpt, "bkt", loaded_at)
+    q.awaitTermination()
+    q.stop()
+    put("serp_relevance", "run-2", "d.json", b'{"request": {"url": "u"}, "response": []}')
+    put("review", "run-2", "e.json", b"{}")
+    q = SI.start_file_ingest_stream(SI.read_file_stream(spark, pattern), zone, out, ckpt, "bkt", loaded_at)
+    q.awaitTermination()
+    q.stop()
+    streamed = SI.read_loaded(spark, out)
+    batch = ingest.raw_rows_from_catalog(ingest.catalog_objects(read_file_listing(spark, os.path.dirname(drop))), "bkt", loaded_at)
+    assert streamed.count() == 3
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert {r.reason for r in SI.read_rejected(spark, out).collect()} == {"unsupported_suffix", "unknown_kind"}
+    assert len([f for _, _, fs in os.walk(zone) for f in fs if f.endswith(".manifest.json")]) == 3

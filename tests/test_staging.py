@@ -6,7 +6,7 @@ import json
 
 from reviewlake.operators import staging
 
-from helpers import raw_df, raw_row, ts
+from helpers import raw_df, raw_row
 
 
 def _items(spark, payloads, kind="reviews"):
