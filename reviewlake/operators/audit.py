@@ -52,15 +52,28 @@ def audit_compatibility(
     mart: DataFrame,
     key_columns: list[str],
     sample_limit: int = DEFAULT_AUDIT_SAMPLE_LIMIT,
+    legacy_key_columns: list[str] | None = None,
 ) -> DataFrame:
     """One-row key reconciliation report between a legacy extract and a mart.
 
+    ``key_columns`` name the mart's key; ``legacy_key_columns`` (same length,
+    default the same names) name the legacy columns holding it. Legacy keys are
+    compared as text under the mart's names, so renamed columns still match.
     Distinct counts skip a NULL single-column key while the missing counts
     include it as one key; samples leave NULL out. ``has_diff`` is true when
     either side misses a key; unequal row counts alone are no difference.
     """
     if sample_limit < 0:
         raise ValueError("sample_limit must not be negative")
+    if not key_columns:
+        raise ValueError("at least one key column is needed")
+    if legacy_key_columns is not None:
+        if len(legacy_key_columns) != len(key_columns):
+            raise ValueError("legacy and mart key lists must be equally long")
+        legacy = legacy.select(*[
+            F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(legacy_key_columns, key_columns)
+        ])
+    mart = mart.select(*[F.col(c).cast("string").alias(c) for c in key_columns])
     presence = key_presence(legacy, mart, key_columns)
     counts = presence.agg(
         F.count_if(F.col("in_legacy") & F.col("key").isNotNull()).alias("legacy_distinct_key_count"),

@@ -44,6 +44,28 @@ def legacy_value_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AU.value_mismatches(legacy_reviews(spark, tables_dir), M.fact_reviews(spark, tables_dir))
 
 
+def audit_mart_against_csv(
+    spark: SparkSession, warehouse: str, table: str, legacy_csv: str, report_path: str,
+    mart_keys: list[str], legacy_keys: list[str] | None = None,
+    sample_limit: int = AU.DEFAULT_AUDIT_SAMPLE_LIMIT, fail_on_diff: bool = True,
+) -> dict:
+    """Audit a stored mart against a legacy CSV extract and write the JSON report.
+
+    Only the three marts can be audited. The report is written before the job
+    fails on a difference.
+    """
+    from reviewlake.plans.warehouse import MART_TABLES, read_mart
+    from reviewlake.sources.files import read_legacy_csv
+
+    if table not in MART_TABLES:
+        raise ValueError(f"only the marts can be audited: {', '.join(MART_TABLES)}")
+    report = AU.audit_compatibility(
+        read_legacy_csv(spark, legacy_csv), read_mart(spark, warehouse, table), mart_keys,
+        sample_limit, legacy_keys or mart_keys,
+    )
+    return run_audit(report, report_path, fail_on_diff)
+
+
 def run_audit(report: DataFrame, report_path: str, fail_on_diff: bool = True) -> dict:
     """Write the one-row report as JSON, then fail when it shows a difference.
 
