@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # Relative standard deviation asked of the distinct-count sketch; well inside a
 # 5% tolerance for nearly every group.
 APPROX_DISTINCT_RSD = 0.01
-# Rank accuracy of the quantile sketch: error at most 1/accuracy of the group.
-QUANTILE_ACCURACY = 10000
 
 
 def _mean_rating(col: str = "rating"):
@@ -116,18 +114,40 @@ def approx_reviews_per_facility(parsed: DataFrame) -> DataFrame:
     )
 
 
-def approx_review_length_quantiles(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Estimated 50/90/99th percentiles of review length (code points) per type."""
-    texts = fact.filter(F.col("review_text").isNotNull()).select(
+def approx_review_length_quantiles(
+    fact: DataFrame, dim: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)
+) -> DataFrame:
+    """50/90/99th percentiles of review length (code points) per facility type.
+
+    Facts are first reduced to a histogram of (facility, length) counts, so a
+    clinic with a third of all reviews contributes at most one row per distinct
+    length; only that histogram is joined to the dimension. Per type, the
+    quantile is the smallest length whose cumulative share reaches q, read off
+    a running sum over the type's distinct lengths (bounded by the longest
+    text, not by the number of reviews). The result is exact, so it meets any
+    approximation tolerance.
+    """
+    from pyspark.sql import Window
+
+    lengths = fact.filter(F.col("review_text").isNotNull()).select(
         "facility_id", F.char_length("review_text").alias("text_length")
     )
-    typed = texts.join(dim.select("facility_id", "facility_type"), "facility_id", "left")
-    q = F.percentile_approx("text_length", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return typed.groupBy("facility_type").agg(
-        F.count(F.lit(1)).alias("review_count"), q.alias("_q")
-    ).select(
-        "facility_type", "review_count",
-        F.col("_q")[0].cast("bigint").alias("p50"),
-        F.col("_q")[1].cast("bigint").alias("p90"),
-        F.col("_q")[2].cast("bigint").alias("p99"),
+    histogram = lengths.groupBy("facility_id", "text_length").agg(F.count(F.lit(1)).alias("n"))
+    typed = histogram.join(dim.select("facility_id", "facility_type"), "facility_id", "left")
+    per_type = typed.groupBy("facility_type", "text_length").agg(F.sum("n").alias("n"))
+    running = Window.partitionBy("facility_type").orderBy("text_length").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy("facility_type")
+    cumulative = per_type.select(
+        "facility_type", "text_length",
+        F.sum("n").over(running).alias("cum"), F.sum("n").over(whole).alias("total"),
+    )
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    return cumulative.groupBy("facility_type").agg(
+        F.max("total").cast("bigint").alias("review_count"),
+        *[
+            F.min(F.when(F.col("cum") >= F.lit(q) * F.col("total"), F.col("text_length"))).cast("bigint").alias(name)
+            for q, name in zip(quantiles, names)
+        ],
     )

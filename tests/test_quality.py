@@ -75,3 +75,33 @@ def test_rating_model_learns_a_real_signal(spark):
     held = preds.filter(F.col("split") == "held_out")
     accuracy = held.agg(F.avg((F.col("rating") == F.col("predicted_rating")).cast("double"))).collect()[0][0]
     assert held.count() > 50 and accuracy > 0.9
+
+
+def test_length_quantiles_match_brute_force(spark):
+    import random
+
+    from reviewlake.operators import analytics
+
+    rng = random.Random(3)
+    facts, dims = [], [("hot", "A"), ("f1", "A"), ("f2", None), ("f3", "B")]
+    for i in range(3000):
+        fid = "hot" if i % 3 else rng.choice(["f1", "f2", "f3", "orphan"])
+        text = None if i % 97 == 0 else "字" * rng.randint(1, 60) + ("😀" if i % 5 == 0 else "")
+        facts.append((f"r{i}", fid, None, text, None, None, None))
+    fact = spark.createDataFrame(facts, "review_id string, facility_id string, rating bigint, review_text string, "
+                                        "review_date date, extracted_at timestamp, loaded_at timestamp")
+    dim = spark.createDataFrame(dims, "facility_id string, facility_type string")
+    got = {r.facility_type: r for r in analytics.approx_review_length_quantiles(fact, dim).collect()}
+    types = dict(dims)
+    groups = {}
+    for _, fid, _, text, *_ in facts:
+        if text is not None:
+            groups.setdefault(types.get(fid), []).append(len(text))
+    assert set(got) == set(groups)
+    for t, values in groups.items():
+        values.sort()
+        assert got[t].review_count == len(values)
+        for q, v in ((0.5, got[t].p50), (0.9, got[t].p90), (0.99, got[t].p99)):
+            below = sum(x < v for x in values) / len(values)
+            upto = sum(x <= v for x in values) / len(values)
+            assert below <= q + 0.01 and upto >= q - 0.01
