@@ -5,6 +5,8 @@ import hashlib
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reviewlake.operators import ingest
@@ -125,3 +127,76 @@ def test_export_paths_and_round_trip(spark, scratch_dir):
     assert back["r2"].review_text == "  padded  " and back["r2"].x == "日本語"
     parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert all(open(os.path.join(folder, f), encoding="utf-8").readline().startswith("review_id,") for f in parts)
+
+
+def _python_reason(path, content):
+    import codecs
+    import csv
+    import json as _json
+
+    rest = path.split("/incoming/", 1)[1].split("/")
+    kind = rest[0] if len(rest) > 2 else ""
+    name = path.rsplit("/", 1)[1]
+    suffix = name.rsplit(".", 1)[1].lower() if "." in name else ""
+    if kind not in ("reviews", "facilities", "serp_relevance"):
+        return "unknown_kind"
+    if suffix not in ("json", "csv"):
+        return "unsupported_suffix"
+    body = content[3:] if content.startswith(codecs.BOM_UTF8) else content
+    try:
+        text = body.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_json" if suffix == "json" else "invalid_csv"
+    if suffix == "json":
+        def strict(token):
+            raise ValueError(token)
+        try:
+            _json.loads(text, parse_constant=strict)
+        except ValueError:
+            return "invalid_json"
+        return None
+    lines = text.splitlines()
+    if not lines:
+        return "invalid_csv"
+    header = next(csv.reader(lines[:1]), [])
+    return None if any(cell.strip() for cell in header) else "invalid_csv"
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_validation_matches_python_rules_on_drop_folder(spark, data_dir, sf):
+    from reviewlake.sources.tables import read_table
+
+    files = read_table(spark, os.path.join(data_dir, sf), "incoming_files")
+    got = {r.path: r.reason for r in ingest.validate_files(files).collect()}
+    expected = {r.path: _python_reason(r.path, bytes(r.content)) for r in files.select("path", "content").collect()}
+    assert got == expected
+
+
+def _python_safe_run(value):
+    safe = "".join(ch if (ch.isalnum() or ch in "-_.") else "-" for ch in value.strip())
+    return safe.strip("-._")[:120]
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_catalog_names_match_python_rules_on_drop_folder(spark, data_dir, sf):
+    from reviewlake.sources.tables import read_table
+
+    files = read_table(spark, os.path.join(data_dir, sf), "incoming_files")
+    got = {r.path: (r.object_name, r.extracted_at_text, r.byte_size) for r in ingest.catalog_objects(files).collect()}
+    expected = {}
+    for r in files.collect():
+        content = bytes(r.content)
+        if _python_reason(r.path, content) is not None:
+            continue
+        kind, run = r.path.split("/incoming/", 1)[1].split("/")[:2]
+        safe = _python_safe_run(run)
+        if not safe:
+            continue
+        when = r.modificationTime.replace(tzinfo=None) if r.modificationTime.tzinfo is None else \
+            r.modificationTime.astimezone(UTC).replace(tzinfo=None)
+        sha = hashlib.sha256(content).hexdigest()
+        ext = r.path.rsplit(".", 1)[1].lower()
+        name = (f"raw/{kind}/{when:%Y/%m/%d}/source_run_id={safe}/{when:%Y%m%dT%H%M%SZ}_{sha[:12]}.{ext}")
+        text = when.strftime("%Y-%m-%dT%H:%M:%S") + (f".{when.microsecond:06d}" if when.microsecond else "") + "Z"
+        expected[r.path] = (name, text, len(content))
+    assert got == expected
