@@ -10,8 +10,9 @@ smallest one), never as all pairs. Components are found with the alternating
 large-star / small-star rounds of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (SoCC 2014): each round is two grouped ``min``
 aggregates and two equi-joins, and the edge set is written to the shared
-checkpoint folder between rounds so lineage stays short. A node with a huge neighbourhood (a chain clinic) is
-handled by partial aggregation and adaptive skew joins, not by one task.
+checkpoint folder between rounds so lineage stays short. A node with a huge
+neighbourhood (a chain clinic) is handled by partial aggregation and adaptive
+skew joins, not by one task.
 """
 
 from __future__ import annotations
