@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for testing them.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, for testing them.
 
 Each file reads the tables as views under their own names.
 """

@@ -1,4 +1,4 @@
-"""Spark jobs compared with their DuckDB reference SQL over whole tables."""
+"""Spark jobs compared with their DuckDB expected-result SQL over whole tables."""
 
 import datetime as dt
 import glob
@@ -45,7 +45,7 @@ def _duck(tables, sql):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, name, sf):
+def test_job_matches_expected_sql(spark, data_dir, name, sf):
     tables = os.path.join(data_dir, sf)
     cols, expected = _duck(tables, load(name))
     got = JOBS[name](spark, tables)

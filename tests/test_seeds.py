@@ -1,4 +1,4 @@
-"""Seed lists: the reference's expected items plus odd rows."""
+"""Seed lists: documented expected request items plus odd rows."""
 
 from reviewlake.operators import seeds as S
 
