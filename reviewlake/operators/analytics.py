@@ -151,3 +151,21 @@ def approx_review_length_quantiles(
             for q, name in zip(quantiles, names)
         ],
     )
+
+
+def scrape_freshness(review_rows: DataFrame, observations: DataFrame, rank_rows: DataFrame) -> DataFrame:
+    """Per facility, the last extraction by each kind of scrape (reviews, facility pages, rankings).
+
+    Each source is reduced to one row per facility before the full outer joins,
+    so the joins meet unique keys. A facility absent from a source has NULL there.
+    """
+    def last(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("facility_id").agg(F.max("extracted_at").alias(name))
+
+    joined = last(review_rows, "last_review_scrape_at").join(
+        last(observations, "last_facility_scrape_at"), "facility_id", "full_outer"
+    ).join(last(rank_rows, "last_rank_scrape_at"), "facility_id", "full_outer")
+    return joined.select(
+        "facility_id", "last_review_scrape_at", "last_facility_scrape_at", "last_rank_scrape_at",
+        F.greatest("last_review_scrape_at", "last_facility_scrape_at", "last_rank_scrape_at").alias("last_scrape_at"),
+    )

@@ -108,3 +108,10 @@ def quarantine_payloads(spark: SparkSession, tables_dir: str, quarantine_path: s
     from reviewlake.sources.sinks import replace_table
 
     return replace_table(payload_quarantine(spark, tables_dir), quarantine_path, ["raw_table"])
+
+
+def facility_scrape_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each facility was last scraped for reviews, facility details and relevance ranks."""
+    return A.scrape_freshness(
+        M.reviews_parsed(spark, tables_dir), M.facility_observations(spark, tables_dir), M.serp_parsed(spark, tables_dir)
+    )
