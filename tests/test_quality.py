@@ -8,6 +8,7 @@ from helpers import raw_df, raw_row, ts
 
 
 def test_quarantine_reasons(spark):
+    # Made-up raw loads for the test, some deliberately broken.
     rows = [
         raw_row(None, uri="gs://b/null"),
         raw_row("review_id,facility_id\nr1,f1\n", uri="gs://b/csv"),

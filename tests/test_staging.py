@@ -15,6 +15,7 @@ def _items(spark, payloads, kind="reviews"):
 
 
 def test_item_shapes_and_positions(spark):
+    # Made-up payloads for the test, some deliberately malformed.
     raw = _items(spark, [
         {"snapshot_id": "s", "data": [{"review_id": "a", "place_id": "p"}, None, "bare"]},
         [{"review_id": "b", "place_id": "p"}],
