@@ -13,6 +13,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from reviewlake.functions import fields as FD
+
 
 def _session() -> SparkSession:
     return SparkSession.builder.appName("reviewlake").getOrCreate()
@@ -120,7 +122,7 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--report", required=True)
     c.add_argument("--keys", required=True, help="mart key columns, comma separated")
     c.add_argument("--legacy-keys", default=None, help="legacy key columns, same count as --keys")
-    c.add_argument("--sample-limit", type=int, default=20)
+    c.add_argument("--sample-limit", type=int, default=FD.DEFAULT_AUDIT_SAMPLE_LIMIT)
     c.set_defaults(run=_audit)
 
     for name, helptext, fn in (("build-requests", "turn a seed CSV into scrape requests", _build_requests),
@@ -129,11 +131,11 @@ def parser() -> argparse.ArgumentParser:
         c.add_argument("--seed-csv", required=True)
         c.add_argument("--mode", default="reviews_sequential",
                        choices=["reviews", "reviews_sequential", "reviews_recent_relevance", "facility_search", "serp"])
-        c.add_argument("--days-back", type=int, default=10)
-        c.add_argument("--skip-column", default="web")
+        c.add_argument("--days-back", type=int, default=FD.DEFAULT_DAYS_BACK)
+        c.add_argument("--skip-column", default=FD.SEED_FLAG_COLUMN)
         c.add_argument("--start-row", type=int, default=1)
         c.add_argument("--row-limit", type=int, default=None)
-        c.add_argument("--query", default="歯科医院")
+        c.add_argument("--query", default=FD.DEFAULT_SEARCH_QUERY)
         if name == "build-requests":
             c.add_argument("--out", required=True)
         c.set_defaults(run=fn)
@@ -144,7 +146,8 @@ def parser() -> argparse.ArgumentParser:
     c.set_defaults(run=_export)
 
     c = sub.add_parser("ingest", help="validate, land and load a drop folder of scraped files")
-    c.add_argument("--drop-folder", required=True)
+    c.add_argument("--drop-folder", required=True,
+                   help="a folder named incoming holding <kind>/<run id>/<file> drops")
     c.add_argument("--raw-zone", required=True)
     c.add_argument("--warehouse", required=True)
     c.add_argument("--bucket", required=True)
