@@ -98,7 +98,12 @@ def review_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Train the text-to-rating model on current reviews; predictions for every labelled review."""
     from reviewlake.operators import rating_model as RM
 
-    labelled = RM.labelled_reviews(M.fact_reviews(spark, tables_dir)).cache()
+    from reviewlake.session import materialize
+
+    # Training reads the labelled rows several times (IDF fit, model fit,
+    # scoring); a written copy computes the fact table once without pinning
+    # executor memory after the job.
+    labelled = materialize(RM.labelled_reviews(M.fact_reviews(spark, tables_dir)))
     model = RM.train_rating_model(labelled)
     return RM.predict_ratings(model, labelled)
 
