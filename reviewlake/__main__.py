@@ -90,12 +90,14 @@ def _export(args, spark) -> dict:
 
 def _ingest(args, spark) -> dict:
     from reviewlake.plans import ingest
+    from reviewlake.sources.sinks import write_json_lines
 
     files = ingest.read_file_listing(spark, args.drop_folder)
     loaded_at = dt.datetime.now(dt.timezone.utc) if not args.loaded_at else dt.datetime.fromisoformat(args.loaded_at)
     result = ingest.ingest_files(files, args.raw_zone, args.warehouse, args.bucket, loaded_at)
-    return {"loaded": result["loaded"].count(),
-            "rejected": {r.path: r.reason for r in result["rejected"].collect()}}
+    rejects = f"{args.warehouse.rstrip('/')}/ingest_rejects/{loaded_at:%Y%m%dT%H%M%S}"
+    write_json_lines(result["rejected"], rejects)
+    return {"loaded": result["loaded"].count(), "rejected": spark.read.json(rejects).count(), "rejects": rejects}
 
 
 def parser() -> argparse.ArgumentParser:

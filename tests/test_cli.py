@@ -54,7 +54,7 @@ def test_ingest_command(spark, scratch_dir):
     result = main(["ingest", "--drop-folder", drop, "--raw-zone", os.path.join(scratch_dir, "zone"),
                    "--warehouse", os.path.join(scratch_dir, "wh"), "--bucket", "bkt",
                    "--loaded-at", "2027-01-01T00:00:00+00:00"])
-    assert result["loaded"] == 1
-    assert list(result["rejected"].values()) == ["unknown_kind"]
+    assert result["loaded"] == 1 and result["rejected"] == 1
+    assert [r.reason for r in spark.read.json(result["rejects"]).collect()] == ["unknown_kind"]
     raw = spark.read.parquet(os.path.join(scratch_dir, "wh", "raw_reviews"))
     assert [r.source_run_id for r in raw.collect()] == ["run 1"]
