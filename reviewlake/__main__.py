@@ -97,7 +97,7 @@ def _ingest(args, spark) -> dict:
     result = ingest.ingest_files(files, args.raw_zone, args.warehouse, args.bucket, loaded_at)
     rejects = f"{args.warehouse.rstrip('/')}/ingest_rejects/{loaded_at:%Y%m%dT%H%M%S}"
     write_json_lines(result["rejected"], rejects)
-    return {"loaded": result["loaded"].count(), "rejected": spark.read.json(rejects).count(), "rejects": rejects}
+    return {"loaded": result["loaded"].count(), "rejected": result["rejected"].count(), "rejects": rejects}
 
 
 def parser() -> argparse.ArgumentParser:
