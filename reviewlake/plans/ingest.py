@@ -62,8 +62,14 @@ def incoming_raw_rows(
 
 
 def append_raw_rows(rows: DataFrame, warehouse: str) -> None:
-    """Append raw rows to the raw table of their kind, partitioned by extraction date."""
-    dated = rows.withColumn("extracted_date", F.to_date("extracted_at"))
+    """Append raw rows to the raw table of their kind, partitioned by extraction date.
+
+    The rows are computed once (written to the checkpoint folder) and each raw
+    table receives its slice of that copy.
+    """
+    from reviewlake.session import materialize
+
+    dated = materialize(rows.withColumn("extracted_date", F.to_date("extracted_at")))
     for table in RAW_TABLE_BY_KIND.values():
         part = dated.filter(F.col("raw_table") == table).select(*RAW_COLUMNS, "extracted_date")
         sinks.append_table(part, os.path.join(warehouse, table), ["extracted_date"])
@@ -112,3 +118,27 @@ def raw_zone_replay_rows(
 def raw_zone_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Objects without manifests, manifests without objects, hash and size checks."""
     return IN.zone_consistency(raw_zone_files(spark, tables_dir))
+
+
+def load_raw_zone(
+    files: DataFrame, warehouse: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT
+) -> dict[str, DataFrame]:
+    """Append every raw-zone object with an accepted manifest to its raw table.
+
+    Returns the appended rows and the accepted plans whose object is missing.
+    """
+    rows = IN.load_from_plans(files, loaded_at)
+    append_raw_rows(rows, warehouse)
+    return {"loaded": rows, "missing_objects": IN.plans_without_object(files)}
+
+
+def replay_raw_zone(
+    files: DataFrame, warehouse: str, loaded_at: dt.datetime = DEFAULT_REPLAYED_AT
+) -> dict[str, DataFrame]:
+    """Append every stored object again with its own sidecar; earlier rows stay.
+
+    Returns the appended rows and the objects skipped for lack of a manifest.
+    """
+    rows = IN.replay_objects(files, loaded_at)
+    append_raw_rows(rows, warehouse)
+    return {"replayed": rows, "without_manifest": IN.objects_without_manifest(files)}

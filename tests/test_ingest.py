@@ -202,3 +202,22 @@ def test_catalog_names_match_python_rules_on_drop_folder(spark, data_dir, sf):
         text = when.strftime("%Y-%m-%dT%H:%M:%S") + (f".{when.microsecond:06d}" if when.microsecond else "") + "Z"
         expected[r.path] = (name, text, len(content))
     assert got == expected
+
+
+def test_load_and_replay_jobs_append(spark, data_dir, scratch_dir):
+    from reviewlake.plans.ingest import load_raw_zone, replay_raw_zone
+    from reviewlake.sources.tables import read_table
+
+    files = read_table(spark, os.path.join(data_dir, "odd"), "raw_zone_files")
+    wh = os.path.join(scratch_dir, "wh")
+    first = load_raw_zone(files, wh)
+    n_loaded = first["loaded"].count()
+    again = replay_raw_zone(files, wh)
+    n_replayed = again["replayed"].count()
+    stored = sum(spark.read.parquet(os.path.join(wh, t)).count()
+                 for t in ("raw_reviews", "raw_facilities", "raw_serp_responses") if os.path.exists(os.path.join(wh, t)))
+    assert stored == n_loaded + n_replayed
+    objects = {r.path for r in files.collect() if not r.path.endswith(".manifest.json")}
+    sidecars = {r.path for r in files.collect() if r.path.endswith(".manifest.json")}
+    assert {r.object_path for r in again["without_manifest"].collect()} == {o for o in objects if o + ".manifest.json" not in sidecars}
+    assert all(r.raw_object_uri not in objects for r in first["missing_objects"].collect())
