@@ -63,8 +63,7 @@ def replace_table(
     """
     from pyspark.sql import Observation
 
-    observed = Observation("written")
-    out = assert_not_null(df, not_null or []).observe(observed, F.count(F.lit(1)).alias("rows"))
+    out = assert_not_null(df, not_null or [])
     if partition_by and layout == "rebalance":
         out = out.hint("rebalance", *partition_by)
     elif partition_by:
@@ -72,6 +71,10 @@ def replace_table(
         out = out.repartitionByRange(tasks, *[F.col(c) for c in (*partition_by, *(cluster_by or []))])
     if cluster_by:
         out = out.sortWithinPartitions(*(partition_by or []), *cluster_by)
+    # Observed last, above the exchange: the range bounds' sampling job runs
+    # the plan below it and must not count rows.
+    observed = Observation("written")
+    out = out.observe(observed, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -106,3 +106,31 @@ def test_length_quantiles_match_brute_force(spark):
             below = sum(x < v for x in values) / len(values)
             upto = sum(x <= v for x in values) / len(values)
             assert below <= q + 0.01 and upto >= q - 0.01
+
+
+def test_quarantine_table_written_apart(spark, data_dir, scratch_dir):
+    import os
+
+    from reviewlake.plans import reports
+
+    tables = os.path.join(data_dir, "odd")
+    path = os.path.join(scratch_dir, "payload_quarantine")
+    written = reports.quarantine_payloads(spark, tables, path)
+    stored = spark.read.parquet(path)
+    expected = reports.payload_quarantine(spark, tables)
+    assert written == stored.count() == expected.count()
+    assert stored.select(*expected.columns).exceptAll(expected).count() == 0
+
+
+def test_refresh_counts_equal_written_rows(spark, data_dir):
+    import os
+
+    from reviewlake.plans import marts, warehouse
+
+    tables = os.path.join(data_dir, "odd")
+    counts = {r.table_name: r.row_count for r in warehouse.refresh_marts(spark, tables).collect()}
+    assert counts["fact_reviews"] == marts.fact_reviews(spark, tables).count()
+    assert counts["raw_reviews_parsed"] == marts.reviews_parsed(spark, tables).count()
+    assert counts["dim_facilities"] == marts.dim_facilities(spark, tables).count()
+    assert counts["fact_review_relevance_ranks"] == marts.relevance_ranks(spark, tables).count()
+    assert counts["raw_serp_relevance_parsed"] == marts.serp_parsed(spark, tables).count()
