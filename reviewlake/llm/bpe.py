@@ -76,7 +76,7 @@ class Vocabulary:
         self.content |= {i: t.encode() for t, i in self.special.items()}
         # A token that the rules never produce from its own bytes can't be proposed.
         self.proposed = {b: n for b, n in number.items() if self.merge(b) == [n]}
-        self._grow_tree()
+        self.tree = T.PrefixTree(self.proposed)
 
     def merge(self, word: bytes) -> list[int]:
         """Apply the merge rules to a word: the oldest rule first, leftmost where it fits twice."""
@@ -134,27 +134,19 @@ class Vocabulary:
         return np.where((after > at) & (owner[at] == owner[after]), found, _NEVER)
 
     def _made_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return _looked_up(self._keys, self._made, left * len(self.parts) + right, _NEVER)
+        return T.looked_up(self._keys, self._made, left * len(self.parts) + right, _NEVER)
 
     def propose_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Greedy longest match of many words at once, walking a prefix tree byte by byte.
 
         Takes the words' ranges in ``data``, gives tokens and their word numbers.
         """
-        words, at = np.arange(len(starts)), starts.copy()
+        words, at = np.arange(len(starts)), starts
         tokens, owners = [starts[:0]], [starts[:0]]
         while len(words):
-            reading, node, here = np.arange(len(words)), np.zeros(len(words), np.int64), at.copy()
             best, stop = np.full(len(words), -1), at.copy()
-            while len(reading):
-                node = _looked_up(self._branches, self._nodes, node * 256 + data[here], -1)
-                alive = node >= 0
-                reading, node, here = reading[alive], node[alive], here[alive] + 1
-                token = self._accepts[node]
-                best[reading] = np.where(token >= 0, token, best[reading])
-                stop[reading] = np.where(token >= 0, here, stop[reading])
-                inside = here < ends[words[reading]]
-                reading, node, here = reading[inside], node[inside], here[inside]
+            for reading, end, token in self.tree.prefixes(data, at, ends[words]):
+                best[reading], stop[reading] = token, end
             tokens.append(best)
             owners.append(words)
             going = stop < ends[words]
@@ -163,21 +155,6 @@ class Vocabulary:
         order = np.argsort(owners, kind="stable")
         return tokens[order], owners[order]
 
-    def _grow_tree(self) -> None:
-        tree, accepts = {}, [-1]
-        for content, token in self.proposed.items():
-            node = 0
-            for byte in content:
-                if (branch := node * 256 + byte) not in tree:
-                    tree[branch] = len(accepts)
-                    accepts.append(-1)
-                node = tree[branch]
-            accepts[node] = token
-        branches = np.array(list(tree), np.int64)
-        order = np.argsort(branches)
-        self._branches, self._nodes = branches[order], np.array(list(tree.values()), np.int64)[order]
-        self._accepts = np.array(accepts, np.int64)
-
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tell for pairs of neighbouring tokens whether no merge fires across their border.
 
@@ -229,12 +206,6 @@ class Vocabulary:
             out[i] = encoded[a:b]
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
-    """Values of ``wanted`` in a map held as sorted keys."""
-    slot = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[slot] == wanted, values[slot], missing)
-
-
 class Encoder:
     """Encodes texts and remembers the tokens of words it has seen."""
 
@@ -280,8 +251,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
             ids = pa.array(encoder.encode(texts), pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column(key), ids], [key, "ids"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, ids binary")
+    return docs.select(key, text).mapInArrow(run, T.keyed_schema(docs, key, "ids binary"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, key: str = "doc_id") -> DataFrame:
@@ -304,8 +274,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, key: str = "doc_id") -> D
                 [rows.column(key), rows.column("ids"), pa.array(texts, pa.string())], [key, "ids", "text"]
             )
 
-    kind = encoded.schema[key].dataType.simpleString()
-    return encoded.select(key, "ids").mapInArrow(run, f"`{key}` {kind}, ids binary, text string")
+    return encoded.select(key, "ids").mapInArrow(run, T.keyed_schema(encoded, key, "ids binary, text string"))
 
 
 def default_vocabulary() -> Vocabulary:

@@ -90,11 +90,10 @@ def repetition_measures(docs: DataFrame, key: str = "doc_id", text: str = "text"
     A null or empty text has 0 everywhere. Repeated rows and keys, null keys and
     an empty table are fine; other columns of ``docs`` are not returned.
     """
-    key_type = docs.schema[key].dataType.simpleString()
-    schema = ", ".join([
-        f"`{key}` {key_type}", "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_lines long",
+    schema = T.keyed_schema(docs, key, ", ".join([
+        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_lines long",
         "dup_line_chars double, n_repeat_words long", *(f"dup_{k}_chars double" for k in RUN_LIMITS),
-    ])
+    ]))
     return T.map_blocks(docs.select(key, text), text, schema, lambda r, d, o: _measure(r, d, o, key))
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Bytes of text handled at once. A single longer text still forms one block.
 BLOCK_BYTES = 2_000_000
@@ -44,7 +45,12 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.
             start = end
 
 
-def map_blocks(df: DataFrame, column: str, schema: str, block_rows: Callable) -> DataFrame:
+def keyed_schema(df: DataFrame, key: str, columns: str) -> StructType:
+    """The key column of ``df`` as it is, followed by ``columns`` given as DDL."""
+    return StructType([df.schema[key], *StructType.fromDDL(columns).fields])
+
+
+def map_blocks(df: DataFrame, column: str, schema: StructType, block_rows: Callable) -> DataFrame:
     """Apply ``block_rows(rows, data, offsets) -> pa.RecordBatch`` to every block of ``df``."""
 
     def run(batches):
@@ -137,3 +143,68 @@ def covered(first: np.ndarray, length: int, total: int) -> np.ndarray:
 def per_row(owner: np.ndarray, rows: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Sum of ``weights`` (or the count) per row number, as integers."""
     return np.bincount(owner, weights, minlength=rows).astype(np.int64)
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
+    """Values of ``wanted`` in a map held as sorted keys."""
+    if not len(keys):
+        return np.full(len(wanted), missing)
+    slot = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[slot] == wanted, values[slot], missing)
+
+
+class PrefixTree:
+    """Numbered byte strings, matched from many places of a text at once."""
+
+    def __init__(self, numbers: dict[bytes, int]):
+        tree, accepts = {}, [-1]
+        for content, number in numbers.items():
+            node = 0
+            for byte in content:
+                if (branch := node * 256 + byte) not in tree:
+                    tree[branch] = len(accepts)
+                    accepts.append(-1)
+                node = tree[branch]
+            accepts[node] = number
+        branches = np.array(list(tree), np.int64)
+        order = np.argsort(branches)
+        self._branches, self._nodes = branches[order], np.array(list(tree.values()), np.int64)[order]
+        self._accepts = np.array(accepts, np.int64)
+
+    def prefixes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Strings that begin at each start and stay before its end, shorter ones first.
+
+        Yields (which starts, end of the match, number of the string).
+        """
+        inside = starts < ends
+        reading, here = np.flatnonzero(inside), starts[inside]
+        node = np.zeros(len(reading), np.int64)
+        while len(reading):
+            node = looked_up(self._branches, self._nodes, node * 256 + data[here], -1)
+            alive = node >= 0
+            reading, node, here = reading[alive], node[alive], here[alive] + 1
+            number = self._accepts[node]
+            found = number >= 0
+            yield reading[found], here[found], number[found]
+            inside = here < ends[reading]
+            reading, node, here = reading[inside], node[inside], here[inside]
+
+
+class SeenKeys:
+    """Numbers 64-bit keys in the order in which they first come up."""
+
+    def __init__(self):
+        self._keys, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def number(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of sorted distinct ``keys``, and the mask of those that are new."""
+        numbers = looked_up(self._keys, self._numbers, keys, -1)
+        new = numbers < 0
+        numbers[new] = len(self) + np.arange(int(new.sum()))
+        at = np.searchsorted(self._keys, keys[new])
+        self._keys = np.insert(self._keys, at, keys[new])
+        self._numbers = np.insert(self._numbers, at, numbers[new])
+        return numbers, new
