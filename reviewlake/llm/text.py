@@ -50,7 +50,7 @@ def keyed_schema(df: DataFrame, key: str, columns: str) -> StructType:
     return StructType([df.schema[key], *StructType.fromDDL(columns).fields])
 
 
-def map_blocks(df: DataFrame, column: str, schema: StructType, block_rows: Callable) -> DataFrame:
+def map_blocks(df: DataFrame, column: str, schema: StructType | str, block_rows: Callable) -> DataFrame:
     """Apply ``block_rows(rows, data, offsets) -> pa.RecordBatch`` to every block of ``df``."""
 
     def run(batches):
