@@ -68,7 +68,8 @@ def materialize(df):
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
     Cuts lineage like ``checkpoint()`` but through the ordinary adaptive write
-    path, so later reads see one fixed result even if inputs are rewritten.
+    path, so later reads see one fixed result even if inputs are rewritten. The
+    folder goes when the application ends, as results may be read until then.
     """
     import uuid
 
@@ -76,4 +77,6 @@ def materialize(df):
     base = checkpoint_dir(spark)
     path = os.path.join(base, "materialized", uuid.uuid4().hex)
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
