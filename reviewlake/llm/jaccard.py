@@ -8,9 +8,9 @@ pairs is out of the question, so three exact bounds cut the work down:
    Counting those that any other text has leaves only texts with a near copy.
 3. The sets of these are put in order of rarity and joined on prefixes. A prefix
    of ``size - least overlap + k`` n-grams shares at least ``k`` of them with any
-   linked text. Each text gets its own ``k``: the more candidates its prefix is
-   estimated to bring, the longer it gets, and the more matches a pair needs
-   before its sets are compared.
+   linked text. Each text gets its own ``k``, the one with the least estimated
+   cost: where many texts share its rare n-grams, a longer prefix with more
+   matches leaves fewer pairs whose sets are compared.
 
 A crowd of near copies would still give a pair for every two of them. So every
 node is first compared with the most typical text among its likes, and the join
@@ -31,6 +31,8 @@ from reviewlake.sources.tables import read_table
 
 # Most matches asked of a pair before its sets are compared.
 MOST_MATCHES = 8
+# Cost of comparing two sets, in rows of the join that finds candidates.
+COMPARISON_COST = 10
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -152,9 +154,16 @@ def _linked_nodes(sets: DataFrame, threshold: tuple[int, int]) -> DataFrame:
     least = _least_overlap(F.col("size"), threshold)
     ranked = ranked.filter(F.size("common") >= least)
     base = F.greatest(F.col("size") - least + 1 - F.col("alone"), F.lit(0))
-    cost = F.aggregate(F.slice("common", 1, base.cast("int")), F.lit(0.0), lambda total, x: total + x["df"] - 1)
-    wanted = F.least(1 + F.floor(F.log2(1 + cost / base)), F.lit(MOST_MATCHES), least)
-    ranked = ranked.withColumn("matches", wanted).withColumn(
+    # Rows that a prefix brings for sets of its own size, and comparisons left after so many matches.
+    even = F.col("size") - F.ceil(2 * share * F.col("size") / (share + whole)) - F.col("alone")
+
+    def cost(matches: Column) -> Column:
+        tokens = F.slice("common", 1, F.greatest(even + matches, F.lit(0)).cast("int"))
+        rows = F.aggregate(tokens, F.lit(0.0), lambda total, x: total + x["df"] - 1)
+        return F.struct((rows * (1 + COMPARISON_COST / matches)).alias("cost"), matches.alias("matches"))
+
+    choices = F.transform(F.sequence(F.lit(1), F.least(F.lit(MOST_MATCHES), F.greatest(least, F.lit(1)))), cost)
+    ranked = ranked.withColumn("matches", F.array_min(choices)["matches"]).withColumn(
         "prefix", F.slice("common", 1, F.greatest(base + F.col("matches") - 1, F.lit(0)).cast("int")))
     prefixes = materialize(ranked.select(
         "node", "size", "alone", "matches", F.struct(F.col("typical") / F.col("size"), "node").alias("typical"),
@@ -174,15 +183,15 @@ def _linked_nodes(sets: DataFrame, threshold: tuple[int, int]) -> DataFrame:
         F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high").select("token")
     entries = materialize(entries.join(open_tokens, "token"))
     a, b = entries.alias("a"), entries.alias("b")
-    # The most that two sets can have in common, given the places of one common n-gram.
-    reach = F.least("a.place", "b.place") + F.least(
-        F.col("a.size") - F.col("a.alone") - F.col("a.place"), F.col("b.size") - F.col("b.alone") - F.col("b.place"))
-    enough = (share + whole) * reach >= share * (F.col("a.size") + F.col("b.size"))
+    # Two given sets must share so many n-grams of their prefixes for a link, as both sizes are known here.
+    least = F.ceil((F.col("a.size") + F.col("b.size")) * share / (share + whole))
+    matches = F.least("a.matches", "b.matches")
+    inside = [F.col(f"{x}.alone") + F.col(f"{x}.place") < F.col(f"{x}.size") - least + matches for x in "ab"]
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node"))
-                   & (F.col("a.component") != F.col("b.component")) & enough
+                   & (F.col("a.component") != F.col("b.component")) & inside[0] & inside[1]
                    & (whole * F.least("a.size", "b.size") >= share * F.greatest("a.size", "b.size")))
     likely = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
-        F.count(F.lit(1)).alias("n"), F.first(F.least("a.matches", "b.matches")).alias("needed")).filter("n >= needed")
+        F.count(F.lit(1)).alias("n"), F.first(matches).alias("needed")).filter("n >= needed")
     more = materialize(_verified(likely, sets, threshold))
     if more.isEmpty():
         return grouped
