@@ -31,6 +31,11 @@ from reviewlake.sources.tables import read_table
 
 # Most matches asked of a pair before its sets are compared.
 MOST_MATCHES = 8
+# A list of texts with a near copy of up to so many rows, of some 60 bytes, is sent to every task.
+MOST_BROADCAST_ROWS = 200_000
+# The search for texts with a near copy reads this part of a set more than one match would take.
+# That makes it ask for so many matches that stray common n-grams don't suffice.
+EXTRA_SHARE = 10
 # Cost of comparing two sets, in rows of the join that finds candidates.
 COMPARISON_COST = 10
 
@@ -92,7 +97,7 @@ def _sketch(docs: DataFrame, key: str, text: str, words: int, threshold: tuple[i
     def run(rows, data, offsets):
         found, bounds, digests = shingles(data, offsets, words)
         size = np.diff(bounds)
-        needed = np.maximum(size // 20, 1)
+        needed = np.maximum(size // EXTRA_SHARE, 1)
         length = np.minimum(size - -(-size * share // whole) + needed, size)
         inside = np.arange(len(found)) - np.repeat(bounds[:-1], size) < np.repeat(length, size)
         return pa.RecordBatch.from_arrays(
@@ -107,14 +112,13 @@ def _sketch(docs: DataFrame, key: str, text: str, words: int, threshold: tuple[i
 
 def _with_near_copy(sketches: DataFrame) -> DataFrame:
     """Nodes whose smallest hashes are shared often enough for a link to exist, with the digest of a text of each."""
-    nodes = sketches.filter("size > 0").groupBy("node").agg(
-        F.min("digest").alias("digest"), F.first("needed").alias("needed"), F.first("smallest").alias("smallest"))
-    nodes = materialize(nodes.withColumn("short", F.xxhash64("node")))
-    # A short name for a node is enough here: two nodes that share it only raise each other's count.
-    tokens = nodes.select("short", F.explode("smallest").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("token")
+    rows = sketches.filter("size > 0").withColumn("short", F.xxhash64("node"))
+    # A short name for a node is enough here: nodes that share it, like copies, only raise each other's count.
+    tokens = rows.select("short", F.explode("smallest").alias("token"))
+    shared = tokens.groupBy("token").agg(F.min("short").alias("_low"), F.max("short").alias("_high")).filter(
+        "_low != _high").select("token")
     found = tokens.join(shared, "token").groupBy("short").agg(F.count(F.lit(1)).alias("n"))
-    return nodes.join(found, "short").filter("n >= needed").select("node", "digest")
+    return rows.join(found, "short").filter("n >= needed").groupBy("node").agg(F.min("digest").alias("digest"))
 
 
 def _sets(texts: DataFrame, text: str, words: int) -> DataFrame:
@@ -212,12 +216,17 @@ def link_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     """
     sketches = materialize(_sketch(docs, key, text, words, threshold))
     near = materialize(_with_near_copy(sketches))
-    texts = docs.select(F.md5(text).alias("digest"), text).dropDuplicates(["digest"]).join(near, "digest", "left_semi")
-    sets = materialize(_sets(texts, text, words))
-    groups = _linked_nodes(sets, threshold)
+    if near.count() <= MOST_BROADCAST_ROWS:
+        near = F.broadcast(near)
+    texts = docs.select(F.md5(text).alias("digest"), text).join(near, "digest", "left_semi").dropDuplicates(["digest"])
+    # Short numbers for the nodes; they are fixed once the table is stored.
+    sets = materialize(_sets(texts, text, words).withColumn("number", F.monotonically_increasing_id()))
+    groups = _linked_nodes(sets.select(F.col("number").alias("node"), "tokens"), threshold).join(
+        sets.select("number", F.col("node").alias("_digest")), F.col("number") == F.col("node")).select(
+        F.col("_digest").alias("node"), F.col("component").cast("string").alias("component"))
     # Copies within a node meet in a partial minimum before nodes are joined.
     smallest = sketches.filter("size > 0").groupBy("node").agg(F.min(key).alias("_least")).join(groups, "node", "left")
-    smallest = smallest.withColumn("component", F.coalesce("component", "node"))
+    smallest = smallest.withColumn("component", F.coalesce("component", F.hex("node")))
     ids = smallest.groupBy("component").agg(F.min("_least").alias("component_id"))
     named = smallest.join(ids, "component").select("node", "component_id")
     own = sketches.filter("size = 0").select(key, F.col("size").alias("n_shingles"), F.col(key).alias("component_id"))
