@@ -57,12 +57,12 @@ def _build_requests(args, spark) -> dict:
     from reviewlake.sources.sinks import write_json_lines
 
     seed = read_seed_csv(spark, args.seed_csv)
-    if args.start_row > 1 or args.row_limit:
+    if args.mode != "serp" and (args.start_row != 1 or args.row_limit is not None):
         seed = S.slice_seed(seed, args.start_row, args.row_limit)
     if args.mode == "facility_search":
         requests = S.build_facility_searches(seed, args.query, args.skip_column)
     elif args.mode == "serp":
-        requests = S.build_serp_requests(seed, args.skip_column)
+        requests = S.build_serp_requests(seed, args.skip_column, args.start_row, args.row_limit)
     else:
         requests = S.build_review_requests(seed, args.mode, args.days_back, args.skip_column).drop("row_index")
     write_json_lines(requests, args.out)

@@ -32,9 +32,9 @@ def parse_single_json(text: Column) -> Column:
     """Parse text holding exactly one JSON value into a VARIANT, else NULL.
 
     One leading byte-order mark is ignored and white space may surround the
-    value. The text is wrapped in brackets and must yield a one-element array,
-    so trailing junk or a second value make the whole payload invalid while the
-    text is still parsed only once.
+    value. The text is parsed once, as the first element of an array whose second
+    is the text's own digest. As no text can hold its digest, trailing junk, a
+    closing bracket or a second value leave an array of another shape.
     """
     from pyspark.sql import SparkSession
 
@@ -43,9 +43,11 @@ def parse_single_json(text: Column) -> Column:
     active = SparkSession.getActiveSession()
     if active is not None:
         configure(active)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_bom(text), F.lit("]")))
+    seal = F.sha2(text, 256)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), strip_bom(text), F.lit(',"'), seal, F.lit('"]')))
     return F.when(
-        F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,
+        (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
+        & (F.try_variant_get(wrapped, "$[1]", "string") == seal),
         F.try_variant_get(wrapped, "$[0]", "variant"),
     )
 

@@ -48,10 +48,15 @@ def strip_bom_bytes(content: Column) -> Column:
     ).otherwise(content)
 
 
+def valid_utf8(content: Column) -> Column:
+    """Binary content as text, byte-order marks and all; NULL when not valid UTF-8."""
+    text = content.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def utf8_text(content: Column) -> Column:
     """Binary content as text after one optional BOM; NULL when not valid UTF-8."""
-    text = strip_bom_bytes(content).cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return valid_utf8(strip_bom_bytes(content))
 
 
 def first_line(text: Column) -> Column:

@@ -26,8 +26,6 @@ from reviewlake.functions import jsonpath as J
 from reviewlake.functions import text as TX
 from reviewlake.session import materialize
 
-MAX_ROUNDS = 64
-
 
 def identifier_sets(values: list[Column]) -> Column:
     """Distinct non-empty trimmed identifiers among ``values``, as an array."""
@@ -87,12 +85,10 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex ``id`` with ``component``, the smallest id of its component."""
     current = materialize(edges.select("src", "dst"))
-    for _ in range(MAX_ROUNDS):
+    while True:
         current = materialize(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError("alias components did not converge")
     labels = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
     return vertices.join(labels, "id", "left").select(
         "id", F.coalesce(F.col("component"), F.col("id")).alias("component")

@@ -43,7 +43,7 @@ def drop_folder_parts(path: Column) -> tuple[Column, Column, Column]:
 
 def json_payload_ok(content: Column) -> Column:
     """Bytes are UTF-8 (after one optional BOM) holding exactly one JSON value."""
-    return F.coalesce(J.parse_single_json(TX.utf8_text(content)).isNotNull(), F.lit(False))
+    return F.coalesce(J.parse_single_json(TX.valid_utf8(content)).isNotNull(), F.lit(False))
 
 
 def csv_header_ok(content: Column) -> Column:
@@ -148,7 +148,7 @@ def raw_rows_from_catalog(catalog: DataFrame, bucket: str, loaded_at: dt.datetim
 def parsed_manifests(files: DataFrame) -> DataFrame:
     """Sidecar rows (``*.manifest.json``) with their JSON parsed (BOM ignored)."""
     sidecars = files.filter(F.col("path").endswith(MANIFEST_SUFFIX))
-    doc = J.parse_single_json(TX.utf8_text(F.col("content")))
+    doc = J.parse_single_json(TX.valid_utf8(F.col("content")))
     return sidecars.select(
         F.col("path").alias("manifest_path"),
         F.when(J.is_json_object(doc), doc).alias("doc"),

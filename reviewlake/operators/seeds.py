@@ -83,8 +83,15 @@ def batch_start_row(batch: int, rows_per_batch: int = FD.DEFAULT_ROWS_PER_BATCH)
     return (batch - 1) * rows_per_batch + 1
 
 
+def check_range(start_row: int, row_limit: int | None) -> None:
+    """Refuse a range that starts before the first row or holds none."""
+    if start_row < 1 or (row_limit is not None and row_limit < 1):
+        raise ValueError("start_row and row_limit must be at least 1")
+
+
 def slice_seed(seed: DataFrame, start_row: int = 1, row_limit: int | None = None) -> DataFrame:
     """Rows at positions ``start_row`` .. ``start_row + row_limit - 1``, before any filter."""
+    check_range(start_row, row_limit)
     if start_row < 1:
         raise ValueError("start_row must be at least 1")
     if row_limit is not None and row_limit < 1:
@@ -161,15 +168,23 @@ def build_facility_searches(
     )
 
 
-def build_serp_requests(seed: DataFrame, skip_column: str = FD.SEED_FLAG_COLUMN) -> DataFrame:
-    """Relevance-rank requests keeping each row's position as ``index``."""
+def build_serp_requests(
+    seed: DataFrame, skip_column: str = FD.SEED_FLAG_COLUMN, start_row: int = 1, row_limit: int | None = None,
+) -> DataFrame:
+    """Relevance-rank requests keeping each row's position in the whole list as ``index``.
+
+    ``start_row`` and ``row_limit`` take a range of the list, for a later batch.
+    """
+    check_range(start_row, row_limit)
     url = lookup(seed, FD.SEED_URL_ALIASES)
     fid = lookup(seed, FD.SEED_SERP_FACILITY_ID_ALIASES)
     rows = seed.select(
         ROW_INDEX, flag_passes(seed, skip_column).alias("_flag"), url.alias("url"),
         F.when(fid != "", fid).otherwise(url).alias("facility_id"),
     )
-    ranked = with_position(rows, "index")
+    ranked = with_position(rows, "index").filter(F.col("index") >= start_row)
+    if row_limit is not None:
+        ranked = ranked.filter(F.col("index") < start_row + row_limit)
     return ranked.filter(F.col("_flag") & (F.col("url") != "")).select("index", "url", "facility_id")
 
 
@@ -231,14 +246,16 @@ def validate_seed_list(
     at the first rows only, through a bounded top-k.
     """
     cols = cell_columns(seed)
-    if workflow_type in FD.REVIEW_WORKFLOWS:
+    if workflow_type == "reviews":
         required = FD.SEED_URL_ALIASES + FD.SEED_FID_ALIASES
+    elif workflow_type in FD.REVIEW_WORKFLOWS:
+        required = FD.SEED_URL_ALIASES
     else:
         required = FD.SEED_ADDRESS_ALIASES
     present = [a for a in required if any(c.casefold() == a.casefold() for c in cols)]
     has_flag = (not skip_column) or any(c.casefold() == skip_column.casefold() for c in cols)
 
-    selected = slice_seed(seed, start_row, row_limit) if (start_row > 1 or row_limit) else seed
+    selected = slice_seed(seed, start_row, row_limit) if (start_row != 1 or row_limit is not None) else seed
     if workflow_type in FD.REVIEW_WORKFLOWS:
         items = build_review_requests(selected, workflow_type, days_back, skip_column)
     else:

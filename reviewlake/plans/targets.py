@@ -68,16 +68,10 @@ def refresh_target_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_refresh_targets(
     spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date = DEFAULT_AS_OF,
-    days_back: int = DEFAULT_DAYS_BACK, row_limit: int | None = DEFAULT_TARGET_BATCH,
+    days_back: int = DEFAULT_DAYS_BACK, row_limit: int | None = None,
 ) -> int:
-    """Build the target list and write it: a matrix document when it fits, else JSON lines."""
+    """Build the target list and write it as one matrix document, whatever its length."""
     from reviewlake.sources import sinks
 
-    ranked = refresh_targets(spark, tables_dir, as_of, days_back, row_limit).cache()
-    try:
-        if ranked.count() <= sinks.MAX_MATRIX_ENTRIES:
-            return sinks.write_matrix_document(ranked, out_dir)
-        sinks.write_json_lines(ranked, out_dir)
-        return ranked.count()
-    finally:
-        ranked.unpersist()
+    ranked = materialize(refresh_targets(spark, tables_dir, as_of, days_back, row_limit))
+    return sinks.write_matrix_document(ranked, out_dir)

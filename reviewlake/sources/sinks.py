@@ -130,23 +130,22 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
 
-# Most jobs a CI matrix may fan out to; a matrix document is refused beyond it.
-MAX_MATRIX_ENTRIES = 256
+def write_matrix_document(df: DataFrame, path: str) -> int:
+    """Write rows as one ``{"include": [...]}`` JSON document (a CI job matrix), in text parts.
 
-
-def write_matrix_document(df: DataFrame, path: str, max_entries: int = MAX_MATRIX_ENTRIES) -> int:
-    """Write rows as one ``{"include": [...]}`` JSON document (a CI job matrix).
-
-    The document is one value, so its size is checked first: more than
-    ``max_entries`` rows are refused rather than gathered into one task.
-    Rows keep the order of their ``index`` column. Returns the entry count.
+    Joined in the order of their names, the parts in ``path`` form the document,
+    so no task holds more than its share. Rows are numbered from 1 without gaps
+    by their ``index`` column and keep its order. Returns the entry count.
     """
     n = df.count()
-    if n > max_entries:
-        raise ValueError(f"{n} entries exceed the matrix limit of {max_entries}; write JSON lines instead")
-    entries = F.sort_array(F.collect_list(F.struct(*df.columns)))
-    doc = df.agg(F.to_json(F.struct(entries.alias("include"))).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    if not n:
+        df.sparkSession.createDataFrame([('{"include":[]}',)], "value string").write.mode("overwrite").text(path)
+        return 0
+    opening = F.when(F.col("index") == 1, '{"include":[').otherwise(",")
+    ending = F.when(F.col("index") == n, "]}").otherwise("")
+    ordered = df.repartitionByRange("index").sortWithinPartitions("index")
+    ordered.select(F.concat(opening, F.to_json(F.struct(*df.columns)), ending).alias("value")).write.mode(
+        "overwrite").text(path)
     return n
 
 

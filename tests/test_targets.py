@@ -1,5 +1,11 @@
 """Refresh targets: recency cutoff, URL fallbacks, contiguous ranking."""
 
+import json
+import os
+
+import pytest
+
+from reviewlake.sources import sinks
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -67,19 +73,11 @@ def test_latest_review_urls_prefers_newest_then_greatest(spark):
     assert got == {"f": "https://b"}
 
 
-def test_matrix_document_is_bounded(spark, scratch_dir):
-    import json
-    import os
-
-    import pytest
-
-    from reviewlake.sources import sinks
-
-    df = spark.createDataFrame([(2, "b", "u2"), (1, "a", "u1")], "index bigint, facility_id string, url string")
+@pytest.mark.parametrize("n", [0, 1, 99, 256, 257, 3000])
+def test_matrix_document_has_one_form_at_any_length(spark, scratch_dir, n):
+    rows = [(i, f"clinic {i}", f'u"{i}') for i in range(n, 0, -1)]
+    df = spark.createDataFrame(rows, "index bigint, facility_id string, url string")
     out = os.path.join(scratch_dir, "matrix")
-    assert sinks.write_matrix_document(df, out) == 2
-    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.startswith("part-"))
-    assert json.loads(text) == {"include": [{"index": 1, "facility_id": "a", "url": "u1"},
-                                            {"index": 2, "facility_id": "b", "url": "u2"}]}
-    with pytest.raises(ValueError):
-        sinks.write_matrix_document(df, os.path.join(scratch_dir, "m2"), max_entries=1)
+    assert sinks.write_matrix_document(df, out) == n
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    assert json.loads(text) == {"include": [{"index": i, "facility_id": f, "url": u} for i, f, u in reversed(rows)]}
