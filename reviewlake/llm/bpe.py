@@ -5,12 +5,11 @@ each distinct word. A tokenisation is what the merge rules give exactly when
 every token stands on its own and no merge would have fired across any border
 between neighbours, so numpy tests all borders of a block's new words at once,
 and only words that fail are merged step by step. Texts are encoded where they
-are read, without a shuffle; each worker remembers words it has seen.
+are read, without a shuffle; each task remembers words it has seen.
 """
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import os
@@ -28,8 +27,8 @@ from reviewlake.sources.tables import read_table
 # How this family of vocabularies cuts text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Words a worker remembers before it starts afresh; this bounds memory only.
-REMEMBERED_WORDS = 400_000
+# Words a task remembers before it starts afresh; this bounds memory only.
+REMEMBERED_WORDS = 200_000
 
 # Words of more bytes are merged one by one with a heap, as steps over all words would be too many.
 LONG_WORD = 64
@@ -122,11 +121,6 @@ class Vocabulary:
                 made[changed] = self._joined(tokens, owner, changed)
         return tokens, owner
 
-    @functools.cached_property
-    def encoder(self) -> Encoder:
-        """The encoder of this process, which keeps what it has learnt from one task to the next."""
-        return Encoder(self)
-
     def _joined(self, tokens: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The token that each one at ``at`` would form with its right neighbour in the word."""
         after = np.minimum(at + 1, len(tokens) - 1)
@@ -244,7 +238,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]):
-        encoder = shared.value.encoder
+        encoder = Encoder(shared.value)
         for rows, data, offsets in T.blocks(batches, text):
             ends, content = offsets.tolist(), data.tobytes()
             texts = [content[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]

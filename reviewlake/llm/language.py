@@ -31,7 +31,7 @@ UNKNOWN_LANGUAGE = "und"
 # Longer runs of letters are judged in parts of so many bytes, which keeps probabilities in range.
 WORD_BYTES = 48
 # Distinct words a task remembers before it starts afresh; this bounds memory only.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 # Added to each piece's count, so that a piece unseen in a language doesn't rule it out.
 SMOOTHING = 0.5
 # Probability of a byte that no piece covers, the same in every language.
@@ -147,7 +147,7 @@ def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str =
             before, after = cuts.sums(even)[:, 0], cuts.sums(even, backward=True)[:, 0]
             whole = before[cuts.ends + np.arange(len(cuts.ends))]
             share = before[cuts.begin + cuts.owner] * even[cuts.piece, 0] * after[cuts.end + cuts.owner] / whole[cuts.owner]
-            expected.append((cuts.piece, numbers[new][cuts.owner], share))
+            expected.append((cuts.piece.astype(np.int32), numbers[new][cuts.owner].astype(np.int32), share))
         settle()
         piece, language = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays(

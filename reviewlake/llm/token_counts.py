@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.llm import text as T
-from reviewlake.llm.bpe import Vocabulary, default_vocabulary
+from reviewlake.llm.bpe import Encoder, Vocabulary, default_vocabulary
 from reviewlake.sources.tables import read_table
 
 
@@ -36,7 +36,7 @@ def section_tokens(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]):
-        encoder, content = shared.value.encoder, shared.value.content
+        encoder, content = Encoder(shared.value), shared.value.content
         sizes = np.zeros(max(content) + 1, np.int64)
         sizes[list(content)] = list(map(len, content.values()))
         for rows, data, offsets in T.blocks(batches, text):

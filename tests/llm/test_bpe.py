@@ -41,7 +41,7 @@ def test_ids_and_text_match_library(spark, vocabulary, library):
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(max_size=40) | st.text("ab é'st1\n", max_size=60))
 def test_any_text_matches_library(vocabulary, library, text):
-    found = vocabulary.encoder.encode([text])[0]
+    found = bpe.Encoder(vocabulary).encode([text])[0]
     assert np.frombuffer(found, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
