@@ -10,11 +10,17 @@ it touches: the winners of the batch's keys are computed against the stored
 rows of those keys, unchanged keys are dropped, and the touched partitions are
 rebuilt, materialised to the checkpoint folder, and written with dynamic
 partition overwrite. Every other partition is left as it is.
+
+A rewrite is first stored in full beside the mart, in ``<mart>.rewrites``, and marked
+ready. A merge that stops while it changes the mart is completed from there by the
+next merge, before that reads the mart. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,41 +57,81 @@ def _rewrite_partitions(
     if n_changed == 0:
         return 0
     columns = stored.columns
+    kept = stored
+    touched = spark.createDataFrame([], "value string")
+    if partition_column is not None:
+        old_parts = stored.join(changed.select(*keys), keys, "left_semi").select(partition_column)
+        parts = old_parts.unionByName(changed.select(partition_column)).distinct()
+        values = [r[0] for r in parts.collect()]
+        in_touched = F.col(partition_column).isin([v for v in values if v is not None])
+        if None in values:
+            in_touched = F.coalesce(in_touched, F.lit(False)) | F.col(partition_column).isNull()
+        kept = stored.filter(in_touched)
+        touched = parts.select(F.col(partition_column).cast("string").alias("value"))
+    content = kept.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*columns))
+
+    files, folder = _rewrites_folder(spark, table_path)
+    rewrite = os.path.join(folder.toString(), uuid.uuid4().hex)
+    content.write.parquet(os.path.join(rewrite, "content"))
+    touched.write.parquet(os.path.join(rewrite, "touched"))
+    _mark(spark, files, rewrite, "ready")
+    _apply_rewrite(spark, table_path, rewrite, keys, partition_column)
+    _mark(spark, files, rewrite, "applied")
+    files.delete(spark._jvm.org.apache.hadoop.fs.Path(rewrite), True)
+    return n_changed
+
+
+def _rewrites_folder(spark: SparkSession, table_path: str):
+    """The file system and the folder that hold the rewrites of a stored mart."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path.rstrip("/") + ".rewrites")
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def _mark(spark: SparkSession, files, rewrite: str, state: str) -> None:
+    files.create(spark._jvm.org.apache.hadoop.fs.Path(rewrite, state), True).close()
+
+
+def finish_rewrites(spark: SparkSession, table_path: str, keys: list[str], partition_column: str | None) -> None:
+    """Complete rewrites of a mart that were ready but not wholly applied when their job stopped."""
+    files, folder = _rewrites_folder(spark, table_path)
+    if not files.exists(folder):
+        return
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    for status in files.listStatus(folder):
+        rewrite = status.getPath().toString()
+        if files.exists(path(rewrite, "ready")) and not files.exists(path(rewrite, "applied")):
+            _apply_rewrite(spark, table_path, rewrite, keys, partition_column)
+            _mark(spark, files, rewrite, "applied")
+
+
+def _apply_rewrite(
+    spark: SparkSession, table_path: str, rewrite: str, keys: list[str], partition_column: str | None
+) -> None:
+    """Bring the mart to the state a stored rewrite describes; doing it again changes nothing."""
+    content = spark.read.parquet(os.path.join(rewrite, "content"))
     if partition_column is None:
-        kept = stored.join(changed.select(*keys), keys, "left_anti")
-        content = materialize(kept.unionByName(changed.select(*columns)))
         content.write.mode("overwrite").parquet(table_path)
-        return n_changed
-    old_parts = stored.join(changed.select(*keys), keys, "left_semi").select(partition_column)
-    parts = old_parts.unionByName(changed.select(partition_column)).distinct()
-    touched = [r[0] for r in parts.collect()]
-    has_null = any(v is None for v in touched)
-    values = [v for v in touched if v is not None]
-    in_touched = F.col(partition_column).isin(values) if values else F.lit(False)
-    if has_null:
-        in_touched = in_touched | F.col(partition_column).isNull()
-    kept = stored.filter(in_touched).join(changed.select(*keys), keys, "left_anti")
-    content = materialize(kept.unionByName(changed.select(*columns)))
+        return
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = content.repartitionByRange(tasks, F.col(partition_column), *[F.col(k) for k in keys])
     (ranged.sortWithinPartitions(partition_column, *keys).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(table_path))
-    # A touched partition left without rows is not replaced by a dynamic
-    # overwrite; overwrite it with an empty file so its old rows disappear.
-    remaining = {r[0] for r in content.select(partition_column).distinct().collect()}
-    empty = spark.createDataFrame([], stored.drop(partition_column).schema)
-    for value in touched:
-        if value not in remaining:
-            folder = _partition_folder(table_path, partition_column, value)
-            empty.write.mode("overwrite").parquet(folder)
-    return n_changed
+    _clear_left_partitions(spark, table_path, rewrite, content, partition_column)
+
 
+def _clear_left_partitions(
+    spark: SparkSession, table_path: str, rewrite: str, content: DataFrame, partition_column: str
+) -> None:
+    """Empty the touched partitions that no row is left in; a dynamic overwrite doesn't replace those."""
+    filled = content.select(F.col(partition_column).cast("string").alias("value"))
+    left = spark.read.parquet(os.path.join(rewrite, "touched")).exceptAll(filled.distinct())
+    empty = spark.createDataFrame([], content.drop(partition_column).schema)
+    for row in left.collect():
+        empty.write.mode("overwrite").parquet(_partition_folder(table_path, partition_column, row.value))
 
-def _partition_folder(table_path: str, column: str, value) -> str:
-    import os
 
-    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    return os.path.join(table_path, f"{column}={text}")
+def _partition_folder(table_path: str, column: str, value: str | None) -> str:
+    return os.path.join(table_path, f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
 
 
 # Stored layouts; the partition column is read back last.
@@ -112,8 +158,6 @@ def read_stored(spark: SparkSession, table_path: str, ddl: str) -> DataFrame:
 
 def create_empty(spark: SparkSession, table_path: str, ddl: str, partition_column: str | None = None) -> None:
     """Create an empty stored mart if the folder does not exist yet."""
-    import os
-
     if os.path.exists(table_path):
         return
     writer = spark.createDataFrame([], ddl).write.mode("ignore")
@@ -124,8 +168,9 @@ def create_empty(spark: SparkSession, table_path: str, ddl: str, partition_colum
 
 def merge_fact_reviews(spark: SparkSession, table_path: str, staging_rows: DataFrame) -> int:
     """Upsert review staging rows into a stored fact_reviews (partitioned by review_date)."""
-    stored = read_stored(spark, table_path, FACT_REVIEWS_STORED)
     keys = ["facility_id", "review_id"]
+    finish_rewrites(spark, table_path, keys, "review_date")
+    stored = read_stored(spark, table_path, FACT_REVIEWS_STORED)
     batch = marts.dedupe_reviews(staging_rows)
     touched = stored.join(batch.select(*keys), keys, "left_semi")
     merged = marts.dedupe_reviews(touched.unionByName(batch.select(*stored.columns)))
@@ -135,8 +180,9 @@ def merge_fact_reviews(spark: SparkSession, table_path: str, staging_rows: DataF
 
 def merge_relevance_ranks(spark: SparkSession, table_path: str, staging_rows: DataFrame) -> int:
     """Upsert SERP staging rows into a stored fact_review_relevance_ranks."""
-    stored = read_stored(spark, table_path, RANKS_STORED)
     keys = ["facility_id", "review_id", "rank_source"]
+    finish_rewrites(spark, table_path, keys, None)
+    stored = read_stored(spark, table_path, RANKS_STORED)
     batch = marts.dedupe_ranks(staging_rows)
     touched = stored.join(batch.select(*keys), keys, "left_semi")
     both = touched.unionByName(batch.select(*stored.columns))
@@ -181,8 +227,9 @@ def _dim_as_observations(dim: DataFrame) -> DataFrame:
 
 def merge_dim_facilities(spark: SparkSession, table_path: str, observations: DataFrame) -> int:
     """Upsert facility observations into a stored dimension with winner bookkeeping."""
-    stored = read_stored(spark, table_path, DIM_STORED)
     keys = ["facility_id"]
+    finish_rewrites(spark, table_path, keys, None)
+    stored = read_stored(spark, table_path, DIM_STORED)
     new = observations.select(
         "facility_id", *marts.FACILITY_ATTRIBUTES, "extracted_at", "loaded_at",
         "source_run_id", "raw_object_uri",
