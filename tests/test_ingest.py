@@ -30,8 +30,8 @@ def _drop(kind, run, name):
 # Made-up dropped files for the test; several are deliberately corrupted (cut-off JSON,
 # trailing junk, UTF-16 CSV, blank headers).
 CASES = [
-    (_drop("reviews", "gh-run-123", "a.json"), b'{"reviews": [{"review_id": "r1"}]}', None),
-    (_drop("facilities", "run with spaces", "b.CSV"), "\ufefffacility_id,name\nf1,Clinic\n".encode(), None),
+    (_drop("reviews", "nightly_0412", "a.json"), b'{"reviews": [{"review_id": "r1"}]}', None),
+    (_drop("facilities", "second try, Tuesday", "b.CSV"), "\ufefffacility_id,name\nf1,Clinic\n".encode(), None),
     (_drop("serp_relevance", "r", "c.JSON"), b'{"request":{"url":"https://example.com"},"response":{"ok":true}}', None),
     (_drop("review", "r", "d.json"), b"{}", "unknown_kind"),
     (_drop("reviews", "r", "e.txt"), b"{}", "unsupported_suffix"),
@@ -55,11 +55,11 @@ def test_catalog_names(spark):
     got = {r.path: r for r in ingest.catalog_objects(files).collect()}
     a = got[CASES[0][0]]
     sha = hashlib.sha256(CASES[0][1]).hexdigest()
-    assert a.object_name == f"raw/reviews/2026/08/03/source_run_id=gh-run-123/20260803T010203Z_{sha[:12]}.json"
+    assert a.object_name == f"raw/reviews/2026/08/03/source_run_id=nightly_0412/20260803T010203Z_{sha[:12]}.json"
     assert a.content_type == "application/json" and a.sha256 == sha and a.extracted_at_text == "2026-08-03T01:02:03Z"
     b = got[CASES[1][0]]
-    assert "/source_run_id=run-with-spaces/" in b.object_name and b.object_name.endswith(".csv")
-    assert b.source_run_id == "run with spaces" and b.content_type == "text/csv"
+    assert "/source_run_id=second-try--Tuesday/" in b.object_name and b.object_name.endswith(".csv")
+    assert b.source_run_id == "second try, Tuesday" and b.content_type == "text/csv"
     assert len(got) == 5
 
 
@@ -112,9 +112,9 @@ def test_manifest_plans(spark):
 
 
 def test_export_paths_and_round_trip(spark, scratch_dir):
-    assert sinks.export_destination("results/dental_reviews.csv") == "exports/results/dental_reviews"
-    assert sinks.export_destination("summary") == "exports/summary"
-    for bad in ("../secret.csv", "/tmp/secret.csv", "a/../../b"):
+    assert sinks.export_destination("spring/eye_clinics.csv") == "exports/spring/eye_clinics"
+    assert sinks.export_destination("totals") == "exports/totals"
+    for bad in ("../../up.csv", "/abs/olute.csv", "in/../../out"):
         try:
             sinks.export_destination(bad)
             raise AssertionError(bad)
@@ -174,34 +174,31 @@ def test_validation_matches_python_rules_on_drop_folder(spark, data_dir, sf):
     assert got == expected
 
 
-def _python_safe_run(value):
-    safe = "".join(ch if (ch.isalnum() or ch in "-_.") else "-" for ch in value.strip())
-    return safe.strip("-._")[:120]
+@pytest.mark.parametrize(("run", "folder"), [
+    ("v1.2_x", "v1.2_x"), ("  a/b c ", None), ("a b", "a-b"), ("--.x.--", "x"), ("夜 7", "夜-7"), ("r" * 130, "r" * 120), (" - ", None)])
+def test_run_names_in_object_names(spark, run, folder):
+    found = ingest.catalog_objects(_files(spark, [(_drop("reviews", run, "n.json"), b"[]")])).collect()
+    if "/" in run:
+        # The run is the folder under the kind; further folders belong to the file.
+        assert "/source_run_id=a/" in found[0].object_name
+    else:
+        assert [r.object_name.split("/source_run_id=")[1].split("/")[0] for r in found] == ([folder] if folder else [])
 
 
 @pytest.mark.parametrize("sf", ["sf0.1", "odd"])
-def test_catalog_names_match_python_rules_on_drop_folder(spark, data_dir, sf):
+def test_catalog_covers_the_accepted_files(spark, data_dir, sf):
     from reviewlake.sources.tables import read_table
 
     files = read_table(spark, os.path.join(data_dir, sf), "incoming_files")
-    got = {r.path: (r.object_name, r.extracted_at_text, r.byte_size) for r in ingest.catalog_objects(files).collect()}
-    expected = {}
-    for r in files.collect():
-        content = bytes(r.content)
-        if _python_reason(r.path, content) is not None:
-            continue
-        kind, run = r.path.split("/incoming/", 1)[1].split("/")[:2]
-        safe = _python_safe_run(run)
-        if not safe:
-            continue
-        when = r.modificationTime.replace(tzinfo=None) if r.modificationTime.tzinfo is None else \
-            r.modificationTime.astimezone(UTC).replace(tzinfo=None)
-        sha = hashlib.sha256(content).hexdigest()
-        ext = r.path.rsplit(".", 1)[1].lower()
-        name = (f"raw/{kind}/{when:%Y/%m/%d}/source_run_id={safe}/{when:%Y%m%dT%H%M%SZ}_{sha[:12]}.{ext}")
-        text = when.strftime("%Y-%m-%dT%H:%M:%S") + (f".{when.microsecond:06d}" if when.microsecond else "") + "Z"
-        expected[r.path] = (name, text, len(content))
-    assert got == expected
+    content = {r.path: bytes(r.content) for r in files.collect()}
+    found = ingest.catalog_objects(files).collect()
+    assert {r.path for r in found} == {p for p, c in content.items() if _python_reason(p, c) is None}
+    for r in found:
+        digest = hashlib.sha256(content[r.path]).hexdigest()
+        assert r.sha256 == digest and r.byte_size == len(content[r.path])
+        stamp = r.extracted_at_text[:19].replace("-", "").replace(":", "")
+        assert r.object_name.endswith(f"/{stamp}Z_{digest[:12]}.{r.path.rsplit('.', 1)[1].lower()}")
+        assert r.object_name.startswith(f"raw/{r.path.split('/incoming/')[1].split('/')[0]}/{r.extracted_at_text[:10].replace('-', '/')}/")
 
 
 def test_load_and_replay_jobs_append(spark, data_dir, scratch_dir):

@@ -1,88 +1,99 @@
-"""Seed lists: documented expected request items plus odd rows."""
+"""Seed lists: hand-written clinics and the requests that must come of them."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from reviewlake.operators import seeds as S
+from reviewlake.sources.tables import read_table
 
 
-def _seed(spark, header, rows):
-    cols = ["row_index"] + header
-    data = [(i + 1, *r) for i, r in enumerate(rows)]
-    ddl = ", ".join(["row_index bigint"] + [f"`{c}` string" for c in header])
-    return spark.createDataFrame(data, ddl)
-
-
-def test_sequential_review_requests(spark):
-    seed = _seed(spark, ["facility_id", "GoogleMap", "web"],
-                 [("f1", "https://maps.example/place/1", "yes"), ("f2", "https://maps.example/place/2", "")])
-    got = [r.asDict() for r in S.build_review_requests(seed, "reviews_sequential", 30).collect()]
-    assert got == [{"row_index": 1, "url": "https://maps.example/place/1", "days_limit": 30,
-                    "facility_id": "f1", "fid": None}]
-
-
-def test_fid_mode_builds_review_url(spark):
-    seed = _seed(spark, ["施設ID", "施設GID", "施設FID"], [("1", "gid-1", "0x123abc:0x456def")])
-    got = S.build_review_requests(seed, "reviews", skip_column="").collect()[0]
-    assert got.url == "https://www.google.com/reviews?fid=0x123abc:0x456def&sort=qualityScore&hl=ja&brd_json=1"
-    assert got.facility_id == "1" and got.fid == "0x123abc:0x456def" and got.days_limit == 10
-
-
-def test_facility_search_encoding(spark):
-    seed = _seed(spark, ["住所"], [("東京都渋谷区",)])
-    url = S.build_facility_searches(seed, "歯科医院", skip_column="").collect()[0].url
-    assert "/%E6%9D%B1%E4%BA%AC%E9%83%BD%E6%B8%8B%E8%B0%B7%E5%8C%BA+%E6%AD%AF%E7%A7%91%E5%8C%BB%E9%99%A2/" in url
-    odd = _seed(spark, ["address"], [("a*b~c d/e",)])
-    url = S.build_facility_searches(odd, "", skip_column="").collect()[0].url
-    assert "/a%2Ab~c+d%2Fe/" in url
-
-
-def test_slice_counts_input_rows(spark):
-    seed = _seed(spark, ["GoogleMap", "web"], [(f"https://maps.example/{i}", "yes") for i in (1, 2, 3)])
-    sliced = S.slice_seed(seed, 2, 1)
-    got = S.build_review_requests(sliced).collect()
-    assert [(r.url, r.facility_id) for r in got] == [("https://maps.example/2", None)]
-
-
-def test_serp_requests_keep_positions(spark):
-    seed = _seed(spark, ["facility_id", "GoogleMap", "web"],
-                 [("f1", "u1", "yes"), ("f2", "u2", ""), ("", "u3", "　y ")])
-    got = [(r["index"], r.url, r.facility_id) for r in S.build_serp_requests(seed).orderBy("index").collect()]
-    assert got == [(1, "u1", "f1"), (3, "u3", "u3")]
-
-
-def test_validate_seed_list(spark):
-    seed = _seed(spark, ["facility_id", "GoogleMap", "web"], [("f1", "u1", "yes"), ("f2", "u2", "")])
-    r = S.validate_seed_list(seed, "reviews_sequential").collect()[0]
-    assert (r.total_rows, r.selected_rows, r.item_count, r.ok) == (2, 2, 1, True)
-    assert r.present_columns == ["GoogleMap", "web"]
-    bad = _seed(spark, ["facility_id", "status"], [("f1", "yes")])
-    assert S.validate_seed_list(bad, "reviews", skip_column="").collect()[0].error == "missing_required_column"
-    fid_only = _seed(spark, ["施設ID", "施設GID", "施設FID"], [("1", "gid-1", "0x123abc:0x456def")])
-    r = S.validate_seed_list(fid_only, "reviews", skip_column="").collect()[0]
-    assert r.ok and r.item_count == 1 and r.present_columns == ["施設FID"]
-    r = S.validate_seed_list(seed, "reviews", start_row=3).collect()[0]
-    assert r.error == "empty_range"
-    no_flag = _seed(spark, ["GoogleMap"], [("u",)])
-    assert S.validate_seed_list(no_flag, "reviews").collect()[0].error == "missing_skip_column"
-
-
-def test_lookup_rules_and_odd_rows(spark):
-    seed = _seed(spark, ["GoogleMap", "google_map_url", "Web", "memo", "id"], [
-        (" 　", "https://second", "yes", "see 0XAB:0xCD ", " 12 "),
-        (None, "https://u", None, " 0xAB:0xcd ", "12"),
-    ])
-    resolved = {r.row_index: r for r in S.resolve_seed_columns(seed).collect()}
-    assert resolved[1].url == "" and resolved[2].url == "https://u"
-    assert resolved[1].facility_id == "12"
-    fids = {r.row_index: r.fid for r in S.detect_seed_fids(seed).collect()}
-    assert fids == {1: None, 2: "0xAB:0xcd"}
-    # Flag column is matched by exact name: "Web" is not "web".
-    assert S.filter_seed_rows(seed).count() == 0
-    dups = S.seed_duplicates(seed).collect()
-    assert [(d.clinic_key, d.row_count, d.row_indexes) for d in dups] == [("12", 2, [1, 2])]
+# Clinics, links and identifiers in this file are made up for the tests.
+def _list(spark, **columns):
+    names = list(columns)
+    rows = [(n, *cells) for n, cells in enumerate(zip(*columns.values(), strict=True), 1)]
+    return spark.createDataFrame(rows, "row_index long, " + ", ".join(f"`{n}` string" for n in names))
+
+
+def _rows(df, order="row_index"):
+    return [tuple(r) for r in df.orderBy(order).collect()]
+
+
+def test_only_flagged_clinics_with_a_link_are_requested(spark):
+    seed = _list(spark, place_id=["kita", "minami", None, "nishi", "higashi"],
+                 google_map=["https://map.test/kita", "https://map.test/minami", " https://map.test/none ", "", None],
+                 web=["○", None, "1", "1", "1"])
+    # An empty link falls through to the next known name, which is the flag column itself.
+    assert _rows(S.build_review_requests(seed, "reviews_sequential", 7)) == [
+        (1, "https://map.test/kita", 7, "kita", None), (3, "https://map.test/none", 7, None, None),
+        (4, "1", 7, "nishi", None), (5, "1", 7, "higashi", None)]
+
+
+def test_fid_stands_in_for_a_missing_link_in_fid_mode_only(spark):
+    seed = _list(spark, gid=["g-77", "g-78", "g-79"], facility_fid=["0xfeed:0xbee", "", None], note=["", " 0xCAFE:0xD0 ", "see 0x1:0x2"])
+    link = "https://www.google.com/reviews?fid={}&sort=qualityScore&hl=ja&brd_json=1"
+    assert _rows(S.build_review_requests(seed, "reviews", skip_column="")) == [
+        (1, link.format("0xfeed:0xbee"), 10, "g-77", "0xfeed:0xbee"), (2, link.format("0xCAFE:0xD0"), 10, "g-78", "0xCAFE:0xD0")]
+    assert S.build_review_requests(seed, "reviews_sequential", skip_column="").count() == 0
 
 
-def test_batches_sum_to_whole_list(spark):
-    seed = _seed(spark, ["GoogleMap", "web"], [(f"u{i}", "yes" if i % 3 else "") for i in range(1, 1202)])
-    batches = S.plan_seed_batches(seed, 500).orderBy("batch").collect()
-    assert [(b.batch, b.start_row, b.end_row, b.selected_rows) for b in batches] == [
-        (1, 1, 500, 500), (2, 501, 1000, 500), (3, 1001, 1201, 201)]
-    assert sum(b.item_count for b in batches) == S.build_review_requests(seed).count()
+@pytest.mark.parametrize(("address", "query", "encoded"), [
+    ("港区", "眼科", "%E6%B8%AF%E5%8C%BA+%E7%9C%BC%E7%A7%91"), ("1-2 (B) & C", "", "1-2+%28B%29+%26+C"), ("~x*", "q+r", "~x%2A+q%2Br")])
+def test_search_text_is_encoded(spark, address, query, encoded):
+    found = S.build_facility_searches(_list(spark, address=[address]), query, skip_column="")
+    assert _rows(found) == [(1, f"https://www.google.com/maps/search/{encoded}/?hl=ja&gl=jp&brd_json=1")]
+
+
+def test_sliced_search_requests_keep_row_numbers(spark):
+    seed = _list(spark, google_map=[f"https://map.test/{c}" for c in "abcdefgh"], web=list("yyyyyy y"))
+    found = S.build_serp_requests(seed, start_row=5, row_limit=3)
+    assert [(r["index"], r.url[-1]) for r in found.orderBy("index").collect()] == [(5, "e"), (6, "f")]
+
+
+def test_readiness_by_mode(spark):
+    def check(seed, mode, **options):
+        return S.validate_seed_list(seed, mode, **options).collect()[0]
+
+    linked = _list(spark, url=["https://map.test/a", "https://map.test/b", ""], web=["x", "", "　"])
+    found = check(linked, "reviews")
+    assert (found.total_rows, found.selected_rows, found.item_count, found.ok, found.error) == (3, 3, 1, True, None)
+    assert check(linked, "reviews", start_row=4).error == "empty_range"
+    assert check(linked.drop("web"), "reviews").error == "missing_skip_column"
+    by_fid = _list(spark, FID=["0xaa:0xbb"])
+    assert check(by_fid, "reviews", skip_column="").ok
+    for mode in ("reviews_sequential", "reviews_recent_relevance"):
+        assert check(by_fid, mode, skip_column="").error == "missing_required_column"
+    assert check(_list(spark, colour=["red"]), "reviews", skip_column="").error == "missing_required_column"
+
+
+def test_names_flags_and_repeats(spark):
+    seed = _list(spark, GoogleMap=["　 ", None], google_map_url=["https://map.test/1", "https://map.test/2"],
+                 Web=["x", "x"], memo=["at 0x9:0x8", "0X9:0x8 "], id=["31", " 31"])
+    # A cell of white space is a value, and comes out empty; a null cell lets the next name speak.
+    assert [(r.url, r.facility_id) for r in S.resolve_seed_columns(seed).orderBy("row_index").collect()] == [
+        ("", "31"), ("https://map.test/2", "31")]
+    assert {r.row_index: r.fid for r in S.detect_seed_fids(seed).collect()} == {1: None, 2: "0X9:0x8"}
+    assert S.filter_seed_rows(seed).count() == 0
+    assert [(r.clinic_key, r.row_count, r.row_indexes) for r in S.seed_duplicates(seed).collect()] == [("31", 2, [1, 2])]
+
+
+def test_batches_cover_the_list(spark):
+    seed = _list(spark, url=["https://map.test"] * 23, web=["x" if n % 4 else None for n in range(23)])
+    found = S.plan_seed_batches(seed, 10).orderBy("batch").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 10, 10, 7), (2, 11, 20, 10, 8), (3, 21, 23, 3, 2)]
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_requests_on_sample_lists(spark, data_dir, size):
+    seed = read_table(spark, os.path.join(data_dir, size), "seed_rows")
+    flagged = S.filter_seed_rows(seed).select("row_index")
+    plain, by_fid = S.build_review_requests(seed, "reviews_sequential"), S.build_review_requests(seed, "reviews")
+    assert plain.count() > 0 and plain.select("row_index").exceptAll(flagged).count() == 0
+    # Looking up FIDs adds requests and changes none.
+    assert plain.exceptAll(by_fid).count() == 0
+    added = by_fid.exceptAll(plain)
+    assert added.filter(~F.col("url").contains(F.col("fid")) | F.col("fid").isNull()).count() == 0
+    assert S.build_facility_searches(seed).select("row_index").exceptAll(flagged).count() == 0
+    batches = S.plan_seed_batches(seed).agg(F.sum("selected_rows"), F.sum("item_count")).collect()[0]
+    assert tuple(batches) == (seed.count(), plain.count())
