@@ -6,9 +6,10 @@ places where a long enough repeat can start are put into classes of equal
 without the array: each place is known by the smallest hash of the short strings
 inside its prefix, and neighbouring places with the same occurrence of it form a run. Runs are
 compared as a whole; only where a run is unlike all others with its hash, at the
-ends of a repeat, are its places compared one by one. Equal runs and places meet
-in partially aggregated counts, so a passage in a third of all texts costs a few
-rows for each task.
+ends of a repeat, are its places compared one by one. For that, the bytes of the runs
+that share a hash meet in one row. Where a hash has too many unlike runs for a row,
+as at the ends of a passage in a third of all texts, their places meet in partially
+aggregated counts instead, which gives the same places.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from reviewlake.sources.tables import read_table
 LENGTH = 200
 # Lists of runs to compare place by place are sent to every task for up to so many texts, else shuffled.
 MOST_BROADCAST_ROWS = 100_000
+# Unlike runs with one hash whose bytes may meet in one row. The places of larger groups are counted by Spark.
+MOST_RUNS_TOGETHER = 500
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -57,36 +61,32 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """Stretches of texts made up of places where a repeated string starts: ``mark``, ``start``, ``stop`` (both in)."""
+def _listed_places(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The listed runs of every row: (rows, smallest hashes, first places, last places)."""
+    lists = rows.column("runs")
+    owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    return owner, *(np.asarray(x).astype(np.int64) for x in lists.flatten().flatten())
 
-    def find(rows, data, offsets):
-        row, start, stop, least, run = _runs(data, offsets, length)
+
+def _run_bytes(length: int):
+    """Cut the bytes of listed runs out of their texts."""
+
+    def cut(rows, data, offsets):
+        owner, least, start, stop = _listed_places(rows)
+        begin = offsets[owner] + start
+        content = [data[a:b].tobytes() for a, b in zip(begin, begin + stop - start + length, strict=True)]
         return pa.RecordBatch.from_arrays(
-            [rows.column("mark").take(pa.array(row)), pa.array((start - offsets[row]).astype(np.int32)),
-             pa.array((stop - offsets[row]).astype(np.int32)), _signed(least), _signed(run)],
-            ["mark", "start", "stop", "least", "run"])
+            [rows.column("mark").take(pa.array(owner)), pa.array(start.astype(np.int32)), pa.array(least),
+             pa.array(content, pa.binary())], ["mark", "start", "least", "content"])
 
-    marked = docs.select(F.xxhash64(text).alias("mark"), F.col(text).alias("text")).filter("octet_length(text) > 0")
-    runs = materialize(T.map_blocks(marked, "text", "mark long, start int, stop int, least long, run long", find))
-    again = runs.groupBy("least").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("least")
-    runs = materialize(runs.join(again, "least"))
-    kinds = materialize(runs.groupBy("least", "run").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("mark", "start", "stop")).alias("one")))
-    whole = runs.join(kinds.filter("n > 1").select("least", "run"), ["least", "run"]).select("mark", "start", "stop")
+    return cut
 
-    # Runs that are all repeated as a whole leave nothing to compare.
-    several = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("n")).filter(
-        "k > 1 and n = 1").select("least")
-    unlike = materialize(kinds.join(several, "least").groupBy("one.mark").agg(
-        F.collect_list(F.struct("least", "one.start", "one.stop")).alias("runs")))
-    if unlike.count() <= MOST_BROADCAST_ROWS:
-        unlike = F.broadcast(unlike)
+
+def _place_hashes(length: int):
+    """Hash the string at every place of listed runs."""
 
     def compare(rows, data, offsets):
-        lists = rows.column("runs")
-        owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        least, start, stop = (np.asarray(x) for x in lists.flatten().flatten())
+        owner, least, start, stop = _listed_places(rows)
         size = stop - start + 1
         which = np.repeat(np.arange(len(size)), size)
         at = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size) + start[which]
@@ -95,14 +95,92 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH) -
             [rows.column("mark").take(pa.array(owner[which])), pa.array(at.astype(np.int32)), pa.array(least[which]),
              _signed(T.SpanHash(data)(begin, begin + length))], ["mark", "start", "least", "content"])
 
+    return compare
+
+
+def _repeated_in_groups(length: int):
+    """Stretches of places whose string occurs again, among run bytes of which each row holds a whole group."""
+
+    def find(batches: Iterable[pa.RecordBatch]):
+        for batch in batches:
+            sizes = np.cumsum(np.asarray(batch.column("n_bytes")))
+            cuts = np.flatnonzero(np.diff(sizes // T.BLOCK_BYTES)) + 1
+            for first, last in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+                mark, start, content = batch.column("members").slice(first, last - first).flatten().flatten()
+                run = pa.RecordBatch.from_arrays([mark, start, content], ["mark", "start", "content"])
+                # Strings that are equal have one smallest hash, so they are in one group and one block.
+                data = np.frombuffer(b"".join(content.to_pylist()), np.uint8)
+                offsets = np.r_[0, np.cumsum(np.asarray(pc.binary_length(content)))].astype(np.int64)
+                owner = np.repeat(np.arange(len(run)), np.diff(offsets))
+                places = np.flatnonzero(np.arange(len(data)) + length <= offsets[owner + 1])
+                again, _ = T.repeated(T.SpanHash(data)(places, places + length))
+                places = places[again]
+                new = np.ones(len(places), bool)
+                new[1:] = (np.diff(places) > 1) | (np.diff(owner[places]) > 0)
+                begin = places[new]
+                end = places[np.r_[np.flatnonzero(new)[1:], len(places)][:len(begin)] - 1]
+                row = owner[begin]
+                shift = np.asarray(start)[row] - offsets[row]
+                yield pa.RecordBatch.from_arrays(
+                    [mark.take(pa.array(row)), pa.array((begin + shift).astype(np.int32)),
+                     pa.array((end + shift).astype(np.int32))],
+                    ["mark", "start", "stop"])
+
+    return find
+
+
+def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH,
+                    most_together: int = MOST_RUNS_TOGETHER) -> DataFrame:
+    """Stretches of texts made up of places where a repeated string starts: ``mark``, ``start``, ``stop`` (both in).
+
+    Stretches may come more than once. ``most_together`` bounds memory and never changes the places.
+    """
+
+    def find(rows, data, offsets):
+        row, start, stop, least, run = _runs(data, offsets, length)
+        return pa.RecordBatch.from_arrays(
+            [rows.column("mark").take(pa.array(row)), pa.array((start - offsets[row]).astype(np.int32)),
+             pa.array((stop - offsets[row]).astype(np.int32)), _signed(least), _signed(run)],
+            ["mark", "start", "stop", "least", "run"])
+
+    marked = docs.select(F.xxhash64(text).alias("mark"), F.col(text).alias("text")).filter("octet_length(text) > 0")
+    # Runs are found twice, as that takes less than storing them.
+    runs = T.map_blocks(marked, "text", "mark long, start int, stop int, least long, run long", find)
+    again = runs.groupBy("least").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("run") == F.max("run")).alias("alike")).filter("n > 1").select("least", "alike")
+    shared = materialize(runs.join(again, "least"))
+    # Runs that are all repeated as a whole leave nothing to compare.
+    alike = shared.filter("alike").select("mark", "start", "stop")
+    mixed = shared.filter("not alike")
+    kinds = materialize(mixed.groupBy("least", "run").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("mark", "start", "stop")).alias("one")))
+    whole = mixed.join(kinds.filter("n > 1").select("least", "run"), ["least", "run"]).select("mark", "start", "stop")
+    groups = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("fewest")).filter("fewest = 1")
+    unlike = materialize(kinds.join(groups, "least").groupBy("one.mark", (F.col("k") <= most_together).alias("together")).agg(
+        F.collect_list(F.struct("least", "one.start", "one.stop")).alias("runs")))
+
+    def listed(together: bool) -> DataFrame:
+        chosen = unlike.filter(F.col("together") == together)
+        if chosen.count() <= MOST_BROADCAST_ROWS:
+            chosen = F.broadcast(chosen)
+        # Copies of a text have one mark and would each give the same runs.
+        return marked.join(chosen, "mark")
+
+    members = T.map_blocks(listed(True), "text", "mark long, start int, least long, content binary", _run_bytes(length))
+    grouped = members.groupBy("least").agg(
+        F.collect_set(F.struct("mark", "start", "content")).alias("members"), F.sum(F.length("content")).alias("n_bytes"))
+    near = grouped.select("members", "n_bytes").mapInArrow(_repeated_in_groups(length), "mark long, start int, stop int")
+
     places = materialize(T.map_blocks(
-        marked.join(unlike, "mark"), "text", "mark long, start int, least long, content long", compare))
-    same = places.groupBy("least", "content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("least", "content")
+        listed(False), "text", "mark long, start int, least long, content long", _place_hashes(length)))
+    place = F.struct("mark", "start")
+    same = places.groupBy("least", "content").agg((F.min(place) != F.max(place)).alias("again")).filter("again").drop("again")
     single = places.join(same, ["least", "content"]).select("mark", "start", F.col("start").alias("stop"))
-    return whole.unionByName(single).distinct()
+    return alike.unionByName(whole).unionByName(near).unionByName(single)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                   most_together: int = MOST_RUNS_TOGETHER) -> DataFrame:
     """Cut from every text the bytes covered by a ``length``-byte string that also starts anywhere else.
 
     Strings are judged on the texts as they came, in all of ``docs``, and never
@@ -112,7 +190,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     copies of each other, so their long texts go altogether. Other columns of
     ``docs`` are not returned.
     """
-    found = repeated_places(docs, text, length).groupBy("mark").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    found = repeated_places(docs, text, length, most_together).groupBy("mark").agg(
+        F.collect_set(F.struct("start", "stop")).alias("cuts"))
     rows = docs.select(F.col(key), F.col(text).alias("text"), F.xxhash64(text).alias("mark")).join(found, "mark", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]):
