@@ -8,8 +8,8 @@ inside its prefix, and neighbouring places with the same occurrence of it form a
 compared as a whole; only where a run is unlike all others with its hash, at the
 ends of a repeat, are its places compared one by one. For that, the bytes of the runs
 that share a hash meet in one row. Where a hash has too many unlike runs for a row,
-as at the ends of a passage in a third of all texts, their places meet in partially
-aggregated counts instead, which gives the same places.
+as at the ends of a passage in a third of all texts, they are dealt to several rows,
+and each string that a row holds is then compared once with those of the other rows.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from reviewlake.sources.tables import read_table
 LENGTH = 200
 # Lists of runs to compare place by place are sent to every task for up to so many texts, else shuffled.
 MOST_BROADCAST_ROWS = 100_000
-# Unlike runs with one hash whose bytes may meet in one row. The places of larger groups are counted by Spark.
+# Unlike runs with one hash whose bytes meet in one row, about. Larger groups are dealt to several rows.
 MOST_RUNS_TOGETHER = 500
 
 
@@ -61,70 +61,60 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _listed_places(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The listed runs of every row: (rows, smallest hashes, first places, last places)."""
-    lists = rows.column("runs")
-    owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    return owner, *(np.asarray(x).astype(np.int64) for x in lists.flatten().flatten())
-
-
 def _run_bytes(length: int):
     """Cut the bytes of listed runs out of their texts."""
 
     def cut(rows, data, offsets):
-        owner, least, start, stop = _listed_places(rows)
-        begin = offsets[owner] + start
-        content = [data[a:b].tobytes() for a, b in zip(begin, begin + stop - start + length, strict=True)]
+        lists = rows.column("runs")
+        owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        least, part, start, stop = lists.flatten().flatten()
+        begin = offsets[owner] + np.asarray(start)
+        end = offsets[owner] + np.asarray(stop) + length
+        content = pa.array([data[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary())
         return pa.RecordBatch.from_arrays(
-            [rows.column("mark").take(pa.array(owner)), pa.array(start.astype(np.int32)), pa.array(least),
-             pa.array(content, pa.binary())], ["mark", "start", "least", "content"])
+            [rows.column("mark").take(pa.array(owner)), start, least, part, content],
+            ["mark", "start", "least", "part", "content"])
 
     return cut
 
 
-def _place_hashes(length: int):
-    """Hash the string at every place of listed runs."""
-
-    def compare(rows, data, offsets):
-        owner, least, start, stop = _listed_places(rows)
-        size = stop - start + 1
-        which = np.repeat(np.arange(len(size)), size)
-        at = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size) + start[which]
-        begin = offsets[owner[which]] + at
-        return pa.RecordBatch.from_arrays(
-            [rows.column("mark").take(pa.array(owner[which])), pa.array(at.astype(np.int32)), pa.array(least[which]),
-             _signed(T.SpanHash(data)(begin, begin + length))], ["mark", "start", "least", "content"])
+def _compare_groups(length: int):
+    """Compare the strings at all places of run bytes, of which each row holds a group or a part of one.
 
-    return compare
-
-
-def _repeated_in_groups(length: int):
-    """Stretches of places whose string occurs again, among run bytes of which each row holds a whole group."""
+    Gives the stretches of places whose string occurs again. Of parts, it also
+    gives one place of each string, with the string's hash, to compare with other parts.
+    """
 
     def find(batches: Iterable[pa.RecordBatch]):
         for batch in batches:
             sizes = np.cumsum(np.asarray(batch.column("n_bytes")))
             cuts = np.flatnonzero(np.diff(sizes // T.BLOCK_BYTES)) + 1
             for first, last in zip([0, *cuts], [*cuts, len(batch)], strict=True):
-                mark, start, content = batch.column("members").slice(first, last - first).flatten().flatten()
-                run = pa.RecordBatch.from_arrays([mark, start, content], ["mark", "start", "content"])
-                # Strings that are equal have one smallest hash, so they are in one group and one block.
+                lists = batch.column("members").slice(first, last - first)
+                mark, start, content = lists.flatten().flatten()
+                in_part = np.repeat(np.asarray(batch.column("part"))[first:last] >= 0,
+                                    lists.value_lengths().to_numpy(zero_copy_only=False))
                 data = np.frombuffer(b"".join(content.to_pylist()), np.uint8)
                 offsets = np.r_[0, np.cumsum(np.asarray(pc.binary_length(content)))].astype(np.int64)
-                owner = np.repeat(np.arange(len(run)), np.diff(offsets))
+                owner = np.repeat(np.arange(len(mark)), np.diff(offsets))
                 places = np.flatnonzero(np.arange(len(data)) + length <= offsets[owner + 1])
-                again, _ = T.repeated(T.SpanHash(data)(places, places + length))
-                places = places[again]
-                new = np.ones(len(places), bool)
-                new[1:] = (np.diff(places) > 1) | (np.diff(owner[places]) > 0)
-                begin = places[new]
-                end = places[np.r_[np.flatnonzero(new)[1:], len(places)][:len(begin)] - 1]
+                hashes = T.SpanHash(data)(places, places + length)
+                found, before = T.repeated(hashes)
+
+                stretch = places[found]
+                new = np.ones(len(stretch), bool)
+                new[1:] = (np.diff(stretch) > 1) | (np.diff(owner[stretch]) > 0)
+                begin = stretch[new]
+                end = stretch[np.r_[np.flatnonzero(new)[1:], len(stretch)][:len(begin)] - 1]
+                single = ~before & in_part[owner[places]]
+                begin, end = np.r_[begin, places[single]], np.r_[end, places[single]]
                 row = owner[begin]
                 shift = np.asarray(start)[row] - offsets[row]
+                none = pa.nulls(len(begin) - int(single.sum()), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [mark.take(pa.array(row)), pa.array((begin + shift).astype(np.int32)),
-                     pa.array((end + shift).astype(np.int32))],
-                    ["mark", "start", "stop"])
+                     pa.array((end + shift).astype(np.int32)), pa.concat_arrays([none, _signed(hashes[single])])],
+                    ["mark", "start", "stop", "content"])
 
     return find
 
@@ -156,27 +146,26 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH,
         F.count(F.lit(1)).alias("n"), F.min(F.struct("mark", "start", "stop")).alias("one")))
     whole = mixed.join(kinds.filter("n > 1").select("least", "run"), ["least", "run"]).select("mark", "start", "stop")
     groups = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("fewest")).filter("fewest = 1")
-    unlike = materialize(kinds.join(groups, "least").groupBy("one.mark", (F.col("k") <= most_together).alias("together")).agg(
-        F.collect_list(F.struct("least", "one.start", "one.stop")).alias("runs")))
-
-    def listed(together: bool) -> DataFrame:
-        chosen = unlike.filter(F.col("together") == together)
-        if chosen.count() <= MOST_BROADCAST_ROWS:
-            chosen = F.broadcast(chosen)
-        # Copies of a text have one mark and would each give the same runs.
-        return marked.join(chosen, "mark")
-
-    members = T.map_blocks(listed(True), "text", "mark long, start int, least long, content binary", _run_bytes(length))
-    grouped = members.groupBy("least").agg(
-        F.collect_set(F.struct("mark", "start", "content")).alias("members"), F.sum(F.length("content")).alias("n_bytes"))
-    near = grouped.select("members", "n_bytes").mapInArrow(_repeated_in_groups(length), "mark long, start int, stop int")
-
-    places = materialize(T.map_blocks(
-        listed(False), "text", "mark long, start int, least long, content long", _place_hashes(length)))
-    place = F.struct("mark", "start")
-    same = places.groupBy("least", "content").agg((F.min(place) != F.max(place)).alias("again")).filter("again").drop("again")
-    single = places.join(same, ["least", "content"]).select("mark", "start", F.col("start").alias("stop"))
-    return alike.unionByName(whole).unionByName(near).unionByName(single)
+    parts = F.ceil(F.col("k") / most_together)
+    part = F.when(parts > 1, F.pmod("run", parts)).otherwise(-1).cast("int").alias("part")
+    unlike = materialize(kinds.join(groups, "least").groupBy("one.mark").agg(
+        F.collect_list(F.struct("least", part, "one.start", "one.stop")).alias("runs")))
+    if unlike.count() <= MOST_BROADCAST_ROWS:
+        unlike = F.broadcast(unlike)
+
+    members = T.map_blocks(marked.join(unlike, "mark"), "text",
+                           "mark long, start int, least long, part int, content binary", _run_bytes(length))
+    # Copies of a text have one mark and give the same runs, which a set holds once.
+    grouped = members.groupBy("least", "part").agg(
+        F.collect_set(F.struct("mark", "start", "content")).alias("members"))
+    n_bytes = F.aggregate("members", F.lit(0).cast("long"), lambda total, m: total + F.length(m["content"]))
+    compared = materialize(grouped.select("members", "part", n_bytes.alias("n_bytes")).mapInArrow(
+        _compare_groups(length), "mark long, start int, stop int, content long"))
+    near = compared.filter("content is null").drop("content")
+    others = compared.filter("content is not null")
+    same = others.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("content")
+    far = others.join(same, "content").select("mark", "start", "stop")
+    return alike.unionByName(whole).unionByName(near).unionByName(far)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
