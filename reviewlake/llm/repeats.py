@@ -27,8 +27,8 @@ from reviewlake.session import materialize
 from reviewlake.sources.tables import read_table
 
 LENGTH = 200
-# Lists of runs to compare place by place are sent to every task for up to so many texts, else shuffled.
-MOST_BROADCAST_ROWS = 100_000
+# So many runs to compare (some 40 bytes each) are sent to every task; more are shuffled to their texts.
+MOST_BROADCAST_RUNS = 1_000_000
 # Unlike runs with one hash whose bytes meet in one row, about. Larger groups are dealt to several rows.
 MOST_RUNS_TOGETHER = 500
 
@@ -150,7 +150,7 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH,
     part = F.when(parts > 1, F.pmod("run", parts)).otherwise(-1).cast("int").alias("part")
     unlike = materialize(kinds.join(groups, "least").groupBy("one.mark").agg(
         F.collect_list(F.struct("least", part, "one.start", "one.stop")).alias("runs")))
-    if unlike.count() <= MOST_BROADCAST_ROWS:
+    if (unlike.agg(F.sum(F.size("runs"))).first()[0] or 0) <= MOST_BROADCAST_RUNS:
         unlike = F.broadcast(unlike)
 
     members = T.map_blocks(marked.join(unlike, "mark"), "text",
