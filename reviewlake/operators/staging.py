@@ -3,13 +3,14 @@
 Each raw row holds one whole scraped object. The payload is parsed once into a
 VARIANT, the item array is exploded with its 1-based position, and the payload
 text is dropped right after the explode so later shuffles carry only the
-compact item rows. Parsing runs where the scan put the rows (spread
-round-robin only when the scan yields too few tasks), so skewed runs or
-facilities cost no more than their bytes.
+compact item rows. Parsing runs where the scan put the rows, so no payload is
+shuffled and skewed runs or facilities cost no more than their bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +20,10 @@ from reviewlake.functions import jsonpath as J
 LINEAGE = ["source_run_id", "raw_object_uri", "payload_sha256", "extracted_at", "loaded_at"]
 
 
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Spread raw rows over the cluster when the scan yields too few tasks.
-
-    A raw row is a whole object and cannot be split, so a table stored as a
-    few large row groups scans into a few tasks. Below the default
-    parallelism the (already filtered and pruned) rows are redistributed
-    round-robin before parsing; a large table already scans into enough
-    splits and is left alone, so no payload bytes are shuffled at scale.
-    """
-    target = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < target:
-        return rows.repartition(target)
-    return rows
-
-
 def parsed_payloads(raw: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
     """Rows of one dataset kind with the payload parsed to a VARIANT ``doc``."""
     keep = keep if keep is not None else LINEAGE
-    rows = spread_for_parsing(raw.filter(F.col("dataset_kind") == kind).select(*keep, "raw_payload"))
+    rows = raw.filter(F.col("dataset_kind") == kind)
     return rows.select(*keep, J.parse_single_json(F.col("raw_payload")).alias("doc"))
 
 
@@ -96,11 +82,12 @@ def review_date_of(item: Column) -> Column:
     return F.coalesce(whole, *prefixes)
 
 
-def parse_reviews(raw: DataFrame) -> DataFrame:
+def parse_reviews(raw: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """The review staging table (``raw_reviews_parsed``), duplicates kept.
 
     Items whose facility cannot be resolved are dropped. ``raw_review_json`` is
-    the item as compact JSON with sorted keys.
+    the item as compact JSON with sorted keys. ``extra`` columns are computed
+    from the parsed ``item`` and come last.
     """
     items = review_items(raw).filter(F.col("facility_id").isNotNull())
     item = F.col("item")
@@ -116,6 +103,7 @@ def parse_reviews(raw: DataFrame) -> DataFrame:
         "extracted_at",
         "loaded_at",
         J.element_json(item).alias("raw_review_json"),
+        *extra,
     )
 
 

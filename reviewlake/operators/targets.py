@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.functions import jsonpath as J
 from reviewlake.functions.fields import DEFAULT_DAYS_BACK, REVIEW_URL_FIELDS
+from reviewlake.operators.marts import REVIEW_VERSION_ORDER
 from reviewlake.operators.ordinals import first_k_with_ordinal, with_ordinal
 
 
@@ -22,9 +23,11 @@ def cutoff_date(as_of: dt.date, days_back: int = DEFAULT_DAYS_BACK) -> dt.date:
     return as_of - dt.timedelta(days=days_back)
 
 
-def recent_reviews(fact: DataFrame, as_of: dt.date, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
-    """Fact rows reviewed on or after the cutoff, or extracted on or after it
-    when the review has no date. The cutoff day counts; there is no upper bound.
+def is_recent(
+    review_date: Column, extracted_at: Column, as_of: dt.date, days_back: int = DEFAULT_DAYS_BACK,
+) -> Column:
+    """Reviewed on or after the cutoff, or extracted on or after it when the
+    review has no date. The cutoff day counts; there is no upper bound.
 
     The extraction test compares the timestamp with the cutoff's UTC midnight
     rather than wrapping the column in a date function, so it stays a plain
@@ -32,10 +35,12 @@ def recent_reviews(fact: DataFrame, as_of: dt.date, days_back: int = DEFAULT_DAY
     """
     cutoff = cutoff_date(as_of, days_back)
     cutoff_ts = dt.datetime(cutoff.year, cutoff.month, cutoff.day, tzinfo=dt.timezone.utc)
-    return fact.filter(
-        (F.col("review_date") >= F.lit(cutoff))
-        | (F.col("review_date").isNull() & (F.col("extracted_at") >= F.lit(cutoff_ts)))
-    )
+    return (review_date >= F.lit(cutoff)) | (review_date.isNull() & (extracted_at >= F.lit(cutoff_ts)))
+
+
+def recent_reviews(fact: DataFrame, as_of: dt.date, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
+    """Fact rows that count as recent."""
+    return fact.filter(is_recent(F.col("review_date"), F.col("extracted_at"), as_of, days_back))
 
 
 def facility_activity(recent: DataFrame) -> DataFrame:
@@ -46,17 +51,17 @@ def facility_activity(recent: DataFrame) -> DataFrame:
     )
 
 
+def scrape_url_of(item: Column) -> Column:
+    """The item's ``input.url``, else its ``url``, when it is a non-empty JSON string."""
+    return F.coalesce(*[F.nullif(J.string_at(item, "$." + f), F.lit("")) for f in REVIEW_URL_FIELDS])
+
+
 def latest_review_urls(parsed: DataFrame) -> DataFrame:
     """Per facility, the newest non-empty map URL recorded by review scrapes.
 
-    The candidate is the item's ``input.url``, else its ``url``, when it is a
-    non-empty JSON string. The newest extraction wins; ties go to the greatest
-    URL.
+    The newest extraction wins; ties go to the greatest URL.
     """
-    item = F.try_parse_json(F.col("raw_review_json"))
-    candidate = F.coalesce(
-        *[F.nullif(J.string_at(item, "$." + f), F.lit("")) for f in REVIEW_URL_FIELDS]
-    )
+    candidate = scrape_url_of(F.try_parse_json(F.col("raw_review_json")))
     rows = parsed.select("facility_id", "extracted_at", candidate.alias("url")).filter(
         F.col("url").isNotNull()
     )
@@ -65,8 +70,33 @@ def latest_review_urls(parsed: DataFrame) -> DataFrame:
     ).select("facility_id", F.col("_w.url").alias("url"))
 
 
-def resolve_target_urls(activity: DataFrame, dim: DataFrame, latest_urls: DataFrame) -> DataFrame:
-    """Recently active facilities with the URL to scrape.
+def activity_with_urls(
+    parsed: DataFrame, as_of: dt.date, days_back: int = DEFAULT_DAYS_BACK,
+) -> DataFrame:
+    """``facility_activity`` and ``latest_review_urls`` from one pass over the review staging rows.
+
+    ``parsed`` carries each item's scrape URL as ``url``. Versions of a review are
+    reduced to the latest one, then reviews to their facility, so the staging
+    rows are read once and need not be stored. Facilities without a recent
+    review are dropped; ``review_url`` may be NULL.
+    """
+    seen = F.when(F.col("url").isNotNull(), F.struct("extracted_at", "url"))
+    reviews = parsed.groupBy("facility_id", "review_id").agg(
+        F.max(F.struct(*REVIEW_VERSION_ORDER)).alias("latest"), F.max(seen).alias("seen")
+    )
+    extracted_at = F.col("latest.extracted_at")
+    recent = is_recent(F.col("latest.review_date"), extracted_at, as_of, days_back)
+    return reviews.groupBy("facility_id").agg(
+        F.max(F.when(recent, extracted_at)).alias("latest_review_extracted_at"),
+        F.count_if(recent).alias("recent_review_count"),
+        F.max("seen").alias("seen"),
+    ).filter("recent_review_count > 0").select(
+        "facility_id", "latest_review_extracted_at", "recent_review_count", F.col("seen.url").alias("review_url")
+    )
+
+
+def resolve_target_urls(activity: DataFrame, dim: DataFrame) -> DataFrame:
+    """Recently active facilities (with their ``review_url``) and the URL to scrape.
 
     The URL is the dimension's map URL, else the latest review URL, else the
     facility id itself when it starts with ``http``. Facilities with none are
@@ -74,10 +104,10 @@ def resolve_target_urls(activity: DataFrame, dim: DataFrame, latest_urls: DataFr
     """
     joined = activity.join(
         dim.select("facility_id", F.col("google_map_url").alias("_dim_url")), "facility_id", "left"
-    ).join(latest_urls.select("facility_id", F.col("url").alias("_review_url")), "facility_id", "left")
+    )
     url = F.coalesce(
         F.nullif(F.col("_dim_url"), F.lit("")),
-        F.nullif(F.col("_review_url"), F.lit("")),
+        F.nullif(F.col("review_url"), F.lit("")),
         F.when(F.col("facility_id").startswith("http"), F.col("facility_id")),
     )
     return joined.select(

@@ -20,6 +20,8 @@ DEFAULT_BUCKET = "rvw-raw-landing"
 # Load times used when a job is run without one.
 DEFAULT_LOADED_AT = dt.datetime(2027, 1, 1, tzinfo=UTC)
 DEFAULT_REPLAYED_AT = dt.datetime(2027, 1, 2, tzinfo=UTC)
+# Parsing costs far more than reading, so raw tables are cut finely for their readers.
+RAW_ROW_GROUP_BYTES = 16 << 20
 
 
 def read_file_listing(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def append_raw_rows(rows: DataFrame, warehouse: str) -> None:
     dated = materialize(rows.withColumn("extracted_date", F.to_date("extracted_at")))
     for table in RAW_TABLE_BY_KIND.values():
         part = dated.filter(F.col("raw_table") == table).select(*RAW_COLUMNS, "extracted_date")
-        sinks.append_table(part, os.path.join(warehouse, table), ["extracted_date"])
+        sinks.append_table(part, os.path.join(warehouse, table), ["extracted_date"], RAW_ROW_GROUP_BYTES)
 
 
 def ingest_files(

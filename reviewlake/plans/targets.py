@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.functions.fields import DEFAULT_DAYS_BACK
-from reviewlake.operators import marts
+from reviewlake.operators import staging
 from reviewlake.operators import targets as T
-from reviewlake.session import materialize
 from reviewlake.plans import marts as M
+from reviewlake.session import materialize
+from reviewlake.sources.tables import read_raw
 
 # Reporting date used when a job is run without one: the end of the scrape window.
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
@@ -43,14 +45,11 @@ def target_urls(
     spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> DataFrame:
-    """Recently active facilities with the URL to scrape.
-
-    The review staging rows feed both the fact table and the URL history, so
-    they are built once and written to the checkpoint folder first.
-    """
-    parsed = materialize(M.reviews_parsed(spark, tables_dir))
-    activity = T.facility_activity(T.recent_reviews(marts.dedupe_reviews(parsed), as_of, days_back))
-    return T.resolve_target_urls(activity, M.dim_facilities(spark, tables_dir), T.latest_review_urls(parsed))
+    """Recently active facilities with the URL to scrape."""
+    url = T.scrape_url_of(F.col("item")).alias("url")
+    parsed = staging.parse_reviews(read_raw(spark, tables_dir, "raw_reviews"), [url])
+    activity = T.activity_with_urls(parsed, as_of, days_back)
+    return T.resolve_target_urls(activity, M.dim_facilities(spark, tables_dir))
 
 
 def refresh_targets(

@@ -82,9 +82,13 @@ def replace_table(
     return int(observed.get["rows"])
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a Parquet table."""
+def append_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, row_group_bytes: int | None = None,
+) -> None:
+    """Append rows to a Parquet table; smaller row groups let more tasks share the reading of a file."""
     writer = df.write.mode("append")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -35,14 +35,12 @@ def test_recent_reviews_cutoff_inclusive(spark):
 
 def test_target_url_fallbacks_and_index(spark):
     activity = spark.createDataFrame([
-        ("dim_url", ts(5), 1), ("review_url", ts(5), 3), ("http://id", ts(9), 1), ("none", ts(9), 9),
-        ("empty_dim", ts(1), 1),
-    ], "facility_id string, latest_review_extracted_at timestamp, recent_review_count bigint")
+        ("dim_url", ts(5), 1, None), ("review_url", ts(5), 3, "https://r"), ("http://id", ts(9), 1, None),
+        ("none", ts(9), 9, None), ("empty_dim", ts(1), 1, "https://e"),
+    ], "facility_id string, latest_review_extracted_at timestamp, recent_review_count bigint, review_url string")
     dim = spark.createDataFrame([("dim_url", "https://d"), ("empty_dim", ""), ("http://id", None)],
                                 "facility_id string, google_map_url string")
-    latest = spark.createDataFrame([("review_url", "https://r"), ("empty_dim", "https://e")],
-                                   "facility_id string, url string")
-    resolved = T.resolve_target_urls(activity, dim, latest)
+    resolved = T.resolve_target_urls(activity, dim)
     ranked = T.rank_targets(resolved).orderBy("index").collect()
     assert [(r["index"], r.facility_id, r.url) for r in ranked] == [
         (1, "http://id", "http://id"),
@@ -73,6 +71,26 @@ def test_latest_review_urls_prefers_newest_then_greatest(spark):
     assert got == {"f": "https://b"}
 
 
+def test_activity_with_urls_follows_the_latest_version_of_each_review(spark):
+    new, old = dt.date(2026, 12, 30), dt.date(2020, 1, 1)
+    parsed = spark.createDataFrame([
+        # The newest version moves the review out of the window; its older URL still counts for the facility.
+        ("moved", "r1", 5, "a", new, ts(1), ts(1), "https://moved"),
+        ("moved", "r1", 5, "a", old, ts(2), ts(2), None),
+        ("moved", "r2", 1, None, new, ts(1), ts(1), None),
+        # Equal times: the greater rating wins, and with it the old date.
+        ("tied", "r3", 4, "b", new, ts(3), ts(3), "https://a"),
+        ("tied", "r3", 5, "b", old, ts(3), ts(3), "https://b"),
+        ("plain", "r4", None, None, new, ts(4), ts(4), None),
+        ("plain", "r4", None, None, new, ts(4), ts(4), None),
+        ("plain", "r5", None, None, new, ts(5), ts(4), None),
+    ], "facility_id string, review_id string, rating bigint, review_text string, review_date date, "
+       "extracted_at timestamp, loaded_at timestamp, url string")
+    got = T.activity_with_urls(parsed, dt.date(2026, 12, 31), 10)
+    assert sorted((r.facility_id, r.latest_review_extracted_at.day, r.recent_review_count, r.review_url)
+                  for r in got.collect()) == [("moved", 1, 1, "https://moved"), ("plain", 5, 2, None)]
+
+
 @pytest.mark.parametrize("n", [0, 1, 99, 256, 257, 3000])
 def test_matrix_document_has_one_form_at_any_length(spark, scratch_dir, n):
     rows = [(i, f"clinic {i}", f'u"{i}') for i in range(n, 0, -1)]
