@@ -4,8 +4,10 @@ A page is read as a row of words and tags. Words score positive, tags negative,
 and one linear scan finds the contiguous stretch with the largest sum. What a
 tag costs is learnt from pages whose author marked the main text with an
 ``article`` or ``main`` element: tags that mostly stand outside it cost most.
-Parts that are never main text (menus, forms, scripts, comments and so on) are
-left out first, also inside the stretch.
+The marks serve for learning only, as authors also mark teasers and readers'
+comments so; every page is scored alike, marked or not. Parts that are never
+main text (menus, forms, scripts, comments and so on) are left out first, also
+inside the stretch.
 
 Pages are read in the tasks that scan them. Learning counts tags in all marked
 pages and gathers one row for each known tag.
@@ -16,8 +18,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,8 @@ ad ads advert advertisement advertising advertorial alert banner breadcrumb brea
 cookies disqus footer header masthead menu nav navbar navigation newsletter notice notification pagination popup promo
 promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
+# Such words that can also name what surrounds the main text, as in class="with-sidebar".
+LAYOUT_CUES = frozenset("banner footer header menu nav navbar navigation sidebar toolbar".split())
 # Elements that a new one of the same name closes.
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -72,50 +77,61 @@ def _parts(page: str) -> Iterator[tuple[str, bool, str, str]]:
     yield page[at:], False, "", ""
 
 
-def _mark(page: str) -> str:
-    """Name of the element by which the page marks its main text, or ''."""
-    lowered = page.lower()
-    return next((name for name in ("article", "main") if f"<{name}" in lowered), "")
-
-
-def _never_main(name: str, attributes: str) -> bool:
+def _ends(parts: list[tuple[str, bool, str, str]]) -> dict[int, int]:
+    """Where the element of each opening tag ends; one that is never closed ends at the next block."""
+    ends, closings, following, block = {}, defaultdict(list), {}, len(parts) - 1
+    for i in range(len(parts) - 1, -1, -1):
+        _, closing, name, _ = parts[i]
+        if not name:
+            continue
+        if closing:
+            closings[name].append(i)
+        elif name not in _EMPTY:
+            ends[i] = closings[name].pop() if closings[name] else block
+            if name in _CLOSED_BY_NEXT:
+                ends[i] = following.get(name, ends[i])
+        following[name] = i
+        if name not in INLINE:
+            block = i
+    return ends
+
+
+def _never_main(name: str, attributes: str, most: bool) -> bool:
+    """Whether an element is no main text; one with most of the page's text can be a form or layout around it."""
     if name in NEVER_MAIN:
-        return True
+        return not (most and name == "form")
     if not attributes or name in ("html", "body", "main"):
         return False
-    return any(not CUES.isdisjoint(_LETTERS.findall(x.lower())) for x in _NAMES.findall(attributes))
+    cues = CUES - LAYOUT_CUES if most else CUES
+    return any(not cues.isdisjoint(_LETTERS.findall(x.lower())) for x in _NAMES.findall(attributes))
+
+
+def _candidates(page: str) -> Iterator[tuple[str, bool, str]]:
+    """Parts of a page that can be main text, as (text before the tag, closing tag, tag name or '')."""
+    parts = list(_parts(page))
+    ends, sizes = _ends(parts), list(accumulate(len(text.strip()) for text, *_ in parts))
+    left_out, end = "", -1
+    for i, (text, closing, name, attributes) in enumerate(parts):
+        if i < end:
+            continue
+        if i == end:
+            text = ""
+            if closing and name == left_out:
+                continue
+        if i in ends and _never_main(name, attributes, 2 * (sizes[ends[i]] - sizes[i]) > sizes[-1]):
+            left_out, end = name, ends[i]
+        yield text, closing, name
 
 
 def _pieces(page: str, costs: dict[str, float]) -> Iterator[tuple[float, str]]:
     """Texts with their scores, and tags with theirs as the white space they leave."""
-    mark = _mark(page)
-    depth, skipped, level = 0, "", 0
-    for text, closing, name, attributes in _parts(page):
-        if text and not skipped:
+    for text, _, name in _candidates(page):
+        if text:
             if "&" in text:
                 text = html.unescape(text)
-            yield len(text.split()) * (1 if depth or not mark else -1), text
-        if skipped:
-            if name == skipped:
-                if not closing and name in _CLOSED_BY_NEXT:
-                    skipped = ""
-                else:
-                    level += -1 if closing else 1
-                    skipped = skipped if level else ""
-                    continue
-            elif name and name == mark and not depth and not closing:
-                skipped = ""
-            else:
-                continue
-        if not name:
-            continue
-        if not closing and name not in _EMPTY and _never_main(name, attributes):
-            skipped, level = name, 1
-        if name == mark:
-            depth = max(depth + (-1 if closing else 1), 0)
-            if skipped:
-                depth -= 1
-        yield 0 if depth else -costs.get(name, TAG_COSTS[0]), "" if name in INLINE else " "
+            yield len(text.split()), text
+        if name:
+            yield -costs.get(name, TAG_COSTS[0]), "" if name in INLINE else " "
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
@@ -136,16 +152,21 @@ def learn_tag_costs(pages: DataFrame, column: str = "html") -> dict[str, float]:
     """Cost of each known tag, from all pages that mark their main text.
 
     It is the logarithm of how much more often the tag stands outside the main
-    text than inside, within ``TAG_COSTS``. Without marked pages it is empty, and
-    every tag costs least.
+    text than inside, within ``TAG_COSTS``, in the parts of pages that are scored.
+    Without marked pages it is empty, and every tag costs least.
     """
 
     def count(batches: Iterable[pa.RecordBatch]):
         inside, outside = Counter(), Counter()
         for batch in batches:
             for page in batch.column("html").to_pylist():
-                mark, depth = _mark(page), 0
-                for _, closing, name, _ in _parts(page):
+                parts, depth = list(_candidates(page)), 0
+                marks = Counter(name for _, closing, name in parts if not closing and name in ("article", "main"))
+                if not marks:
+                    continue
+                # Several articles are teasers, or parts of what the page marks as main.
+                mark = "main" if marks["main"] and marks["article"] != 1 else "article"
+                for _, closing, name in parts:
                     if name == mark:
                         depth = max(depth + (-1 if closing else 1), 0)
                     elif name in INLINE or name in BLOCKS:

@@ -26,6 +26,20 @@ def test_unmarked_page():
     assert H.main_text(page, COSTS) == EXPECTED
 
 
+def test_marks_that_are_not_the_main_text():
+    post = f"<div>{STORY}</div>"
+    comment = "<article class='comment-body'><p>A reader's long answer to this post, with more words than the post has itself.</article>"
+    assert H.main_text(f"<body>{MENU}{post}{comment * 3}</body>", COSTS) == EXPECTED
+    assert H.main_text(f"<body><!-- <article> -->{post}<script>x = '<article>'</script></body>", COSTS) == EXPECTED
+    cards = f"<ul>{'<li><article><a>Read on</a></article>' * 5}</ul>"
+    assert H.main_text(f"<body><main>{STORY}</main>{cards}</body>", COSTS) == EXPECTED
+
+
+def test_layout_around_the_main_text():
+    assert H.main_text(f"<div class='content-sidebar-wrap'><form>{STORY}</form><div class=sidebar>See also</div></div>", COSTS) == EXPECTED
+    assert H.main_text(f"<nav>menu<div>{STORY}</div>", COSTS) == EXPECTED
+
+
 def test_odd_pages():
     assert H.main_text("", COSTS) == ""
     assert H.main_text("plain words only", COSTS) == "plain words only"
