@@ -72,9 +72,13 @@ def _checksum(digits: Column) -> Column:
 
 
 def _drawn(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """Surrogate of an entity's identity, of the same kind and length."""
+    """Surrogate of an entity's identity, of the same kind.
+
+    Names and numbers get longer with the attempts, so that there are enough of
+    them for any number of entities. Numbers keep their length at first.
+    """
     seed = F.concat_ws("|", F.lit(key), kind, identity, attempt.cast("string"))
-    length = F.length(identity)
+    length = F.length(identity) + F.when(kind == "number", F.greatest(attempt - 2, F.lit(0))).otherwise(0)
     digest = F.array_join(F.transform(
         F.sequence(F.lit(0), F.floor(length / 30).cast("int")), lambda i: F.sha2(F.concat_ws("|", seed, i.cast("string")), 256)), "")
     # The first digit tells a country or card issuer and stays; the last keeps the checksum.
@@ -86,8 +90,9 @@ def _drawn(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
 
     def name(syllables: list[str], ends: tuple[str, str]) -> Column:
         parts = F.array(*map(F.lit, syllables))
-        chosen = [F.get(parts, F.conv(F.substring(digest, i, 1), 16, 10).cast("int")) for i in range(1, 5)]
-        return F.initcap(F.concat(*chosen, F.when(kind == "woman", ends[0]).otherwise(ends[1])))
+        chosen = F.transform(F.sequence(F.lit(1), F.least(4 + 2 * attempt, F.lit(64))), lambda i: F.get(
+            parts, F.conv(F.substring(digest, i, F.lit(1)), 16, 10).cast("int")))
+        return F.initcap(F.concat(F.array_join(chosen, ""), F.when(kind == "woman", ends[0]).otherwise(ends[1])))
 
     cyrillic = identity.rlike(r"\p{IsCyrillic}")
     return (
@@ -100,13 +105,14 @@ def _drawn(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
 
 
 def _written(kind: Column, value: Column, surrogate: Column) -> Column:
-    """A surrogate in the format in which the entity was written."""
+    """A surrogate in the format in which the entity was written; digits beyond its length follow at the end."""
     places = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(
         F.substring(value, i, F.lit(1)).rlike(r"\d"),
         F.substring(surrogate, F.length(F.regexp_replace(F.substring(value, F.lit(1), i), r"\D", "")), F.lit(1)),
     ).otherwise(F.substring(value, i, F.lit(1))))
     return (
-        F.when(kind == "number", F.array_join(places, ""))
+        F.when(kind == "number", F.concat(F.array_join(places, ""), F.substring(
+            surrogate, F.length(F.regexp_replace(value, r"\D", "")) + 1, F.length(surrogate))))
         .when(kind.isin("man", "woman"), F.concat(F.regexp_extract(value, r"^\S+\s", 0), surrogate))
         .when((kind == "token") & (value == F.upper(value)), F.upper(surrogate))
         .otherwise(surrogate)

@@ -51,6 +51,20 @@ def test_distinct_entities_stay_distinct(spark):
     assert not {r.surrogate for r in found} & {r.identity for r in found}
 
 
+def test_more_entities_than_first_draws(spark):
+    """There are 65,536 names of four syllables, and ten numbers of three digits that start with 3 and keep a checksum."""
+    names = spark.range(70_000).select(F.lit("man").alias("kind"), F.format_string("N%d", "id").alias("identity"))
+    numbers = spark.range(60).select(F.lit("number").alias("kind"), F.format_string("3%02d", "id").alias("identity"))
+    found = pii.surrogates(names.unionByName(numbers), "k")
+    assert found.select("kind", "surrogate").distinct().count() == found.count() == 70_060
+    assert found.join(numbers.select("kind", F.col("identity").alias("surrogate")), ["kind", "surrogate"]).count() == 0
+
+
+def test_longer_number_is_written_whole(spark):
+    row = spark.range(1).select(pii._written(F.lit("number"), F.lit("(12) 34-5"), F.lit("9876543")).alias("new")).first()
+    assert row.new == "(98) 76-543"
+
+
 def test_key_decides(spark):
     docs = spark.createDataFrame(ROWS[:1], "doc_id long, text string")
     first, again, other = (pii.replace_entities(docs, k).first().text for k in ("a", "a", "b"))
