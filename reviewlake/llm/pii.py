@@ -1,12 +1,16 @@
 """Replace personal data in texts with consistent surrogates.
 
 Each detected entity (mail address, IP address, phone, card or identity number,
-access token, name after a title) gets a made-up value of the same kind and
+access token, word of a name) gets a made-up value of the same kind and
 format, drawn by a keyed digest: the same entity always gets the same surrogate,
 in every text, and nobody without the key can recompute it. Distinct entities
 are checked for surrogates that clash with each other or with a real entity, and
 drawn anew until none do.
 
+A title tells a name: all capitalised words after it, wherever they stand in the
+same text. Each word has its own surrogate, so that a full name and a surname
+alone still point to the same person.
+
 All of it is DataFrame work. Distinct entities are reduced before they are
 joined, so one that fills a third of all texts costs one row for each task.
 """
@@ -21,7 +25,13 @@ from pyspark.sql import functions as F
 from reviewlake.session import materialize
 from reviewlake.sources.tables import read_table
 
-_MALE, _FEMALE = "Mr|Herr|Señor|Monsieur|Sir|Господин", "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
+_MALE = "Mr|Mister|Herr|Señor|Monsieur|Sir|Господин"
+_FEMALE = "Mrs|Ms|Miss|Frau|Señora|Sra|Dra|Madame|Mme|Mademoiselle|Mlle|Госпожа"
+_TITLE = rf"(?:{_MALE}|{_FEMALE}|Mx|Dr|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Доктор|Профессор)\.? "
+# A word of a name, such as Smith, O'Brien or Jean-Luc; what stands between such words: initials and particles.
+_WORD = rf"(?!{_TITLE})\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+(?![\p{{L}}\p{{N}}_])"
+_BETWEEN = r"(?:(?:\p{Lu}\.|von|van|zu|de|der|den|del|della|di|da|dos|du|la|le|bin|ibn|al) ?){0,3}"
+NAMED = rf"(?<![\p{{L}}\p{{N}}_])(?:{_TITLE})+{_BETWEEN}{_WORD}(?: {_BETWEEN}{_WORD})*+"
 PATTERN = "|".join([
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}",
     r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
@@ -29,7 +39,7 @@ PATTERN = "|".join([
     r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
     r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
-    rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? \p{{Lu}}\p{{L}}+",
+    r"(?<!\w)\+\d{1,3}[ .-]?\d{7,12}(?!\w)",
 ])
 
 # Syllables of made-up names, by script; 16 of each, as many as a hexadecimal digit tells apart.
@@ -43,7 +53,7 @@ def _kind(value: Column) -> Column:
         .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
         .when(value.rlike("^[0-9a-fA-F]{32,}$") & ~value.rlike(r"^\d{1,19}$"), "token")
         .when(value.rlike(r"^[+(\d]"), "number")
-        .when(value.rlike(f"^(?:{_FEMALE})\\.? "), "woman")
+        .when(value.rlike(rf"^(?:{_TITLE})*(?:{_FEMALE})\.? "), "woman")
         .otherwise("man")
     )
 
@@ -113,7 +123,7 @@ def _written(kind: Column, value: Column, surrogate: Column) -> Column:
     return (
         F.when(kind == "number", F.concat(F.array_join(places, ""), F.substring(
             surrogate, F.length(F.regexp_replace(value, r"\D", "")) + 1, F.length(surrogate))))
-        .when(kind.isin("man", "woman"), F.concat(F.regexp_extract(value, r"^\S+\s", 0), surrogate))
+        .when(kind.isin("man", "woman"), F.concat(F.regexp_extract(value, r"^.*\s", 0), surrogate))
         .when((kind == "token") & (value == F.upper(value)), F.upper(surrogate))
         .otherwise(surrogate)
     )
@@ -138,30 +148,51 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
             "kind", "identity", (F.col("attempt") + F.coalesce("_again", F.lit(0))).alias("attempt"))
 
 
+def _patterns(text: Column) -> tuple[Column, Column]:
+    """Names with titles in a text, and the pattern of all its entities, in which each word of these names is one."""
+    named = F.regexp_extract_all(text, F.lit(NAMED), F.lit(0))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(named, "\n"), F.lit(rf"(?<![\p{{L}}'’-]){_WORD}"), F.lit(0)))
+    either = F.concat(F.lit(rf"{PATTERN}|(?<![\p{{L}}\p{{N}}_])(?:{_TITLE})*(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return named, F.when(F.size(words) > 0, either).otherwise(PATTERN)
+
+
+def _with_title(value: Column, named: Column) -> Column:
+    """A word of a name as its text first writes it with a title that tells man or woman; other values as they are."""
+    gendered = rf"^(?:{_TITLE})*(?:{_MALE}|{_FEMALE})\.? "
+    word = F.regexp_extract(value, r"\S+$", 0)
+    first = F.get(F.filter(named, lambda n: n.rlike(gendered) & F.array_contains(F.split(n, " "), word)), F.lit(0))
+    return F.when(value.rlike(r"^\p{Lu}[^@\d]*$") & ~value.rlike(gendered), F.coalesce(first, value)).otherwise(value)
+
+
 def replace_entities(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace every detected entity in every whole text.
 
     Returns one row for each row of ``docs``, whatever its keys: ``key``, ``text``
-    with surrogates, and ``n_entities``. A text without entities, empty or null,
+    with surrogates, and ``n_entities``, in which each word of a name counts. A text without entities, empty or null,
     stays as it is. ``secret`` keys the surrogates: keep it private, and reuse it
     to get the same surrogates in another run. Other columns of ``docs`` are not
     returned.
     """
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
     rows = docs.select(key, F.col(text).alias("text"))
-    has = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
+    has = F.coalesce(F.col("text").rlike(f"{PATTERN}|{NAMED}"), F.lit(False))
+    named, pattern = _patterns(F.col("text"))
+    private = rows.filter(has).withColumn("digest", F.md5("text")).withColumn("pattern", pattern)
     value = F.col("value")
     # Equal texts share one list of surrogates.
-    mentions = docs.select(F.md5(text).alias("digest"), F.posexplode(found).alias("at", "value")).distinct()
-    mentions = materialize(mentions.withColumn("kind", _kind(value)).withColumn("identity", _identity(F.col("kind"), value)))
+    found = F.transform(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)), lambda v: F.struct(
+        v.alias("value"), _kind(_with_title(v, F.col("named"))).alias("kind")))
+    mentions = private.withColumn("named", named).select("digest", F.posexplode(found).alias("at", "found")).select(
+        "digest", "at", "found.*").distinct()
+    mentions = materialize(mentions.withColumn("identity", _identity(F.col("kind"), value)))
     names = surrogates(mentions.select("kind", "identity").distinct(), secret)
     replaced = mentions.join(names, ["kind", "identity"]).groupBy("digest").agg(F.array_sort(F.collect_list(
         F.struct("at", _written(F.col("kind"), value, F.col("surrogate")).alias("new")))).alias("new"))
-    between = F.split("text", PATTERN, -1)
+    between = F.split("text", F.col("pattern"), -1)
     # One more piece of text than entities: the last is followed by nothing.
     whole = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), "")
-    changed = rows.filter(has).withColumn("digest", F.md5("text")).join(replaced, "digest").select(
-        key, whole.alias("text"), F.size("new").cast("long").alias("n_entities"))
+    changed = private.join(replaced, "digest", "left").select(
+        key, F.coalesce(whole, "text").alias("text"),
+        F.when(F.col("new").isNull(), 0).otherwise(F.size("new")).cast("long").alias("n_entities"))
     return changed.unionByName(rows.filter(~has).withColumn("n_entities", F.lit(0).cast("long")))
 
 

@@ -51,6 +51,29 @@ def test_distinct_entities_stay_distinct(spark):
     assert not {r.surrogate for r in found} & {r.identity for r in found}
 
 
+def test_whole_names_and_later_mentions(spark):
+    # Persons and numbers are made up for the test.
+    rows = [
+        (1, "Mr. John Smith and Mr. John Miller met Prof. Dr. Anna-Lena O'Brien. Smith's friend O'Brien left; Smithson and smith stayed."),
+        (2, "Call +14155550147 or +1 (415) 555-0147. Dr. J. Smith Mr. Smith"),
+        (3, "Smith without a title. Mr. smith, Mr. Smith2"),
+        (4, "Ms. Mary Jones came. Dr. Jones spoke, then Jones and Mary left."),
+    ]
+    text = {r.doc_id: r.text for r in pii.replace_entities(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    name = "([A-Z][a-z]+)"
+    john, smith, john2, miller, anna, brien, smith2, brien2 = re.fullmatch(
+        rf"Mr\. {name} {name} and Mr\. {name} {name} met Prof\. Dr\. {name} {name}\. {name}'s friend {name} left; "
+        r"Smithson and smith stayed\.", text[1]).groups()
+    assert john == john2 and smith == smith2 and brien == brien2
+    assert len({john, smith, miller, anna, brien, "John", "Smith", "Miller", "Anna"}) == 9
+    plain, spaced, dr, mr = re.fullmatch(rf"Call (\+\d{{11}}) or (\+\d \(\d+\) \d+-\d+)\. Dr\. J\. {name} Mr\. {name}", text[2]).groups()
+    assert plain == re.sub(r"[^+\d]", "", spaced) != "+14155550147" and dr == mr == smith
+    assert text[3] == rows[2][1]
+    mary, jones, *later = re.fullmatch(
+        rf"Ms\. {name} {name} came\. Dr\. {name} spoke, then {name} and {name} left\.", text[4]).groups()
+    assert later == [jones, jones, mary] and jones.endswith("na") and not {mary, jones} & {"Mary", "Jones"}
+
+
 def test_more_entities_than_first_draws(spark):
     """There are 65,536 names of four syllables, and ten numbers of three digits that start with 3 and keep a checksum."""
     names = spark.range(70_000).select(F.lit("man").alias("kind"), F.format_string("N%d", "id").alias("identity"))
