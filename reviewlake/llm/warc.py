@@ -107,15 +107,21 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return joined.withColumn("record", F.concat("header", body, F.lit((_LINE * 2).encode())))
 
 
-def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages in the shared folder, read the archive back and describe each record."""
-    folder = os.path.join(checkpoint_dir(spark), f"archive-{uuid.uuid4().hex}")
-    write_archive(read_table(spark, tables_dir, "pages"), folder)
-    found = read_payloads(spark, folder).select(
-        "digest", F.length("payload").cast("long").alias("payload_bytes"), base32(F.sha1("payload")).alias("stored_digest"))
-    same = F.col("stored_digest") == F.col("payload_digest")
-    return read_headers(spark, folder).join(found, "digest").select(
-        "page_id", "payload_bytes",
+def describe_records(records: DataFrame) -> DataFrame:
+    """Length and digest of each rebuilt record's payload; one that its header doesn't describe fails the job."""
+    response = F.col("record_type") == "response"
+    body = F.length("record") - F.length("header") - len(_LINE * 2)
+    same = (base32(F.sha1("payload")) == F.col("payload_digest")) & (
+        body == F.when(response, F.length("payload")).otherwise(0)) & (body == _field("Content-Length").cast("int"))
+    return records.select(
+        "page_id", F.length("payload").cast("long").alias("payload_bytes"),
         F.when(same, F.col("payload_digest")).otherwise(F.raise_error(F.lit("header and payload differ"))).alias(
             "payload_digest"),
         "record_type", "refers_to", "url")
+
+
+def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, rebuild the original records and describe each."""
+    folder = os.path.join(checkpoint_dir(spark), f"archive-{uuid.uuid4().hex}")
+    write_archive(read_table(spark, tables_dir, "pages"), folder)
+    return describe_records(read_records(spark, folder))

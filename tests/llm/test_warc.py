@@ -47,6 +47,17 @@ def test_damaged_payload_fails(spark, scratch_dir):
         warc.read_payloads(spark, scratch_dir + "/archive").collect()
 
 
+def test_description_comes_from_rebuilt_records(spark, scratch_dir):
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    warc.write_archive(pages, scratch_dir + "/archive")
+    records = warc.read_records(spark, scratch_dir + "/archive")
+    found = warc.describe_records(records).collect()
+    assert sorted(r.payload_bytes for r in found) == sorted(len((h or "").encode()) for _, _, h in PAGES)
+    # Records cut short on purpose.
+    with pytest.raises(Exception, match="header and payload differ"):
+        warc.describe_records(records.withColumn("record", records.header)).collect()
+
+
 def test_empty_table(spark, scratch_dir):
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), scratch_dir + "/archive")
     assert warc.read_records(spark, scratch_dir + "/archive").count() == 0
