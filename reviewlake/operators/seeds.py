@@ -96,11 +96,10 @@ def slice_seed(seed: DataFrame, start_row: int = 1, row_limit: int | None = None
         raise ValueError("start_row must be at least 1")
     if row_limit is not None and row_limit < 1:
         raise ValueError("row_limit must be at least 1")
-    if row_limit is None:
-        ranked = with_position(seed, "_pos")
-    else:
-        ranked = first_k_with_ordinal(seed, [F.col(ROW_INDEX).asc()], start_row + row_limit - 1, "_pos")
-    return ranked.filter(F.col("_pos") >= start_row).drop("_pos")
+    ranked = with_position(seed, "_pos").filter(F.col("_pos") >= start_row)
+    if row_limit is not None:
+        ranked = ranked.filter(F.col("_pos") < start_row + row_limit)
+    return ranked.drop("_pos")
 
 
 def resolve_seed_columns(seed: DataFrame) -> DataFrame:

@@ -97,3 +97,10 @@ def test_requests_on_sample_lists(spark, data_dir, size):
     assert S.build_facility_searches(seed).select("row_index").exceptAll(flagged).count() == 0
     batches = S.plan_seed_batches(seed).agg(F.sum("selected_rows"), F.sum("item_count")).collect()[0]
     assert tuple(batches) == (seed.count(), plain.count())
+
+
+def test_a_late_slice_is_not_numbered_in_one_task(spark):
+    found = S.slice_seed(_list(spark, id=[str(n) for n in range(1, 41)]), start_row=31, row_limit=5)
+    assert [r.row_index for r in found.orderBy("row_index").collect()] == [31, 32, 33, 34, 35]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "TakeOrdered" not in plan and "SinglePartition" not in plan
