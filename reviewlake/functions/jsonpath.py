@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 BOM = "\ufeff"
 
 # Dates accepted as review dates: year, then month and day of one or two digits.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Ratings: ASCII digits with an optional sign.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def strip_bom(text: Column) -> Column:
@@ -33,8 +33,8 @@ def parse_single_json(text: Column) -> Column:
 
     One leading byte-order mark is ignored and white space may surround the
     value. The text is parsed once, as the first element of an array whose second
-    is the text's own digest. As no text can hold its digest, trailing junk, a
-    closing bracket or a second value leave an array of another shape.
+    is the text's own hash. As a text doesn't hold its hash, trailing junk, a
+    closing bracket or a second value leave something else in second place.
     """
     from pyspark.sql import SparkSession
 
@@ -43,11 +43,10 @@ def parse_single_json(text: Column) -> Column:
     active = SparkSession.getActiveSession()
     if active is not None:
         configure(active)
-    seal = F.sha2(text, 256)
+    seal = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), strip_bom(text), F.lit(',"'), seal, F.lit('"]')))
     return F.when(
-        (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == seal),
+        F.try_variant_get(wrapped, "$[1]", "string") == seal,
         F.try_variant_get(wrapped, "$[0]", "variant"),
     )
 
@@ -99,7 +98,7 @@ def first_non_empty_named(value: Column, fields: Sequence[str]) -> tuple[Column,
 
 
 def element_json(value: Column) -> Column:
-    """Compact JSON text of a VARIANT with keys sorted by code point at every level."""
+    """Compact JSON text of a VARIANT with keys sorted (by UTF-16 unit) at every level."""
     return F.coalesce(F.to_json(value), F.lit("null"))
 
 

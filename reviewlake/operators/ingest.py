@@ -21,6 +21,9 @@ from reviewlake.functions.fields import DATASET_KINDS, RAW_TABLE_BY_KIND, SOURCE
 MANIFEST_SUFFIX = ".manifest.json"
 SUPPORTED_SUFFIXES = ("json", "csv")
 CONTENT_TYPES = {"json": "application/json", "csv": "text/csv"}
+# A line whose cells are all empty or white space, plain or in quotes; a last quote may stay open.
+_BLANK_CELL = r'(?:"\s*+"\s*+|"\s*+\z|\s*+)'
+BLANK_CSV_LINE = rf"(?U)\A{_BLANK_CELL}(?:,{_BLANK_CELL})*+\z"
 
 
 def _kind_map(col: Column) -> Column:
@@ -49,9 +52,7 @@ def json_payload_ok(content: Column) -> Column:
 def csv_header_ok(content: Column) -> Column:
     """UTF-8 text whose first line has at least one non-blank cell."""
     text = TX.utf8_text(content)
-    header = TX.first_line(text)
-    cells_text = F.regexp_replace(header, r'[",]', "")
-    return F.coalesce(text.isNotNull() & (F.length(text) > 0) & ~TX.is_blank(cells_text), F.lit(False))
+    return F.coalesce((F.length(text) > 0) & ~TX.first_line(text).rlike(BLANK_CSV_LINE), F.lit(False))
 
 
 def reject_reason(path: Column, content: Column) -> Column:

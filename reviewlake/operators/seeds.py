@@ -92,10 +92,6 @@ def check_range(start_row: int, row_limit: int | None) -> None:
 def slice_seed(seed: DataFrame, start_row: int = 1, row_limit: int | None = None) -> DataFrame:
     """Rows at positions ``start_row`` .. ``start_row + row_limit - 1``, before any filter."""
     check_range(start_row, row_limit)
-    if start_row < 1:
-        raise ValueError("start_row must be at least 1")
-    if row_limit is not None and row_limit < 1:
-        raise ValueError("row_limit must be at least 1")
     ranked = with_position(seed, "_pos").filter(F.col("_pos") >= start_row)
     if row_limit is not None:
         ranked = ranked.filter(F.col("_pos") < start_row + row_limit)

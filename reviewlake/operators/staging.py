@@ -3,8 +3,8 @@
 Each raw row holds one whole scraped object. The payload is parsed once into a
 VARIANT, the item array is exploded with its 1-based position, and the payload
 text is dropped right after the explode so later shuffles carry only the
-compact item rows. Parsing runs where the scan put the rows, so no payload is
-shuffled and skewed runs or facilities cost no more than their bytes.
+compact item rows. Parsing costs far more than moving the text, so payloads are
+first dealt out to all tasks, however few row groups or files hold them.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ LINEAGE = ["source_run_id", "raw_object_uri", "payload_sha256", "extracted_at",
 def parsed_payloads(raw: DataFrame, kind: str, keep: list[str] | None = None) -> DataFrame:
     """Rows of one dataset kind with the payload parsed to a VARIANT ``doc``."""
     keep = keep if keep is not None else LINEAGE
-    rows = raw.filter(F.col("dataset_kind") == kind)
-    return rows.select(*keep, J.parse_single_json(F.col("raw_payload")).alias("doc"))
+    load = F.xxhash64("raw_object_uri", "loaded_at", "source_run_id")
+    rows = raw.filter(F.col("dataset_kind") == kind).select(*keep, "raw_payload", load.alias("_load"))
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "_load").select(*keep, J.parse_single_json(F.col("raw_payload")).alias("doc"))
 
 
 def item_array(doc: Column) -> Column:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 UTC = dt.timezone.utc
+WHITE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 RAW_DDL = (
     "source_run_id string, raw_object_uri string, raw_payload string, source_system string, "
     "extracted_at timestamp, loaded_at timestamp, payload_sha256 string, dataset_kind string"

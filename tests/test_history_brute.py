@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from helpers import WHITE_SPACE
 from reviewlake.plans import audits, marts, reports, seeds
 
 
@@ -77,8 +78,6 @@ def test_history_reports_match_python(spark, data_dir, sf):
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_coverage_and_profiles_match_python(spark, data_dir, sf):
-    from test_seeds_brute import WS
-
     tables = os.path.join(data_dir, sf)
     fact = [r.asDict() for r in marts.fact_reviews(spark, tables).collect()]
     per_fac = defaultdict(list)
@@ -87,7 +86,7 @@ def test_coverage_and_profiles_match_python(spark, data_dir, sf):
     seed = [r.asDict() for r in seeds.seed_rows(spark, tables).collect()]
     expected = {}
     for s in seed:
-        ids = {v.strip(WS) for v in (s["facility_id"], s["id"], s["gid"], s["fid"]) if v is not None} - {""}
+        ids = {v.strip(WHITE_SPACE) for v in (s["facility_id"], s["id"], s["gid"], s["fid"]) if v is not None} - {""}
         rows = [r for i in ids for r in per_fac.get(i, [])]
         dates = [r["review_date"] for r in rows if r["review_date"] is not None]
         expected[s["row_index"]] = (len(rows) > 0, len(rows), max(dates) if dates else None)

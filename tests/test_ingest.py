@@ -43,11 +43,21 @@ CASES = [
     (_drop("facilities", "r", "k.csv"), "a,b\n".encode("utf-16"), "invalid_csv"),
     (_drop("reviews", "r", "l.json"), b"\xef\xbb\xbf [1, 2] \n", None),
 ]
+# Made-up values with more than one JSON value, and header lines with and without a filled cell.
+MORE_CASES = [
+    (_drop("reviews", "r", "m.json"), b"1, 2", "invalid_json"),
+    (_drop("reviews", "r", "n.json"), b"1] x", "invalid_json"),
+    (_drop("facilities", "r", "o.csv"), b'""""\nx\n', None),
+    (_drop("facilities", "r", "p.csv"), b'","\nx\n', None),
+    (_drop("facilities", "r", "q.csv"), b'"", " " ,\t," "\nx\n', None),
+    (_drop("facilities", "r", "r.csv"), b'"" ," ",\t,"\nx\n', "invalid_csv"),
+    (_drop("facilities", "r", "s.csv"), b' "\nx\n', None),
+]
 
 
 def test_validation_reasons(spark):
-    got = {r.path: r.reason for r in ingest.validate_files(_files(spark, [(p, c) for p, c, _ in CASES])).collect()}
-    assert got == {p: reason for p, _, reason in CASES}
+    got = {r.path: r.reason for r in ingest.validate_files(_files(spark, [(p, c) for p, c, _ in CASES + MORE_CASES])).collect()}
+    assert got == {p: reason for p, _, reason in CASES + MORE_CASES}
 
 
 def test_catalog_names(spark):

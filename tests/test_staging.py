@@ -52,10 +52,11 @@ def test_review_field_rules(spark):
          "timestamp": "2026-02-28T00:00:00Z"},
         {"review_id": "r5"},
         {"review_id": "r6", "place_id": " ", "rating": "+5", "text": "  spaced \n"},
+        {"review_id": "r7", "place_id": "p", "rating": "5\n", "review_date": "2026-08-03\n"},
     ]
     raw = raw_df(spark, [raw_row({"data": items})])
     got = {r.review_id: r for r in staging.parse_reviews(raw).collect()}
-    assert set(got) == {"g", "i2", "r3", "r4", "r6"}
+    assert set(got) == {"g", "i2", "r3", "r4", "r6", "r7"}
     assert got["g"].facility_id == "f" and got["g"].rating == 3
     assert got["g"].review_text == "" and got["g"].review_date == dt.date(2026, 7, 1)
     assert got["i2"].facility_id == "u" and got["i2"].rating is None
@@ -63,6 +64,7 @@ def test_review_field_rules(spark):
     assert got["r3"].rating == 4 and got["r3"].review_date is None
     assert got["r4"].rating is None and got["r4"].review_date == dt.date(2026, 2, 28)
     assert got["r6"].facility_id == " " and got["r6"].rating == 5
+    assert got["r7"].rating is None and got["r7"].review_date is None
     assert got["r6"].review_text == "  spaced \n"
     assert json.loads(got["r3"].raw_review_json)["place_id"] == "p"
 
