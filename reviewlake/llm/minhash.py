@@ -11,8 +11,8 @@ Signatures are cut into bands. Texts that share a band are candidates, and whole
 sets decide whether they link. Two texts at 80 % share no band once in 10**8 times.
 
 A crowd of near copies would give a pair for every two of them. So every set is
-first compared with the most typical one among its likes, and pairs are then
-formed only between different groups. This loses no group.
+first compared with the most typical one among its likes. Only between groups that
+still share a band are pairs formed, on their rarest n-grams. This loses no group.
 """
 
 from __future__ import annotations
@@ -118,6 +118,32 @@ def _grouped(numbers: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(numbers.select(F.col("number").alias("id")), edges).withColumnRenamed("id", "number")
 
 
+def _pairs_between(sets: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets (``number``, ``component``, ``tokens``) of different groups that can be similar enough.
+
+    Such sets share one of their rarest n-grams, as what either has beyond the
+    least overlap is too little to hold them all. Copies with many changes of
+    their own so don't meet the whole crowd around them.
+    """
+    share, whole = threshold
+    tokens = sets.select("number", "component", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    known = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ranked = tokens.join(known, "token").groupBy("number", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "token"))).alias("known"))
+    # N-grams of one set alone come first and match nothing.
+    alone = F.col("size") - F.size("known")
+    reach = F.greatest(F.col("size") - F.ceil(F.col("size") * share / whole) + 1 - alone, F.lit(0)).cast("int")
+    rarest = materialize(ranked.select(
+        "number", "component", "size", alone.alias("alone"), F.posexplode(F.slice("known", 1, reach)).alias("place", "entry"),
+    ).withColumn("token", F.col("entry.token")).drop("entry"))
+    a, b = rarest.alias("a"), rarest.alias("b")
+    overlap = F.ceil((F.col("a.size") + F.col("b.size")) * share / (share + whole))
+    early = [F.col(f"{x}.alone") + F.col(f"{x}.place") <= F.col(f"{x}.size") - overlap for x in "ab"]
+    return a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.number") < F.col("b.number"))
+                  & (F.col("a.component") != F.col("b.component")) & early[0] & early[1]).select(
+        F.col("a.number").alias("a"), F.col("b.number").alias("b")).distinct()
+
+
 def _linked(sets: DataFrame, threshold: tuple[int, int]) -> DataFrame:
     """Group sets (``number``, ``tokens``, ``bands``) that links connect."""
     share, whole = threshold
@@ -135,13 +161,9 @@ def _linked(sets: DataFrame, threshold: tuple[int, int]) -> DataFrame:
     entries = entries.drop("n").join(grouped, "number")
     open_bands = entries.groupBy("band").agg(
         F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high").select("band")
-    entries = materialize(entries.join(open_bands, "band"))
-    a, b = entries.alias("a"), entries.alias("b")
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.number") < F.col("b.number"))
-                   & (F.col("a.component") != F.col("b.component"))
-                   & (whole * F.least("a.size", "b.size") >= share * F.greatest("a.size", "b.size")))
-    more = materialize(_similar(
-        pairs.select(F.col("a.number").alias("a"), F.col("b.number").alias("b")).distinct(), sets, threshold))
+    left = entries.join(open_bands, "band").select("number", "component").distinct()
+    pairs = _pairs_between(sets.select("number", "tokens").join(left, "number"), threshold)
+    more = materialize(_similar(pairs, sets, threshold))
     return grouped if more.isEmpty() else _grouped(sets, links.unionByName(more))
 
 
@@ -164,10 +186,15 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     filled = sketches.filter("size > 0")
     # Copies meet in a partial aggregate before anything is joined.
     nodes = materialize(filled.groupBy("node").agg(
-        F.min(key).alias("_least"), F.min("digest").alias("digest"), F.any_value("bands").alias("bands")))
-    entries = nodes.select("digest", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    near = materialize(entries.join(shared, "band").select("digest").distinct())
+        F.min(key).alias("_least"), F.min("digest").alias("digest"), F.min("size").alias("size"),
+        F.any_value("bands").alias("bands")))
+    # A set of few n-grams can be similar enough to no other set than its equal.
+    share, whole = threshold
+    large = nodes.filter(whole * F.col("size") >= share * (F.col("size") + 1)).withColumn("short", F.xxhash64("node"))
+    entries = large.select("short", F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg(F.min("short").alias("_low"), F.max("short").alias("_high")).filter(
+        "_low != _high").select("band")
+    near = large.join(entries.join(shared, "band").select("short").distinct(), "short").select("digest")
     texts = docs.select(F.md5(text).alias("digest"), text).join(near, "digest", "left_semi").dropDuplicates(["digest"])
     # Short numbers for the sets; they are fixed once the table is stored.
     sets = materialize(_sets(texts, text, words).join(nodes.select("digest", "node", "bands"), "digest").withColumn(
