@@ -26,8 +26,8 @@ from reviewlake.sources.tables import read_table
 
 # Documents that must use a term for it to count.
 LEAST_DOCUMENTS = 3
-# Terms with slots: 8 bytes and some bits for each go to every task, 20 MB at most.
-MOST_SLOTS = 2_000_000
+# Terms with slots: 8 bytes and some bits for each go to every task, 10 MB at most.
+MOST_SLOTS = 1_000_000
 # Slots whose counts travel together.
 SEGMENT = 4096
 # Slots a task fills before it hands its counts on; this bounds memory only.
@@ -121,8 +121,9 @@ def _most_used(terms: DataFrame) -> int:
 
 def _perfect_hashes(terms: DataFrame) -> dict[int, PerfectHash]:
     """A perfect hash for each language's ``terms``, of which there are at most ``MOST_SLOTS`` in all."""
-    found = terms.select("speech", "id").toPandas()
-    return {int(speech): PerfectHash(ids.to_numpy().view(np.uint64)) for speech, ids in found.groupby("speech")["id"]}
+    found = terms.select("speech", "id").toArrow()
+    speech, ids = found["speech"].to_numpy(), found["id"].to_numpy().view(np.uint64)
+    return {language: PerfectHash(ids[speech == language]) for language in np.unique(speech).tolist()}
 
 
 def _count_in_slots(docs: DataFrame, shared) -> DataFrame:
