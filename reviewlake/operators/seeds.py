@@ -123,6 +123,12 @@ def _review_fields(seed: DataFrame) -> list[Column]:
     ]
 
 
+def fid_review_url(url: Column, fid: Column) -> Column:
+    """The URL, or where it is empty the review URL of a place FID, which is inserted as found; '' with neither."""
+    prefix, suffix = FD.FID_REVIEW_URL_TEMPLATE.split("{fid}")
+    return F.when(url != "", url).otherwise(F.coalesce(F.concat(F.lit(prefix), fid, F.lit(suffix)), F.lit("")))
+
+
 def build_review_requests(
     seed: DataFrame,
     workflow_type: str = "reviews_sequential",
@@ -141,10 +147,7 @@ def build_review_requests(
     rows = seed.filter(flag_passes(seed, skip_column)).select(ROW_INDEX, *_review_fields(seed))
     url = F.col("url")
     if workflow_type == "reviews":
-        prefix, suffix = FD.FID_REVIEW_URL_TEMPLATE.split("{fid}")
-        url = F.when(url != "", url).when(
-            F.col("fid").isNotNull(), F.concat(F.lit(prefix), F.col("fid"), F.lit(suffix))
-        ).otherwise(F.lit(""))
+        url = fid_review_url(url, F.col("fid"))
     return rows.select(
         ROW_INDEX, url.alias("url"), F.lit(days_back).alias("days_limit"), "facility_id", "fid"
     ).filter(F.col("url") != "")

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewlake.operators import seed_files as SF
 from reviewlake.operators import seeds as S
 from reviewlake.plans import marts as M
+from reviewlake.plans.warehouse import fresh_warehouse
+from reviewlake.session import materialize
 from reviewlake.sources.tables import read_table
 
 # The partial run a resumed scrape takes: rows 11 to 510 of the list.
@@ -70,3 +76,26 @@ def write_request_list(requests: DataFrame, out_dir: str) -> None:
     from reviewlake.sources.sinks import write_json_lines
 
     write_json_lines(requests, out_dir)
+
+
+def write_file_requests(files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Turn seed files into request files for one scrape run.
+
+    Each seed file's requests go to a folder ``requests/seed_file=<name>`` of
+    ``out_dir`` as UTF-8 JSON lines without null fields, and the files that give none,
+    with the reason, to ``unused_files``. Returns both, requests first.
+    """
+    requests = materialize(SF.seed_file_requests(files))
+    # File names repeat across folders, so a part of the path's digest tells them apart.
+    name = F.concat_ws("-", F.substring_index("path", "/", -1), F.substring(F.sha2("path", 256), 1, 12))
+    items = requests.select(name.alias("seed_file"), "url", "days_limit", "facility_id", "fid", "row_number")
+    items.repartition("seed_file").sortWithinPartitions("seed_file", "row_number").drop("row_number").write.partitionBy(
+        "seed_file").option("ignoreNullFields", "true").json(os.path.join(out_dir, "requests"))
+    SF.files_without_requests(files, requests).write.json(os.path.join(out_dir, "unused_files"))
+    return requests, files.sparkSession.read.schema("path string, reason string").json(os.path.join(out_dir, "unused_files"))
+
+
+def seed_file_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review requests of all seed files in the drop folder, written for one run."""
+    files = read_table(spark, tables_dir, "seed_files")
+    return write_file_requests(files, fresh_warehouse(spark, "requests"))[0]
