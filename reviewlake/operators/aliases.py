@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions import jsonpath as J
 from reviewlake.functions import text as TX
+from reviewlake.operators.marts import REVIEW_VERSION_ORDER
 from reviewlake.session import materialize
 
 
@@ -107,3 +108,20 @@ def alias_groups(sets: list[DataFrame]) -> DataFrame:
     return labelled.join(sizes, "component").select(
         F.col("id").alias("identifier"), F.col("component").alias("group_id"), "group_size"
     )
+
+
+def unify_reviews(fact: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per clinic and review, whatever identifiers the review was scraped under.
+
+    ``fact`` holds the latest version of each review under each facility id, so a
+    clinic that most loads name has few rows here. A facility id belongs to the
+    alias group that holds it, trimmed; one in no group is a clinic of its own.
+    The latest version wins, with the greatest facility id among equals;
+    ``merged_ids`` counts the facility ids that had the review.
+    """
+    named = fact.join(groups.select("identifier", "group_id"), TX.utrim(F.col("facility_id")) == F.col("identifier"), "left")
+    order = [*REVIEW_VERSION_ORDER, "facility_id"]
+    latest = named.groupBy(F.coalesce("group_id", "facility_id").alias("clinic_id"), "review_id").agg(
+        F.max(F.struct(*order)).alias("latest"), F.count(F.lit(1)).alias("merged_ids"))
+    columns = ["facility_id", "rating", "review_text", "review_date", "extracted_at", "loaded_at"]
+    return latest.select("clinic_id", "review_id", *[F.col(f"latest.{c}").alias(c) for c in columns], "merged_ids")

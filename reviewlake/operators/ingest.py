@@ -289,3 +289,17 @@ def zone_consistency(files: DataFrame) -> DataFrame:
         F.when(both, F.coalesce(sha == F.col("_sha"), F.lit(False))).alias("sha_matches"),
         F.when(both, F.coalesce(size.try_cast("bigint") == F.col("_len"), F.lit(False))).alias("size_matches"),
     )
+
+
+def latest_loads(raw: DataFrame) -> DataFrame:
+    """Drop repeated loads: of rows that differ in load time and digest only, the one loaded last stays.
+
+    Payloads are compared without one leading byte-order mark; NULL equals NULL.
+    Of equal load times the greatest digest wins, then the greatest payload.
+    Marts built from the result are the same, as a later load only renews load times.
+    """
+    same = [c for c in raw.columns if c not in ("loaded_at", "payload_sha256", "raw_payload")]
+    content = F.sha2(J.strip_bom(F.col("raw_payload")), 256)
+    latest = F.max(F.struct("loaded_at", "payload_sha256", "raw_payload")).alias("latest")
+    found = raw.groupBy(*same, content.alias("_content")).agg(latest)
+    return found.select(*[F.col(c if c in same else f"latest.{c}").alias(c) for c in raw.columns])

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import marts, merge, staging
-from reviewlake.session import configure, warehouse_root
+from reviewlake.session import configure, exists, warehouse_root
 from reviewlake.sources import sinks
 from reviewlake.sources.tables import (
     DIM_FACILITY_COLUMNS,
@@ -17,6 +18,7 @@ from reviewlake.sources.tables import (
     FACT_REVIEW_COLUMNS,
     REVIEWS_PARSED_COLUMNS,
     SERP_PARSED_COLUMNS,
+    TABLE_PARTITIONS,
     TABLE_SCHEMAS,
     read_raw,
 )
@@ -33,18 +35,45 @@ TABLE_COLUMNS = {
 MART_TABLES = ("dim_facilities", "fact_reviews", "fact_review_relevance_ranks")
 
 
+def stored_schema(name: str) -> str:
+    """Columns of a stored table, its partition column last."""
+    column, taken_from = TABLE_PARTITIONS.get(name, (None, None))
+    if column is None:
+        return TABLE_SCHEMAS[name]
+    own = [c for c in TABLE_SCHEMAS[name].split(", ") if c.split()[0] != column]
+    return ", ".join([*own, f"{column} date"])
+
+
+def read_stored_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Read a raw table or mart of a warehouse, its partition column included; it may be empty."""
+    return spark.read.schema(stored_schema(name)).parquet(os.path.join(warehouse, name))
+
+
 def ensure_tables(spark: SparkSession, warehouse: str) -> list[str]:
-    """Create the raw and mart tables as empty Parquet folders where absent."""
+    """Create the raw and mart tables, empty and with their partitions, where absent; returns those created."""
     configure(spark)
     created = []
-    for name, ddl in TABLE_SCHEMAS.items():
+    for name in TABLE_SCHEMAS:
         path = os.path.join(warehouse, name)
-        if not os.path.exists(path):
-            spark.createDataFrame([], ddl).write.mode("ignore").parquet(path)
+        if not exists(spark, path):
+            column, _ = TABLE_PARTITIONS.get(name, (None, None))
+            writer = spark.createDataFrame([], stored_schema(name)).write.mode("ignore")
+            (writer.partitionBy(column) if column else writer).parquet(path)
             created.append(name)
     return created
 
 
+def partition_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows of each table by partition: ``table_name, partition_date, row_count``; partitions without rows are left out."""
+    found = []
+    for name in TABLE_SCHEMAS:
+        column, _ = TABLE_PARTITIONS.get(name, (None, None))
+        date = F.col(column) if column else F.lit(None).cast("date")
+        found.append(read_stored_table(spark, warehouse, name).groupBy(date.alias("partition_date")).agg(
+            F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "partition_date", "row_count"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def rebuild_marts(spark: SparkSession, raw: dict[str, DataFrame], warehouse: str) -> DataFrame:
     """Rebuild both staging tables and all three marts from the full raw history.
 

@@ -64,6 +64,18 @@ def warehouse_root(spark: SparkSession) -> str:
     return os.path.join(base.rstrip("/"), "reviewlake")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its form."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark can read."""
+    files, found = file_system(spark, path)
+    return files.exists(found)
+
+
 def materialize(df):
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 

@@ -66,6 +66,14 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# Date column that partitions a stored table, and the timestamp it is taken from if it isn't a column itself.
+TABLE_PARTITIONS = {
+    "raw_reviews": ("extracted_date", "extracted_at"),
+    "raw_facilities": ("extracted_date", "extracted_at"),
+    "raw_serp_responses": ("extracted_date", "extracted_at"),
+    "fact_reviews": ("review_date", None),
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a table stored as ``<name>.parquet`` (file or folder) in a folder."""

@@ -37,10 +37,11 @@ def read_raw_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     )
 
 
-def _start(
+def start_batches(
     raw_stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None],
     available_now: bool, name: str,
 ) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``handle``, now or until the query is stopped."""
     writer = raw_stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -57,7 +58,7 @@ def start_fact_review_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge.merge_fact_reviews(batch.sparkSession, table_path, staging.parse_reviews(batch))
 
-    return _start(raw_stream, checkpoint, handle, available_now, "fact_reviews_upsert")
+    return start_batches(raw_stream, checkpoint, handle, available_now, "fact_reviews_upsert")
 
 
 def start_rank_stream(
@@ -70,7 +71,7 @@ def start_rank_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge.merge_relevance_ranks(batch.sparkSession, table_path, staging.parse_serp_ranks(batch))
 
-    return _start(raw_stream, checkpoint, handle, available_now, "relevance_ranks_upsert")
+    return start_batches(raw_stream, checkpoint, handle, available_now, "relevance_ranks_upsert")
 
 
 def start_dim_stream(
@@ -83,4 +84,4 @@ def start_dim_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge.merge_dim_facilities(batch.sparkSession, table_path, staging.facility_observations(batch))
 
-    return _start(raw_stream, checkpoint, handle, available_now, "dim_facilities_upsert")
+    return start_batches(raw_stream, checkpoint, handle, available_now, "dim_facilities_upsert")
