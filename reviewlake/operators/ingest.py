@@ -215,7 +215,7 @@ def _objects(files: DataFrame) -> DataFrame:
     )
 
 
-def _raw_rows(joined: DataFrame, loaded_at: dt.datetime, uri: Column) -> DataFrame:
+def _raw_rows(joined: DataFrame, loaded_at: dt.datetime, uri: Column, more: list[str] | None = None) -> DataFrame:
     return joined.select(
         "raw_table",
         "source_run_id",
@@ -226,6 +226,7 @@ def _raw_rows(joined: DataFrame, loaded_at: dt.datetime, uri: Column) -> DataFra
         F.lit(loaded_at).alias("loaded_at"),
         "payload_sha256",
         "dataset_kind",
+        *(more or []),
     )
 
 
@@ -303,3 +304,31 @@ def latest_loads(raw: DataFrame) -> DataFrame:
     latest = F.max(F.struct("loaded_at", "payload_sha256", "raw_payload")).alias("latest")
     found = raw.groupBy(*same, content.alias("_content")).agg(latest)
     return found.select(*[F.col(c if c in same else f"latest.{c}").alias(c) for c in raw.columns])
+
+
+def _listed_manifests(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Entries with what their manifest says, where there is one."""
+    beside = F.concat("path", F.lit(MANIFEST_SUFFIX))
+    named = entries.select("path", F.coalesce("manifest_uri", beside).alias("manifest_uri"))
+    return named.join(plan_loads(files).drop("raw_object_uri").withColumnRenamed("manifest_path", "manifest_uri"), "manifest_uri", "left")
+
+
+def replay_listed_objects(files: DataFrame, entries: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Raw rows for listed objects, each with the manifest that its entry names.
+
+    ``entries`` have an object's ``path`` and the ``manifest_uri``; where that is NULL the
+    sidecar beside the object counts. ``files`` lists objects and manifests,
+    wherever they lie. The object's path is its URI, whatever the manifest says.
+    """
+    accepted = _listed_manifests(files, entries).filter("accepted")
+    joined = accepted.join(_objects(files), F.col("path") == F.col("object_path"))
+    return _raw_rows(joined, loaded_at, F.col("object_path"), ["manifest_uri"])
+
+
+def unusable_entries(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """Listed objects that can't be replayed, and why: ``path, manifest_uri, reason``."""
+    found = _listed_manifests(files, entries).join(
+        _objects(files).select(F.col("object_path").alias("path"), F.lit(True).alias("_stored")), "path", "left")
+    reason = F.when(F.col("accepted").isNull(), "missing_manifest").otherwise(F.col("reason"))
+    reason = F.coalesce(reason, F.when(F.col("_stored").isNull(), "missing_object"))
+    return found.select("path", "manifest_uri", reason.alias("reason")).filter("reason is not null")

@@ -16,6 +16,9 @@ from reviewlake.functions.fields import DEFAULT_DAYS_BACK, REVIEW_URL_FIELDS
 from reviewlake.operators.marts import REVIEW_VERSION_ORDER
 from reviewlake.operators.ordinals import first_k_with_ordinal, with_ordinal
 
+# Entries that one CI job matrix can take.
+MATRIX_ENTRIES = 256
+
 
 def cutoff_date(as_of: dt.date, days_back: int = DEFAULT_DAYS_BACK) -> dt.date:
     if days_back < 1:
@@ -131,3 +134,21 @@ def rank_targets(targets: DataFrame, row_limit: int | None = None) -> DataFrame:
     else:
         ranked = with_ordinal(targets, target_order(), "index")
     return ranked.select("index", "facility_id", "url")
+
+
+def matrix_documents(ranked: DataFrame, most: int = MATRIX_ENTRIES) -> DataFrame:
+    """Pack ranked targets into ``{"include": [...]}`` documents of at most ``most`` entries, in order.
+
+    Columns: ``matrix_number`` from 1, ``first_index``, ``last_index``, ``entry_count`` and
+    the ``document`` as compact JSON. ``index`` numbers targets from 1 without gaps.
+    """
+    if most < 1:
+        raise ValueError("a document must hold at least one entry")
+    number = (F.floor((F.col("index") - 1) / most) + 1).cast("long")
+    entry = F.struct("index", F.to_json(F.struct("index", "facility_id", "url")).alias("text"))
+    packed = ranked.groupBy(number.alias("matrix_number")).agg(
+        F.min("index").alias("first_index"), F.max("index").alias("last_index"), F.count(F.lit(1)).alias("entry_count"),
+        F.sort_array(F.collect_list(entry)).alias("entries"))
+    text = F.array_join(F.transform("entries", lambda x: x["text"]), ",")
+    return packed.select("matrix_number", "first_index", "last_index", "entry_count",
+                         F.concat(F.lit('{"include":['), text, F.lit("]}")).alias("document"))

@@ -144,3 +144,15 @@ def replay_raw_zone(
     rows = IN.replay_objects(files, loaded_at)
     append_raw_rows(rows, warehouse)
     return {"replayed": rows, "without_manifest": IN.objects_without_manifest(files)}
+
+
+def replay_listed(
+    files: DataFrame, entries: DataFrame, warehouse: str, loaded_at: dt.datetime = DEFAULT_REPLAYED_AT
+) -> dict[str, DataFrame]:
+    """Append listed objects again, with manifests that may lie elsewhere; earlier rows stay.
+
+    Returns the appended rows and the entries left out, with the reason.
+    """
+    rows = IN.replay_listed_objects(files, entries, loaded_at)
+    append_raw_rows(rows, warehouse)
+    return {"replayed": rows, "left_out": IN.unusable_entries(files, entries)}

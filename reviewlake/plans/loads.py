@@ -86,8 +86,8 @@ def load_day(
     """Load a day's dropped files on top of the raw history, rebuild the marts, and report what changed.
 
     Accepted files go to ``<warehouse>/zone`` with their manifests, and rejected ones, with the
-    reason, to ``<warehouse>/rejected``. The new rows join a copy of no table: they are
-    appended, and the marts that counted before are compared with the new ones.
+    reason, to ``<warehouse>/rejected``. Raw rows are appended; earlier ones stay. Returns a
+    row for each mart: how many rows it had and has, and how many keys are new or changed.
     """
     before = V.current_version(spark, os.path.join(warehouse, "marts")) or publish_marts(spark, warehouse)
     raw = V.current_version(spark, os.path.join(warehouse, "raw"))

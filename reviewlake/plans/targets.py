@@ -11,7 +11,9 @@ from reviewlake.functions.fields import DEFAULT_DAYS_BACK
 from reviewlake.operators import staging
 from reviewlake.operators import targets as T
 from reviewlake.plans import marts as M
+from reviewlake.plans.warehouse import fresh_warehouse
 from reviewlake.session import materialize
+from reviewlake.sources import sinks
 from reviewlake.sources.tables import read_raw
 
 # Reporting date used when a job is run without one: the end of the scrape window.
@@ -70,7 +72,24 @@ def write_refresh_targets(
     days_back: int = DEFAULT_DAYS_BACK, row_limit: int | None = None,
 ) -> int:
     """Build the target list and write it as one matrix document, whatever its length."""
-    from reviewlake.sources import sinks
-
     ranked = materialize(refresh_targets(spark, tables_dir, as_of, days_back, row_limit))
     return sinks.write_matrix_document(ranked, out_dir)
+
+
+def write_request_matrix(ranked: DataFrame, out_dir: str, most: int = T.MATRIX_ENTRIES) -> DataFrame:
+    """Write ranked targets as JSON documents ``matrix-000001.json`` and so on, each fit for one job matrix.
+
+    Fails before anything is written if a document would hold too many entries, as
+    with targets whose numbers repeat. Returns the documents.
+    """
+    documents = materialize(T.matrix_documents(ranked, most))
+    if not documents.filter(F.col("entry_count") > most).isEmpty():
+        raise ValueError(f"a matrix document would hold over {most} entries")
+    name = F.format_string("matrix-%06d.json", "matrix_number")
+    sinks.write_files(documents.select(name.alias("name"), F.encode("document", "UTF-8").alias("content")), out_dir).count()
+    return documents
+
+
+def refresh_target_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All refresh targets as documents for the CI scraper."""
+    return write_request_matrix(refresh_targets(spark, tables_dir), fresh_warehouse(spark, "matrix"))

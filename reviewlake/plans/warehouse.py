@@ -33,6 +33,12 @@ TABLE_COLUMNS = {
 }
 
 MART_TABLES = ("dim_facilities", "fact_reviews", "fact_review_relevance_ranks")
+# Files under which users of the old system know the marts.
+LEGACY_PATHS = {
+    "dim_facilities": "results/dental_new.csv",
+    "fact_reviews": "results/dental_reviews.csv",
+    "fact_review_relevance_ranks": "results/relevance_rank_summary.csv",
+}
 
 
 def stored_schema(name: str) -> str:
@@ -151,3 +157,20 @@ def export_mart_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuild_marts(spark, raw, warehouse)
     folders = export_marts(spark, warehouse, os.path.join(warehouse, "out"))
     return sinks.read_csv_export(spark, folders["fact_reviews"], FACT_REVIEW_COLUMNS)
+
+
+def deliver_marts(spark: SparkSession, warehouse: str, root: str, paths: dict[str, str] = LEGACY_PATHS) -> dict[str, str]:
+    """Export marts to paths of the old system; returns the pattern of each mart's parts."""
+    return {name: sinks.deliver_csv(read_mart(spark, warehouse, name), root, path) for name, path in paths.items()}
+
+
+def delivered_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the marts, deliver them under their old names, and read the relevance ranks back as text."""
+    warehouse = fresh_warehouse(spark, "deliver")
+    rebuild_marts(spark, {t: read_raw(spark, tables_dir, t) for t in ("raw_reviews", "raw_facilities", "raw_serp_responses")}, warehouse)
+    root = os.path.join(warehouse, "out")
+    destination = deliver_marts(spark, warehouse, root)["fact_review_relevance_ranks"]
+    columns = ["facility_id", "review_id", "rank_source", "rank_position", "review_text", "author_name", "rating",
+               "extracted_at", "loaded_at"]
+    found = sinks.read_delivered_csv(spark, root, destination, FACT_RANK_COLUMNS)
+    return found.select(F.lit(destination).alias("destination"), *columns)

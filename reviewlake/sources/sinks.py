@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.session import file_system
+
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -153,19 +156,13 @@ def write_matrix_document(df: DataFrame, path: str) -> int:
     return n
 
 
-def land_objects(catalog: DataFrame, root: str) -> DataFrame:
-    """Write each catalogued object byte for byte, plus its sidecar manifest.
+def write_files(files: DataFrame, root: str) -> DataFrame:
+    """Write each row's ``content`` (binary) byte for byte to the file ``name`` under ``root``.
 
-    Runs on the executors: each task writes the objects of its partition
-    through ``pyarrow.fs`` (local paths, HDFS or object stores). Names are
-    deterministic, so a retried task rewrites the same files with the same
-    bytes. Returns one row per object with the paths written.
+    Runs on the executors through ``pyarrow.fs`` (local paths, HDFS or object
+    stores), so a retried task rewrites the same files with the same bytes.
+    Returns one row per file with the ``path`` written.
     """
-    from reviewlake.operators.ingest import manifest_json
-
-    rows = catalog.select(
-        "object_name", "content", manifest_json(catalog).alias("manifest")
-    )
     root = root.rstrip("/")
 
     def write_partition(batches: Iterator) -> Iterator:
@@ -175,14 +172,58 @@ def land_objects(catalog: DataFrame, root: str) -> DataFrame:
         filesystem, base = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
         for batch in batches:
             written = []
-            for name, content, manifest in zip(batch["object_name"], batch["content"], batch["manifest"]):
+            for name, content in zip(batch["name"], batch["content"]):
                 target = f"{base}/{name}"
                 filesystem.create_dir(posixpath.dirname(target), recursive=True)
                 with filesystem.open_output_stream(target) as out:
                     out.write(bytes(content))
-                with filesystem.open_output_stream(target + ".manifest.json") as out:
-                    out.write(manifest.encode("utf-8"))
                 written.append(target)
-            yield pd.DataFrame({"object_path": written})
+            yield pd.DataFrame({"path": written})
 
-    return rows.mapInPandas(write_partition, "object_path string")
+    return files.select("name", "content").mapInPandas(write_partition, "path string")
+
+
+def land_objects(catalog: DataFrame, root: str) -> DataFrame:
+    """Write each catalogued object byte for byte, plus its sidecar manifest.
+
+    Returns one row per object with the path written.
+    """
+    from reviewlake.operators.ingest import MANIFEST_SUFFIX, manifest_json
+
+    manifest = F.struct(F.concat("object_name", F.lit(MANIFEST_SUFFIX)).alias("name"),
+                        F.encode(manifest_json(catalog), "UTF-8").alias("content"))
+    both = F.array(F.struct(F.col("object_name").alias("name"), "content"), manifest)
+    written = write_files(catalog.select(F.inline(both)), root)
+    return written.filter(~F.col("path").endswith(MANIFEST_SUFFIX)).withColumnRenamed("path", "object_path")
+
+
+def deliver_csv(df: DataFrame, root: str, legacy_path: str) -> str:
+    """Export a table in parts named after a path of the old system.
+
+    The parts of ``results/x.csv`` are ``exports/results/x-00000.csv`` and so on under
+    ``root``, each with a header. Returns their pattern, ``exports/results/x-*.csv``.
+    They are written elsewhere first and get their names once all are complete. Absolute paths and paths
+    with ``..`` are refused, and so is a place that holds parts of an earlier export.
+    """
+    spark = df.sparkSession
+    target = export_destination(legacy_path)
+    files, pattern = file_system(spark, posixpath.join(root, f"{target}-*.csv"))
+    if files.globStatus(pattern):
+        raise FileExistsError(f"{pattern} holds an earlier export")
+    staged = posixpath.join(root, f"{target}.parts-{uuid.uuid4().hex}")
+    df.write.options(**CSV_OPTIONS, quoteAll="true").csv(staged)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    parts = sorted(s.getPath().toString() for s in files.globStatus(hadoop_path(staged, "part-*")))
+    for number, part in enumerate(parts):
+        if not files.rename(hadoop_path(part), hadoop_path(root, f"{target}-{number:05d}.csv")):
+            raise OSError(f"{part} could not be renamed")
+    files.delete(hadoop_path(staged), True)
+    return f"{target}-*.csv"
+
+
+def read_delivered_csv(spark, root: str, destination: str, columns: list[str]) -> DataFrame:
+    """Read a delivered export back as strings; empty text comes back as NULL."""
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("timestampFormat", "dateFormat")}
+    found = spark.read.schema(", ".join(f"`{c}` string" for c in columns)).options(
+        **options, multiLine="true", lineSep="\n").csv(posixpath.join(root, destination))
+    return found.select(*[F.nullif(c, F.lit("")).alias(c) for c in columns])
