@@ -1,7 +1,9 @@
 """Main text of web pages as the best-scoring stretch of the page.
 
-A page is read as a row of words and tags. Words score positive, tags negative,
-and one linear scan finds the contiguous stretch with the largest sum. What a
+A page is read as a row of words and tags. Words score positive, tags and links
+negative, and one linear scan finds the contiguous stretch with the largest sum,
+which then takes in its first and last block whole, and short blocks without links
+that close the element it ends in. What a
 tag costs is learnt from pages whose author marked the main text with an
 ``article`` or ``main`` element: tags that mostly stand outside it cost most.
 The marks serve for learning only, as authors also mark teasers and readers'
@@ -20,7 +22,6 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,30 @@ ad ads advert advertisement advertising advertorial alert banner breadcrumb brea
 cookies disqus footer header masthead menu nav navbar navigation newsletter notice notification pagination popup promo
 promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget
 """.split())
-# Such words that can also name what surrounds the main text, as in class="with-sidebar".
+# Such words that can also name a part of the main text or what surrounds it, as in "entry-header" or "content-sidebar".
 LAYOUT_CUES = frozenset("banner footer header menu nav navbar navigation sidebar toolbar".split())
+# Words that may stand beside a cue in one name: for shape and place, and for what comments and adverts belong to.
+# With any other word, as in "social-science" or "with-sidebar", a name is no cue.
+SHAPES = frozenset("""
+area bar block body bottom box button buttons card container desktop fixed form global group holder inner item items left
+link links list message mobile outer panel primary right row secondary section signup site slot sticky text thread top
+unit wrap wrapper
+""".split())
+OWNERS = frozenset("article content entry page post posts reader readers story user users".split())
+# A form that holds one of these is wrapped around the page.
+_PAGE_PARTS = frozenset("article footer h1 header main nav".split())
+# Elements that hold the blocks of a text together.
+CONTAINERS = frozenset("article div main section td".split())
 # Elements that a new one of the same name closes.
 _CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# Least and most that a tag can cost, where a word earns 1.
+# Least and most that a tag can cost, where a word earns 1, and the cost of one that no marked page has.
 TAG_COSTS = (0.1, 3.0)
+UNSEEN_COST = 0.5
+# Letters of scripts without blanks between words (Thai to Burmese, Khmer, kana, Han), about two to a word.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]+")
+LETTERS_OF_A_WORD = 2
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -65,7 +82,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_LETTERS = re.compile(r"[a-z]+")
+_LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _parts(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -96,56 +113,104 @@ def _ends(parts: list[tuple[str, bool, str, str]]) -> dict[int, int]:
     return ends
 
 
-def _never_main(name: str, attributes: str, most: bool) -> bool:
-    """Whether an element is no main text; one with most of the page's text can be a form or layout around it."""
+def _is_cue(name: str) -> bool:
+    """Whether a class, id or role says that an element is no main text."""
+    words = {w.lower() for w in _LETTERS.findall(name)}
+    beside = words - CUES
+    return words != beside and beside <= (SHAPES if words & LAYOUT_CUES else SHAPES | OWNERS)
+
+
+def _never_main(parts: list[tuple[str, bool, str, str]], start: int, end: int) -> bool:
+    """Whether the element from one part to another is no main text."""
+    _, _, name, attributes = parts[start]
+    if name == "form":
+        return not any(part[2] in _PAGE_PARTS for part in parts[start:end])
     if name in NEVER_MAIN:
-        return not (most and name == "form")
+        return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    cues = CUES - LAYOUT_CUES if most else CUES
-    return any(not cues.isdisjoint(_LETTERS.findall(x.lower())) for x in _NAMES.findall(attributes))
+    return any(_is_cue(x) for names in _NAMES.findall(attributes) for x in names.strip("\"'").split())
 
 
 def _candidates(page: str) -> Iterator[tuple[str, bool, str]]:
     """Parts of a page that can be main text, as (text before the tag, closing tag, tag name or '')."""
     parts = list(_parts(page))
-    ends, sizes = _ends(parts), list(accumulate(len(text.strip()) for text, *_ in parts))
-    left_out, end = "", -1
-    for i, (text, closing, name, attributes) in enumerate(parts):
+    ends, left_out, end = _ends(parts), "", -1
+    for i, (text, closing, name, _) in enumerate(parts):
         if i < end:
             continue
         if i == end:
             text = ""
             if closing and name == left_out:
                 continue
-        if i in ends and _never_main(name, attributes, 2 * (sizes[ends[i]] - sizes[i]) > sizes[-1]):
+        if i in ends and _never_main(parts, i, ends[i]):
             left_out, end = name, ends[i]
         yield text, closing, name
 
 
-def _pieces(page: str, costs: dict[str, float]) -> Iterator[tuple[float, str]]:
-    """Texts with their scores, and tags with theirs as the white space they leave."""
-    for text, _, name in _candidates(page):
+def _count_words(text: str) -> float:
+    """Words of a text, by blanks or, in scripts without them, by letters."""
+    if text.isascii():
+        return len(text.split())
+    spaced = _UNSPACED.sub(" ", text)
+    return len(spaced.split()) + sum(map(len, _UNSPACED.findall(text))) / LETTERS_OF_A_WORD
+
+
+def _pieces(page: str, costs: dict[str, float]) -> Iterator[tuple[float, str, bool, int]]:
+    """Texts and tags as (score, text, whether it ends a block, containers it opens or, negative, closes)."""
+    linked = False
+    for text, closing, name in _candidates(page):
         if text:
             if "&" in text:
                 text = html.unescape(text)
-            yield len(text.split()), text
+            yield _count_words(text) * (-1 if linked else 1), text, False, 0
         if name:
-            yield -costs.get(name, TAG_COSTS[0]), "" if name in INLINE else " "
+            linked = name == "a" and not closing or linked and name in INLINE and name != "a"
+            inline = name in INLINE
+            level = (-1 if closing else 1) if name in CONTAINERS else 0
+            yield -costs.get(name, UNSEEN_COST), "" if inline else " ", not inline, level
+
+
+def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the largest sum, the longest of equals; (0, 0) if none is positive."""
+    best, chosen = 0.0, (0, 0)
+    total, start = 0.0, 0
+    for at, score in enumerate(scores, 1):
+        total += score
+        if total < 0:
+            total, start = 0.0, at
+        elif total > best or total == best > 0 and start == chosen[0]:
+            best, chosen = total, (start, at)
+    return chosen
+
+
+def _closing_blocks(pieces: list[tuple[float, str, bool, int]], end: int) -> int:
+    """Where the blocks are over that follow ``end`` in the same container, up to the first link."""
+    if sum(level for *_, level in pieces[:end]) <= 0:
+        return end
+    inside, whole = 0, end
+    for at in range(end, len(pieces)):
+        score, text, ends_block, level = pieces[at]
+        inside += level
+        if inside < 0 or ends_block:
+            whole = at
+        if inside < 0 or score < 0 and text.strip():
+            break
+    return whole
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
-    """The stretch of a page with the largest score, the longest of equals, with single spaces."""
-    texts, best, chosen = [], 0.0, (0, 0)
-    score, start = 0.0, 0
-    for score_here, text in _pieces(page, costs):
-        texts.append(text)
-        score += score_here
-        if score < 0:
-            score, start = 0.0, len(texts)
-        elif score > best or score == best and start == chosen[0]:
-            best, chosen = score, (start, len(texts))
-    return " ".join("".join(texts[chosen[0]:chosen[1]]).split()) if best > 0 else ""
+    """The best stretch of a page with the rest of its blocks and container, with single spaces."""
+    pieces = list(_pieces(page, costs))
+    start, end = best_stretch(score for score, *_ in pieces)
+    if start == end:
+        return ""
+    while start and not pieces[start - 1][2]:
+        start -= 1
+    while end < len(pieces) and not pieces[end][2]:
+        end += 1
+    end = _closing_blocks(pieces, end)
+    return " ".join("".join(text for _, text, *_ in pieces[start:end]).split())
 
 
 def learn_tag_costs(pages: DataFrame, column: str = "html") -> dict[str, float]:
@@ -153,7 +218,7 @@ def learn_tag_costs(pages: DataFrame, column: str = "html") -> dict[str, float]:
 
     It is the logarithm of how much more often the tag stands outside the main
     text than inside, within ``TAG_COSTS``, in the parts of pages that are scored.
-    Without marked pages it is empty, and every tag costs least.
+    Without marked pages it is empty.
     """
 
     def count(batches: Iterable[pa.RecordBatch]):

@@ -28,8 +28,9 @@ from reviewlake.sources.tables import read_table
 
 UNKNOWN_LANGUAGE = "und"
 
-# Longer runs of letters are judged in parts of so many bytes, which keeps probabilities in range.
-WORD_BYTES = 48
+# Longer runs of letters are judged in parts of so many bytes. No part is then less likely than
+# STRAY_BYTE ** (WORD_BYTES + 1), 1e-259, which a float still holds. Signs of 2, 3 or 4 bytes stay whole.
+WORD_BYTES = 36
 # Distinct words a task remembers before it starts afresh; this bounds memory only.
 REMEMBERED_WORDS = 150_000
 # Added to each piece's count, so that a piece unseen in a language doesn't rule it out.
@@ -159,8 +160,12 @@ def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str =
     table = counted.groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toPandas()
     uses = np.zeros((len(pieces) + 1, len(languages)))
     uses[table["piece"].to_numpy(int), table["language"].to_numpy(int)] = table["uses"]
+    # Bytes without a piece, and the blank alone that stands before them, say nothing about a language. Their
+    # chances are fixed, and their number doesn't weigh on its pieces.
+    silent = [stray, *(i for i, piece in enumerate(pieces) if piece == b" ")]
+    uses[silent] = 0
     chances = (uses + SMOOTHING) / (uses.sum(axis=0) + SMOOTHING * len(uses))
-    chances[stray] = STRAY_BYTE
+    chances[silent] = even[silent]
     return LanguageModel(pieces, languages, chances)
 
 

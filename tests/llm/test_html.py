@@ -1,8 +1,11 @@
 """Main text of hand-written pages, marked and unmarked."""
 
 import os
+import random
 import re
 
+import pytest
+
 from reviewlake.llm import html as H
 
 COSTS = {"li": 3.0, "ul": 3.0, "a": 3.0, "div": 1.5, "p": 0.1, "h1": 0.1}
@@ -15,7 +18,7 @@ MENU = "<div><ul><li><a href='/'>Home</a><li><a>News of today</a></ul></div>"
 def test_marked_page():
     page = (
         f"<html><head><title>t</title><script>x='</p>'</script></head><body class='with-sidebar'>{MENU}<nav>go</nav>"
-        f"<div>{'stray words ' * 60}</div><article>{STORY}<aside>see also</aside><div class='comments'><p>nice</p></div>"
+        f"<div>{'<a href=x>stray words</a> ' * 60}</div><article>{STORY}<aside>see also</aside><div class='comments'><p>nice</p></div>"
         f"<form>mail</form><ul><li>one<li>two</ul></article><!-- <p>hidden --><footer>end</footer></body>"
     )
     assert H.main_text(page, COSTS) == EXPECTED + " one two"
@@ -40,6 +43,33 @@ def test_layout_around_the_main_text():
     assert H.main_text(f"<nav>menu<div>{STORY}</div>", COSTS) == EXPECTED
 
 
+@pytest.mark.parametrize("sentence", ["日本語の記事です。今日は東京で大きな会議がありました。", "这是一篇关于城市历史的文章，作者是当地人。",
+                                      "นี่คือบทความเกี่ยวกับประวัติศาสตร์ของเมือง"])
+def test_scripts_without_blanks(sentence):
+    story = "".join(f"<div>{sentence}{n}</div>" for n in range(10))
+    page = f"<body>{MENU}<div>{story}</div>{MENU}</body>"
+    assert H.main_text(page, COSTS | {"div": 3.0}) == " ".join(f"{sentence}{n}" for n in range(10))
+
+
+def test_names_and_links():
+    assert H.main_text(f"<div class='social-science'>{STORY}</div>", COSTS) == EXPECTED
+    assert H.main_text(f"<div class='entry-header'>{STORY}</div><div class='post-comments'>{STORY}</div>", {}) == EXPECTED
+    assert H.main_text(f"<div class='siteNav'>{STORY}</div>", COSTS) == ""
+    links = "<div>" + "<a href='/x'>Some other story</a> " * 9 + "</div>"
+    assert H.main_text(f"{links}<div>{STORY}</div>{links}", {}) == EXPECTED
+    assert H.main_text("<p><a>Our town</a> has a new bridge, as told by <a>the town's own paper of record</a>.", {}) == (
+        "Our town has a new bridge, as told by the town's own paper of record.")
+
+
+def test_scan_finds_the_best_of_all_stretches():
+    pick = random.Random(2)
+    for _ in range(500):
+        scores = [pick.choice([-3, -1, -0.5, 0, 1, 2]) for _ in range(pick.randrange(12))]
+        start, end = H.best_stretch(scores)
+        sums = [sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)]
+        assert sum(scores[start:end]) == max([0, *sums])
+
+
 def test_odd_pages():
     assert H.main_text("", COSTS) == ""
     assert H.main_text("plain words only", COSTS) == "plain words only"

@@ -55,6 +55,17 @@ def test_odd_texts(spark):
     assert all(0 <= score <= 1 for _, _, score in found)
 
 
+def test_letters_that_no_piece_covers(spark):
+    """A long word in such a script, with a language or without, changes no other prediction."""
+    odia = "ଓଡ଼ିଆଭାଷା" * 12
+    rows = [(1, f"the cat and the dog {odia}", "en"), (2, "der Hund und die Katze", "de"), (3, odia, None),
+            (4, "the dog", None), (5, "die Katze", None), (6, "\U00010380" * 200, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in L.identify(docs, L.learn(docs, L.default_pieces())).collect()}
+    assert [found[k].lang_pred for k in (1, 2, 4, 5)] == ["en", "de", "en", "de"]
+    assert all(0 <= r.score <= 1 for r in found.values())
+
+
 def test_nothing_to_learn_or_judge(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = L.learn(docs, PIECES)
