@@ -17,9 +17,6 @@ from reviewlake.llm import bpe, decontamination, jaccard, language, pii
 from reviewlake.session import checkpoint_dir
 from reviewlake.sources.tables import read_table
 
-# Least share of its likelihood that a text's language must hold.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def _carried(docs: DataFrame) -> DataFrame:
     """Whole rows in one column, so that an operator can carry them, with their text beside."""
@@ -27,11 +24,10 @@ def _carried(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters and those that fit no language well. The model learns from all of them."""
+    """Drop documents without letters, which no language can be told of. The model learns from all others."""
     model = language.learn(docs, language.default_pieces())
     found = language.identify(_carried(docs), model, key="_row", text="_text")
-    known = (F.col("lang_pred") != language.UNKNOWN_LANGUAGE) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select("_row.*")
+    return found.filter(F.col("lang_pred") != language.UNKNOWN_LANGUAGE).select("_row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
