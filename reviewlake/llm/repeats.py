@@ -7,9 +7,14 @@ without the array: each place is known by the smallest hash of the short strings
 inside its prefix, and neighbouring places with the same occurrence of it form a run. Runs are
 compared as a whole; only where a run is unlike all others with its hash, at the
 ends of a repeat, are its places compared one by one. For that, the bytes of the runs
-that share a hash meet in one row. Where a hash has too many unlike runs for a row,
-as at the ends of a passage in a third of all texts, they are dealt to several rows,
-and each string that a row holds is then compared once with those of the other rows.
+that share a hash meet in one row.
+
+Where a hash has too many unlike runs for a row, as at the ends of a passage in a
+third of all texts, they stay rows of their own and are narrowed down together. The
+places of each run are cut into ranges, counted from the shared string. The bytes that
+all strings of a range have in common must occur elsewhere, else the range is
+dropped as a whole; if all its bytes do, it is taken as a whole. Only what is left is
+cut again, so a run costs a few rows for each step, not one for each place.
 """
 
 from __future__ import annotations
@@ -29,8 +34,10 @@ from reviewlake.sources.tables import read_table
 LENGTH = 200
 # So many runs to compare (some 40 bytes each) are sent to every task; more are shuffled to their texts.
 MOST_BROADCAST_RUNS = 1_000_000
-# Unlike runs with one hash whose bytes meet in one row, about. Larger groups are dealt to several rows.
+# Unlike runs with one hash whose bytes meet in one row. Larger groups are narrowed down range by range.
 MOST_RUNS_TOGETHER = 500
+# Ranges into which each step cuts the places left.
+RANGES = 6
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -62,63 +69,98 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _run_bytes(length: int):
-    """Cut the bytes of listed runs out of their texts."""
+    """Cut the bytes of listed runs out of their texts, and find the string with the smallest hash in those of large groups."""
+    part = max(length // 3, 1)
 
     def cut(rows, data, offsets):
         lists = rows.column("runs")
         owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy(zero_copy_only=False))
-        least, part, start, stop = lists.flatten().flatten()
+        least, large, start, stop = lists.flatten().flatten()
         begin = offsets[owner] + np.asarray(start)
-        end = offsets[owner] + np.asarray(stop) + length
-        content = pa.array([data[a:b].tobytes() for a, b in zip(begin, end, strict=True)], pa.binary())
+        last = offsets[owner] + np.asarray(stop)
+        content = pa.array([data[a:b].tobytes() for a, b in zip(begin, last + length, strict=True)], pa.binary())
+        anchor = np.full(len(owner), -1)
+        wide = np.flatnonzero(large.to_numpy(zero_copy_only=False))
+        if len(wide):
+            # The first such string at or after the last place of the run is inside the strings of all its places.
+            places = last[wide, None] + np.arange(length - part + 1)
+            found = T.SpanHash(data)(places, places + part) == np.asarray(least).view(np.uint64)[wide, None]
+            anchor[wide] = np.asarray(stop)[wide] + found.argmax(1)
         return pa.RecordBatch.from_arrays(
-            [rows.column("mark").take(pa.array(owner)), start, least, part, content],
-            ["mark", "start", "least", "part", "content"])
+            [rows.column("mark").take(pa.array(owner)), start, stop, least, pa.array(anchor.astype(np.int32)), content],
+            ["mark", "start", "stop", "least", "anchor", "content"])
 
     return cut
 
 
 def _compare_groups(length: int):
-    """Compare the strings at all places of run bytes, of which each row holds a group or a part of one.
-
-    Gives the stretches of places whose string occurs again. Of parts, it also
-    gives one place of each string, with the string's hash, to compare with other parts.
-    """
+    """Compare the strings at all places of run bytes, of which each row holds a group; gives stretches that occur again."""
 
     def find(batches: Iterable[pa.RecordBatch]):
         for batch in batches:
             sizes = np.cumsum(np.asarray(batch.column("n_bytes")))
             cuts = np.flatnonzero(np.diff(sizes // T.BLOCK_BYTES)) + 1
             for first, last in zip([0, *cuts], [*cuts, len(batch)], strict=True):
-                lists = batch.column("members").slice(first, last - first)
-                mark, start, content = lists.flatten().flatten()
-                in_part = np.repeat(np.asarray(batch.column("part"))[first:last] >= 0,
-                                    lists.value_lengths().to_numpy(zero_copy_only=False))
+                mark, start, content = batch.column("members").slice(first, last - first).flatten().flatten()
                 data = np.frombuffer(b"".join(content.to_pylist()), np.uint8)
                 offsets = np.r_[0, np.cumsum(np.asarray(pc.binary_length(content)))].astype(np.int64)
                 owner = np.repeat(np.arange(len(mark)), np.diff(offsets))
                 places = np.flatnonzero(np.arange(len(data)) + length <= offsets[owner + 1])
-                hashes = T.SpanHash(data)(places, places + length)
-                found, before = T.repeated(hashes)
+                found, _ = T.repeated(T.SpanHash(data)(places, places + length))
 
                 stretch = places[found]
                 new = np.ones(len(stretch), bool)
                 new[1:] = (np.diff(stretch) > 1) | (np.diff(owner[stretch]) > 0)
                 begin = stretch[new]
                 end = stretch[np.r_[np.flatnonzero(new)[1:], len(stretch)][:len(begin)] - 1]
-                single = ~before & in_part[owner[places]]
-                begin, end = np.r_[begin, places[single]], np.r_[end, places[single]]
                 row = owner[begin]
                 shift = np.asarray(start)[row] - offsets[row]
-                none = pa.nulls(len(begin) - int(single.sum()), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [mark.take(pa.array(row)), pa.array((begin + shift).astype(np.int32)),
-                     pa.array((end + shift).astype(np.int32)), pa.concat_arrays([none, _signed(hashes[single])])],
-                    ["mark", "start", "stop", "content"])
+                     pa.array((end + shift).astype(np.int32))], ["mark", "start", "stop"])
 
     return find
 
 
+def _narrowed(runs: DataFrame, length: int) -> list[DataFrame]:
+    """Stretches of ``runs`` whose strings occur again, found by cutting ever smaller ranges of places.
+
+    A range is told by how far its places lie before the run's ``anchor``, from
+    ``far`` to ``near``; ``content`` holds the bytes of all its strings.
+    """
+    width = length - max(length // 3, 1) + 1
+    size = 1
+    while size * RANGES < width:
+        size *= RANGES
+    # Copies of a text have one mark and give the same runs.
+    left = materialize(runs.dropDuplicates(["mark", "start"]).select(
+        "mark", "least", "anchor", (F.col("anchor") - F.col("start")).alias("far"),
+        (F.col("anchor") - F.col("stop")).alias("near"), "content"))
+    found = []
+    while size and not left.isEmpty():
+        low = F.col("range") * size
+        far, near = F.least("far", low + size - 1), F.greatest("near", low)
+        cut = left.withColumn("range", F.explode(F.sequence(
+            F.floor(F.col("near") / size).cast("int"), F.floor(F.col("far") / size).cast("int"))))
+        cut = cut.select(
+            "mark", "least", "anchor", far.alias("far"), near.alias("near"),
+            F.xxhash64("least", low, F.substring("content", F.col("far") - low + 1, F.lit(length - size + 1))).alias("core"),
+            F.substring("content", F.col("far") - far + 1, length + far - near).alias("content"),
+        ).withColumn("whole", F.xxhash64("far", "near", "content"))
+        kinds = cut.groupBy("core", "whole").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("mark", "anchor")).alias("one"))
+        unlike = kinds.groupBy("core").agg((F.count(F.lit(1)) > 1).alias("unlike"))
+        kept = kinds.join(unlike, "core").filter("n > 1 or unlike")
+        cut = materialize(cut.join(kept, ["core", "whole"]))
+        found.append(cut.filter("n > 1").select(
+            "mark", (F.col("anchor") - F.col("far")).alias("start"), (F.col("anchor") - F.col("near")).alias("stop")))
+        # Of ranges with equal bytes, one is enough to compare the others with.
+        left = cut.filter("unlike and one.mark = mark and one.anchor = anchor").select(
+            "mark", "least", "anchor", "far", "near", "content")
+        size //= RANGES
+    return found
+
+
 def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH,
                     most_together: int = MOST_RUNS_TOGETHER) -> DataFrame:
     """Stretches of texts made up of places where a repeated string starts: ``mark``, ``start``, ``stop`` (both in).
@@ -146,26 +188,25 @@ def repeated_places(docs: DataFrame, text: str = "text", length: int = LENGTH,
         F.count(F.lit(1)).alias("n"), F.min(F.struct("mark", "start", "stop")).alias("one")))
     whole = mixed.join(kinds.filter("n > 1").select("least", "run"), ["least", "run"]).select("mark", "start", "stop")
     groups = kinds.groupBy("least").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("fewest")).filter("fewest = 1")
-    parts = F.ceil(F.col("k") / most_together)
-    part = F.when(parts > 1, F.pmod("run", parts)).otherwise(-1).cast("int").alias("part")
+    large = (F.col("k") > most_together).alias("large")
     unlike = materialize(kinds.join(groups, "least").groupBy("one.mark").agg(
-        F.collect_list(F.struct("least", part, "one.start", "one.stop")).alias("runs")))
+        F.collect_list(F.struct("least", large, "one.start", "one.stop")).alias("runs")))
     if (unlike.agg(F.sum(F.size("runs"))).first()[0] or 0) <= MOST_BROADCAST_RUNS:
         unlike = F.broadcast(unlike)
 
-    members = T.map_blocks(marked.join(unlike, "mark"), "text",
-                           "mark long, start int, least long, part int, content binary", _run_bytes(length))
+    members = materialize(T.map_blocks(
+        marked.join(unlike, "mark"), "text",
+        "mark long, start int, stop int, least long, anchor int, content binary", _run_bytes(length)))
     # Copies of a text have one mark and give the same runs, which a set holds once.
-    grouped = members.groupBy("least", "part").agg(
+    grouped = members.filter("anchor < 0").groupBy("least").agg(
         F.collect_set(F.struct("mark", "start", "content")).alias("members"))
     n_bytes = F.aggregate("members", F.lit(0).cast("long"), lambda total, m: total + F.length(m["content"]))
-    compared = materialize(grouped.select("members", "part", n_bytes.alias("n_bytes")).mapInArrow(
-        _compare_groups(length), "mark long, start int, stop int, content long"))
-    near = compared.filter("content is null").drop("content")
-    others = compared.filter("content is not null")
-    same = others.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("content")
-    far = others.join(same, "content").select("mark", "start", "stop")
-    return alike.unionByName(whole).unionByName(near).unionByName(far)
+    compared = grouped.select("members", n_bytes.alias("n_bytes")).mapInArrow(
+        _compare_groups(length), "mark long, start int, stop int")
+    found = alike.unionByName(whole).unionByName(compared)
+    for stretches in _narrowed(members.filter("anchor >= 0"), length):
+        found = found.unionByName(stretches)
+    return found
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
