@@ -38,6 +38,7 @@ FACILITY_NAME_FIELDS = ["facility_name", "name", "title"]
 FACILITY_ADDRESS_FIELDS = ["address", "full_address"]
 FACILITY_MAP_URL_FIELDS = ["google_map_url", "url", "maps_url"]
 FACILITY_FID_FIELDS = ["fid", "place_id", "gid"]
+LISTED_REVIEWS_FIELD = "reviews_count"
 
 # SERP responses: where the ranked item array may sit, in precedence order.
 SERP_ITEM_ARRAY_PATHS = [

@@ -169,3 +169,38 @@ def scrape_freshness(review_rows: DataFrame, observations: DataFrame, rank_rows:
         "facility_id", "last_review_scrape_at", "last_facility_scrape_at", "last_rank_scrape_at",
         F.greatest("last_review_scrape_at", "last_facility_scrape_at", "last_rank_scrape_at").alias("last_scrape_at"),
     )
+
+
+def review_coverage(observations: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per facility, the reviews that the map service lists beside those stored.
+
+    ``observations`` has ``facility_id``, ``extracted_at`` and ``listed_reviews``. The
+    latest count is used, the greatest of those taken at one time; facilities
+    without any are left out. ``coverage`` is NULL where no review is listed.
+    """
+    listed = observations.filter(F.col("listed_reviews").isNotNull()).groupBy("facility_id").agg(
+        F.max(F.struct("extracted_at", "listed_reviews"))["listed_reviews"].alias("listed_reviews"))
+    stored = fact.groupBy("facility_id").agg(F.count(F.lit(1)).alias("stored_reviews"))
+    both = listed.join(stored, "facility_id", "left").withColumn("stored_reviews", F.coalesce("stored_reviews", F.lit(0)))
+    share = F.when(F.col("listed_reviews") >= 1, F.col("stored_reviews") / F.col("listed_reviews"))
+    return both.select("facility_id", "listed_reviews", "stored_reviews", share.alias("coverage"))
+
+
+def ranked_review_table(fact: DataFrame, ranks: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every review that was scraped or ranked, with its current rank and its facility's attributes.
+
+    The current rank is the latest one, then the best position, then the
+    smallest rank source. A review that was never scraped takes rating and text
+    from it. All joins meet unique keys, so no review is lost or repeated.
+    """
+    newest_first = (-F.unix_micros("extracted_at")).alias("newest_first")
+    current = ranks.groupBy("facility_id", "review_id").agg(F.min(F.struct(
+        newest_first, "rank_position", "rank_source", "author_name", "extracted_at", "rating", "review_text")).alias("rank"))
+    scraped = fact.select("facility_id", "review_id", F.struct("rating", "review_text", "review_date").alias("review"))
+    both = scraped.join(current, ["facility_id", "review_id"], "full_outer")
+    known = F.col("review").isNotNull()
+    return both.join(dim.select("facility_id", "facility_name", "facility_type", "address"), "facility_id", "left").select(
+        "facility_id", "review_id", "facility_name", "facility_type", "address",
+        *[F.when(known, F.col(f"review.{c}")).otherwise(F.col(f"rank.{c}")).alias(c) for c in ("rating", "review_text")],
+        "review.review_date", known.alias("scraped"), "rank.rank_position", "rank.rank_source", "rank.author_name",
+        F.col("rank.extracted_at").alias("ranked_at"))

@@ -186,6 +186,14 @@ def build_serp_requests(
     return ranked.filter(F.col("_flag") & (F.col("url") != "")).select("index", "url", "facility_id")
 
 
+def with_batch(requests: DataFrame, rows_per_batch: int = FD.DEFAULT_ROWS_PER_BATCH) -> DataFrame:
+    """Relevance-rank requests with the ``batch`` (from 1) of seed rows that their ``index`` falls into."""
+    if rows_per_batch < 1:
+        raise ValueError("rows_per_batch must be at least 1")
+    batch = F.floor((F.col("index") - 1) / rows_per_batch) + 1
+    return requests.select(batch.cast("bigint").alias("batch"), "index", "url", "facility_id")
+
+
 def seed_duplicates(seed: DataFrame, key_column: str = "id") -> DataFrame:
     """Clinic keys (trimmed id cell) listed on more than one seed row.
 

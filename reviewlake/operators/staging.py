@@ -109,8 +109,16 @@ def parse_reviews(raw: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     )
 
 
-def facility_observations(raw: DataFrame) -> DataFrame:
-    """One normalized observation per facility item, non-objects included."""
+def listed_review_count(item: Column) -> Column:
+    """How many reviews the map service lists for a facility; NULL unless it is a whole number."""
+    return J.integer_from_texts([J.text_at(item, "$." + FD.LISTED_REVIEWS_FIELD)])
+
+
+def facility_observations(raw: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """One normalized observation per facility item, non-objects included.
+
+    ``extra`` columns are computed from the parsed ``item`` and come last.
+    """
     keep = ["source_run_id", "raw_object_uri", "extracted_at", "loaded_at"]
     items = explode_items(parsed_payloads(raw, "facilities", keep), keep)
     item = F.col("item")
@@ -124,6 +132,7 @@ def facility_observations(raw: DataFrame) -> DataFrame:
         J.first_present(item, FD.FACILITY_MAP_URL_FIELDS).alias("google_map_url"),
         J.first_present(item, FD.FACILITY_FID_FIELDS).alias("fid"),
         *keep,
+        *extra,
     )
 
 

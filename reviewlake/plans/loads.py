@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from reviewlake.functions.fields import RAW_TABLE_BY_KIND
 from reviewlake.operators import ingest as IN
-from reviewlake.operators.changes import table_changes
+from reviewlake.operators.changes import daily_review_changes, table_changes
 from reviewlake.plans import ingest as I
+from reviewlake.plans import marts as M
 from reviewlake.plans import warehouse as W
 from reviewlake.session import materialize
 from reviewlake.sources import versions as V
@@ -119,3 +120,16 @@ def daily_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = W.fresh_warehouse(spark, "daily")
     replace_raw_history(spark, _tagged(spark, tables_dir), warehouse)
     return load_day(spark, read_table(spark, tables_dir, "incoming_files"), warehouse)
+
+
+def write_change_sets(changes: DataFrame, out_dir: str) -> DataFrame:
+    """Write changes to a folder ``load_date=<day>`` each, which can be read on its own; returns them as written."""
+    # The first day may hold most rows, so ranges of reviews are dealt out too.
+    changes.repartitionByRange("load_date", "facility_id", "review_id").write.partitionBy("load_date").parquet(out_dir)
+    return changes.sparkSession.read.schema(changes.schema).parquet(out_dir).select(*changes.columns)
+
+
+def published_review_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table as one change set per load day, for copies kept elsewhere."""
+    return write_change_sets(daily_review_changes(M.reviews_parsed(spark, tables_dir)),
+                             W.fresh_warehouse(spark, "review-changes"))

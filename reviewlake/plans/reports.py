@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.operators import analytics as A
 from reviewlake.operators import history as H
 from reviewlake.operators import quality as Q
+from reviewlake.operators import staging
 from reviewlake.plans import marts as M
 from reviewlake.sources.tables import read_raw
 
@@ -50,6 +52,19 @@ def relevance_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.relevance_rating_gap(M.top_relevance_ranks(spark, tables_dir), M.fact_reviews(spark, tables_dir))
 
 
+def facility_review_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews listed by the map service beside those stored, per facility."""
+    observations = staging.facility_observations(
+        read_raw(spark, tables_dir, "raw_facilities"), [staging.listed_review_count(F.col("item")).alias("listed_reviews")])
+    return A.review_coverage(observations, M.fact_reviews(spark, tables_dir))
+
+
+def ranked_review_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three marts in one wide table for dashboards."""
+    return A.ranked_review_table(
+        M.fact_reviews(spark, tables_dir), M.relevance_ranks(spark, tables_dir), M.dim_facilities(spark, tables_dir))
+
+
 def approx_reviews_per_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_reviews_per_facility(M.reviews_parsed(spark, tables_dir))
 

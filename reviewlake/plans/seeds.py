@@ -12,6 +12,7 @@ from reviewlake.operators import seeds as S
 from reviewlake.plans import marts as M
 from reviewlake.plans.warehouse import fresh_warehouse
 from reviewlake.session import materialize
+from reviewlake.sources.sinks import write_files
 from reviewlake.sources.tables import read_table
 
 # The partial run a resumed scrape takes: rows 11 to 510 of the list.
@@ -99,3 +100,19 @@ def seed_file_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review requests of all seed files in the drop folder, written for one run."""
     files = read_table(spark, tables_dir, "seed_files")
     return write_file_requests(files, fresh_warehouse(spark, "requests"))[0]
+
+
+def write_request_batches(requests: DataFrame, out_dir: str) -> DataFrame:
+    """Write the requests of each ``batch`` to a JSON file of its own, in their order; returns the paths written."""
+    # A batch is bounded by its number of seed rows, so its requests fit in one document.
+    documents = requests.groupBy("batch").agg(F.to_json(F.sort_array(F.collect_list(
+        F.struct("index", "url", "facility_id")))).alias("text"))
+    name = F.format_string("batch-%06d.json", "batch")
+    return materialize(write_files(documents.select(name.alias("name"), F.encode("text", "UTF-8").alias("content")), out_dir))
+
+
+def serp_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relevance-rank requests of the whole seed list, cut into batches with a file each."""
+    requests = materialize(S.with_batch(serp_request_list(spark, tables_dir)))
+    write_request_batches(requests, fresh_warehouse(spark, "serp-batches"))
+    return requests
