@@ -19,6 +19,8 @@ then looks only for links between different groups. This loses no group.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,6 +92,21 @@ def _least_overlap(size: Column, threshold: tuple[int, int]) -> Column:
     return F.ceil(size * share / whole)
 
 
+@cache
+def _sure_matches(size: int, threshold: tuple[int, int]) -> int:
+    """Smallest hashes that a set of ``size`` n-grams shares with those of any set it links to, ``size // EXTRA_SHARE`` at most."""
+    share, whole = threshold
+
+    def unread(n):
+        """N-grams beyond the smallest hashes read of a set."""
+        return np.maximum(-(-n * share // whole) - np.maximum(n // EXTRA_SHARE, 1), 0)
+
+    partner = np.arange(-(-size * share // whole), size * whole // share + 1)
+    common = -(-(size + partner) * share // (share + whole))
+    sure = int((common - np.maximum(unread(np.int64(size)), unread(partner))).min())
+    return max(min(size // EXTRA_SHARE, sure), 1)
+
+
 def _sketch(docs: DataFrame, key: str, text: str, words: int, threshold: tuple[int, int]) -> DataFrame:
     """Per row: key, text digest, set digest ``node``, set ``size``, and the ``smallest`` hashes that hold ``needed`` matches."""
     share, whole = threshold
@@ -97,8 +114,8 @@ def _sketch(docs: DataFrame, key: str, text: str, words: int, threshold: tuple[i
     def run(rows, data, offsets):
         found, bounds, digests = shingles(data, offsets, words)
         size = np.diff(bounds)
-        needed = np.maximum(size // EXTRA_SHARE, 1)
-        length = np.minimum(size - -(-size * share // whole) + needed, size)
+        needed = np.array([_sure_matches(n, threshold) if n else 1 for n in size.tolist()], np.int64)
+        length = np.minimum(size - -(-size * share // whole) + np.maximum(size // EXTRA_SHARE, 1), size)
         inside = np.arange(len(found)) - np.repeat(bounds[:-1], size) < np.repeat(length, size)
         return pa.RecordBatch.from_arrays(
             [rows.column(key), rows.column("digest"), _nodes(digests), pa.array(size), pa.array(needed),

@@ -2,7 +2,7 @@
 
 An archive folder holds two tables. ``payloads`` stores the bytes of each
 distinct page once, under their SHA-256 digest. ``headers`` stores the exact
-header block of every WARC record with the digest of its payload. Joining both
+header block of every WARC record, HTTP headers included, with the digest of its payload. Joining both
 by digest gives the original records back. All of it is DataFrame work: copies
 of a page meet in a partially aggregated ``max``, so a page copied into a third
 of all records costs one row for each task, and reading joins slim records to
@@ -11,6 +11,7 @@ unique digests, which adaptive execution can split.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -22,6 +23,9 @@ from reviewlake.sources.tables import read_table
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _LINE = "\r\n"
+# Pages come without the headers they were served with, so each record gets the least that a reader needs.
+HTTP_HEADERS = f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE * 2}"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32(hex_digest: Column) -> Column:
@@ -42,7 +46,7 @@ def _record_id(page: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archive(pages: DataFrame, folder: str, smallest_revisit: int = 0) -> None:
+def write_archive(pages: DataFrame, folder: str, smallest_revisit: int = 0, captured_at: dt.datetime | None = None) -> None:
     """Write one WARC record for each row of ``pages`` (page_id, url, html) to a new ``folder``.
 
     Of the records with equal payloads of at least ``smallest_revisit`` bytes,
@@ -50,8 +54,10 @@ def write_archive(pages: DataFrame, folder: str, smallest_revisit: int = 0) -> N
     of it; smaller payloads are responses all. Rows that repeat that page_id are
     responses too, and a null page_id counts as smaller than any. A null html is
     an empty payload and a null url an empty one. An empty table gives an empty
-    archive. Other columns of ``pages`` are ignored.
+    archive. Other columns of ``pages`` are ignored. All records are dated
+    ``captured_at``, a time with a zone; by default, now.
     """
+    date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     records = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     stored = records.groupBy("digest").agg(
@@ -64,16 +70,18 @@ def write_archive(pages: DataFrame, folder: str, smallest_revisit: int = 0) -> N
     fields = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", _record_id(F.col("page_id"))),
+        ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), F.lit(""))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
+        ("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         ("WARC-Refers-To", F.when(revisit, _record_id(F.col("origin")))),
-        ("Content-Type", F.lit("text/html; charset=utf-8")),
-        ("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.col("size")).cast("string")),
+        ("Content-Type", F.lit("application/http; msgtype=response")),
+        ("Content-Length", (F.when(revisit, 0).otherwise(F.col("size")) + len(HTTP_HEADERS)).cast("string")),
     ]
     # concat_ws leaves out a null, and with it the field that a response lacks.
     lines = F.concat_ws(_LINE, F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in fields])
     headers = slim.join(origins, "digest").select(
-        "page_id", "url", "digest", F.concat(lines, F.lit(_LINE * 2)).cast("binary").alias("header"))
+        "page_id", "url", "digest", F.concat(lines, F.lit(_LINE * 2 + HTTP_HEADERS)).cast("binary").alias("header"))
     headers.write.parquet(os.path.join(folder, "headers"))
 
 
@@ -112,7 +120,8 @@ def describe_records(records: DataFrame) -> DataFrame:
     response = F.col("record_type") == "response"
     body = F.length("record") - F.length("header") - len(_LINE * 2)
     same = (base32(F.sha1("payload")) == F.col("payload_digest")) & (
-        body == F.when(response, F.length("payload")).otherwise(0)) & (body == _field("Content-Length").cast("int"))
+        body == F.when(response, F.length("payload")).otherwise(0)) & (
+        body + len(HTTP_HEADERS) == _field("Content-Length").cast("int"))
     return records.select(
         "page_id", F.length("payload").cast("long").alias("payload_bytes"),
         F.when(same, F.col("payload_digest")).otherwise(F.raise_error(F.lit("header and payload differ"))).alias(

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlake.llm.jaccard import link_groups
+from reviewlake.llm.jaccard import EXTRA_SHARE, _sure_matches, link_groups
 
 
 def brute(rows, words, threshold):
@@ -68,3 +68,16 @@ def test_repeated_and_missing_keys(spark):
 
 def test_empty_table(spark):
     assert link_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_sets_that_differ_by_one_word(spark):
+    # At 95 %, the smaller set of a pair has fewer n-grams than the larger one has hashes to match.
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(20 - i % 2))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in link_groups(docs, words=1, threshold=(95, 100)).collect())
+    assert found == brute(rows, 1, (95, 100)) == [(i, 20 - i % 2, i - i % 2) for i in range(80)]
+
+
+@pytest.mark.parametrize("threshold", [(80, 100), (85, 100)])
+def test_wide_thresholds_ask_for_all_extra_matches(threshold):
+    assert all(_sure_matches(n, threshold) == max(n // EXTRA_SHARE, 1) for n in range(1, 1500))

@@ -1,6 +1,7 @@
 """Archives against an exact round trip of the pages."""
 
 import base64
+import datetime as dt
 import hashlib
 import os
 
@@ -18,7 +19,8 @@ PAGES = [
 def test_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame([(*p, "x") for p in PAGES], "page_id long, url string, html string, digest string")
     folder = os.path.join(scratch_dir, "archive")
-    warc.write_archive(pages, folder)
+    captured = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone(dt.timedelta(hours=2)))
+    warc.write_archive(pages, folder, captured_at=captured)
     rows = warc.read_records(spark, folder).collect()
     assert sorted((r.page_id or 0, r.url or "", bytes(r.payload)) for r in rows) == sorted(
         (p or 0, u or "", (h or "").encode()) for p, u, h in PAGES)
@@ -29,7 +31,11 @@ def test_round_trip(spark, scratch_dir):
         assert r.payload_digest == base64.b32encode(hashlib.sha1(bytes(r.payload)).digest()).decode()
         body = bytes(r.payload) if r.record_type == "response" else b""
         assert bytes(r.record) == bytes(r.header) + body + b"\r\n\r\n"
-        assert f"Content-Length: {len(body)}\r\n".encode() in bytes(r.header)
+        fields, http, _ = bytes(r.header).split(b"\r\n\r\n")
+        fields = dict(line.split(b": ", 1) for line in fields.split(b"\r\n")[1:])
+        assert http.startswith(b"HTTP/1.1 200 OK\r\n") and int(fields[b"Content-Length"]) == len(http) + 4 + len(body)
+        assert fields.keys() >= {b"WARC-Record-ID", b"WARC-Type"} and fields[b"WARC-Date"] == b"2026-01-02T01:04:05Z"
+        assert (b"WARC-Profile" in fields) == (r.record_type == "revisit")
     assert spark.read.parquet(folder + "/payloads").count() == len({(h or "") for _, _, h in PAGES})
 
 
