@@ -43,7 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which benchmark items make up a twentieth or more."""
     found = decontamination.find_items(_carried(docs), read_table(spark, tables_dir, "benchmark"), key="_row", text="_text")
-    return found.filter(~decontamination.is_contaminated(F.col("n_hit"), F.col("n_words"))).select("_row.*")
+    clean = ~decontamination.is_contaminated(F.col("n_hit"), F.col("n_words"))
+    # A filter would be moved below the search and split each text again; rows of an array stay above it.
+    return found.select(F.explode(F.when(clean, F.array("_row"))).alias("_row")).select("_row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
