@@ -14,7 +14,7 @@ are read. Distinct words are worked out once in a task and remembered.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,10 @@ UNKNOWN_LANGUAGE = "und"
 WORD_BYTES = 36
 # Distinct words a task remembers before it starts afresh; this bounds memory only.
 REMEMBERED_WORDS = 150_000
+# Pieces found in the words that a learning task remembers, 16 bytes each, before it adds them up.
+REMEMBERED_CUTS = 4_000_000
+# Words whose cuts are worked out at once; this bounds memory only.
+WORDS_AT_ONCE = 12_000
 # Added to each piece's count, so that a piece unseen in a language doesn't rule it out.
 SMOOTHING = 0.5
 # Probability of a byte that no piece covers, the same in every language.
@@ -111,6 +115,12 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, ends, rows, T.SpanHash(data)(starts, ends)
 
 
+def _parts(*arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Equally long arrays in parts of so many elements as words are worked out at once."""
+    for start in range(0, len(arrays[0]), WORDS_AT_ONCE):
+        yield tuple(a[start:start + WORDS_AT_ONCE] for a in arrays)
+
+
 def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn piece probabilities of each language from all rows with a text and a language.
 
@@ -135,7 +145,7 @@ def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str =
                     totals[:, language] += np.bincount(piece, share * uses[word, language], len(totals))
 
         for rows, data, offsets in T.blocks(batches, "text"):
-            if len(seen) > REMEMBERED_WORDS:
+            if len(seen) > REMEMBERED_WORDS or sum(len(piece) for piece, _, _ in expected) > REMEMBERED_CUTS:
                 settle()
                 seen, expected, uses = T.SeenKeys(), [], np.zeros((0, len(names)))
             starts, ends, row, keys = _words(data, offsets)
@@ -144,11 +154,12 @@ def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str =
             uses = np.concatenate([uses, np.zeros((int(new.sum()), len(names)))])
             spoken = np.searchsorted(names, rows.column("lang").to_pylist()) if len(names) else row
             uses += np.bincount(numbers[which] * len(names) + spoken[row], minlength=uses.size).reshape(uses.shape)
-            cuts = _Cuts(tree, stray, data, starts[first[new]], ends[first[new]])
-            before, after = cuts.sums(even)[:, 0], cuts.sums(even, backward=True)[:, 0]
-            whole = before[cuts.ends + np.arange(len(cuts.ends))]
-            share = before[cuts.begin + cuts.owner] * even[cuts.piece, 0] * after[cuts.end + cuts.owner] / whole[cuts.owner]
-            expected.append((cuts.piece.astype(np.int32), numbers[new][cuts.owner].astype(np.int32), share))
+            for part, word in _parts(first[new], numbers[new]):
+                cuts = _Cuts(tree, stray, data, starts[part], ends[part])
+                before, after = cuts.sums(even)[:, 0], cuts.sums(even, backward=True)[:, 0]
+                whole = before[cuts.ends + np.arange(len(cuts.ends))]
+                share = before[cuts.begin + cuts.owner] * even[cuts.piece, 0] * after[cuts.end + cuts.owner] / whole[cuts.owner]
+                expected.append((cuts.piece.astype(np.int32), word[cuts.owner].astype(np.int32), share))
         settle()
         piece, language = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays(
@@ -191,8 +202,11 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
             starts, ends, row, keys = _words(data, offsets)
             distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
             numbers, new = seen.number(distinct)
-            cuts = _Cuts(tree, stray, data, starts[first[new]], ends[first[new]])
-            logs = np.concatenate([logs, np.log(cuts.sums(chances)[cuts.ends + np.arange(len(cuts.ends))])])
+            more = [logs]
+            for part, in _parts(first[new]):
+                cuts = _Cuts(tree, stray, data, starts[part], ends[part])
+                more.append(np.log(cuts.sums(chances)[cuts.ends + np.arange(len(cuts.ends))]))
+            logs = np.concatenate(more)
             total = np.stack([np.bincount(row, logs[numbers[which], k], len(rows)) for k in range(known)], axis=1)
             best = total.argmax(axis=1)
             share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
