@@ -33,10 +33,9 @@ UNKNOWN_LANGUAGE = "und"
 WORD_BYTES = 36
 # Distinct words a task remembers before it starts afresh; this bounds memory only.
 REMEMBERED_WORDS = 150_000
-# Pieces found in the words that a learning task remembers, 16 bytes each, before it adds them up.
-REMEMBERED_CUTS = 4_000_000
-# Words whose cuts are worked out at once; this bounds memory only.
-WORDS_AT_ONCE = 12_000
+# Words whose cuts are worked out at once, and bytes of text whose words are looked up at once; these bound memory only.
+WORDS_AT_ONCE = 4_000
+TEXT_AT_ONCE = 500_000
 # Added to each piece's count, so that a piece unseen in a language doesn't rule it out.
 SMOOTHING = 0.5
 # Probability of a byte that no piece covers, the same in every language.
@@ -90,17 +89,21 @@ class _Cuts:
 
     def sums(self, chances: np.ndarray, backward: bool = False) -> np.ndarray:
         """Probability of each word's part before (or after) each place; places are ``begin + owner`` and so on."""
-        total = np.zeros((int(self.ends[-1]) + len(self.ends) if len(self.ends) else 0, chances.shape[1]))
-        near, far = (self.end, self.begin) if backward else (self.begin, self.end)
-        step = -self._from if backward else self._to
-        total[(self.ends if backward else self.starts) + np.arange(len(self.ends))] = 1
-        order = np.argsort(step, kind="stable")
-        cuts = np.flatnonzero(np.diff(step[order])) + 1
-        for part in np.split(order, cuts):
-            gained = total[near[part] + self.owner[part]] * chances[self.piece[part]]
-            places, which = np.unique(far[part] + self.owner[part], return_inverse=True)
+        first, sizes = self.starts + np.arange(len(self.starts)), self.ends - self.starts
+        total = np.zeros((int(sizes.sum()) + len(sizes), chances.shape[1]))
+        near, reached = (self.end, self._from) if backward else (self.begin, self._to)
+        total[first + sizes if backward else first] = 1
+        # Places equally far into their words are worked out together; each word has one of them at most.
+        order = np.argsort(reached.astype(np.int16), kind="stable")
+        bounds = np.searchsorted(reached[order], np.arange(int(sizes.max(initial=0)) + 2))
+        steps = np.flatnonzero(np.diff(bounds))
+        for step in steps[::-1] if backward else steps:
+            part = order[bounds[step]:bounds[step + 1]]
+            owner = self.owner[part]
+            gained = total[near[part] + owner] * chances[self.piece[part]]
+            words = np.flatnonzero(sizes >= step)
             for language in range(chances.shape[1]):
-                total[places, language] += np.bincount(which, gained[:, language], len(places))
+                total[first[words] + step, language] += np.bincount(owner, gained[:, language], len(sizes))[words]
         return total
 
 
@@ -121,6 +124,45 @@ def _parts(*arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         yield tuple(a[start:start + WORDS_AT_ONCE] for a in arrays)
 
 
+def _piece_uses(
+    batches: Iterable[pa.RecordBatch], tree: T.PrefixTree, names: list[str], even: np.ndarray,
+) -> pa.RecordBatch:
+    """Expected uses of each piece in the texts of each language, if pieces have the chances ``even``."""
+    totals, stray = np.zeros((len(even), len(names))), len(even) - 1
+    seen, letters, sizes, uses = T.SeenKeys(), [], [], np.zeros((0, len(names)))
+
+    def settle():
+        """Cut the remembered words, each once for all its uses, and add up their pieces."""
+        data, size = (np.concatenate(x) if x else np.zeros(0, np.uint8) for x in (letters, sizes))
+        last = np.cumsum(size, dtype=np.int64)
+        for starts, ends, spoken in _parts(last - size, last, uses):
+            cuts = _Cuts(tree, stray, data, starts, ends)
+            before, after = cuts.sums(even)[:, 0], cuts.sums(even, backward=True)[:, 0]
+            whole = before[cuts.ends + np.arange(len(cuts.ends))]
+            share = before[cuts.begin + cuts.owner] * even[cuts.piece, 0] * after[cuts.end + cuts.owner] / whole[cuts.owner]
+            for language in range(len(names)):
+                totals[:, language] += np.bincount(cuts.piece, share * spoken[cuts.owner, language], len(totals))
+
+    for rows, data, offsets in T.blocks(batches, "text", TEXT_AT_ONCE):
+        if len(seen) > REMEMBERED_WORDS:
+            settle()
+            seen, letters, sizes, uses = T.SeenKeys(), [], [], np.zeros((0, len(names)))
+        starts, ends, row, keys = _words(data, offsets)
+        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        numbers, new = seen.number(distinct)
+        uses = np.concatenate([uses, np.zeros((int(new.sum()), len(names)))])
+        spoken = np.searchsorted(names, rows.column("lang").to_pylist()) if len(names) else row
+        uses += np.bincount(numbers[which] * len(names) + spoken[row], minlength=uses.size).reshape(uses.shape)
+        begin, size = starts[first[new]], (ends - starts)[first[new]]
+        letters.append(data[np.arange(int(size.sum())) + np.repeat(begin - np.cumsum(size) + size, size)])
+        sizes.append(size.astype(np.uint8))
+    settle()
+    piece, language = np.nonzero(totals)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(piece), pa.array(language), pa.array(totals[piece, language])], ["piece", "language", "uses"]
+    )
+
+
 def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn piece probabilities of each language from all rows with a text and a language.
 
@@ -135,36 +177,7 @@ def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str =
     even[stray] = STRAY_BYTE
 
     def count(batches: Iterable[pa.RecordBatch]):
-        tree, names = shared.value
-        seen, totals = T.SeenKeys(), np.zeros((len(pieces) + 1, len(names)))
-        expected, uses = [], np.zeros((0, len(names)))
-
-        def settle():
-            for piece, word, share in expected:
-                for language in range(len(names)):
-                    totals[:, language] += np.bincount(piece, share * uses[word, language], len(totals))
-
-        for rows, data, offsets in T.blocks(batches, "text"):
-            if len(seen) > REMEMBERED_WORDS or sum(len(piece) for piece, _, _ in expected) > REMEMBERED_CUTS:
-                settle()
-                seen, expected, uses = T.SeenKeys(), [], np.zeros((0, len(names)))
-            starts, ends, row, keys = _words(data, offsets)
-            distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            numbers, new = seen.number(distinct)
-            uses = np.concatenate([uses, np.zeros((int(new.sum()), len(names)))])
-            spoken = np.searchsorted(names, rows.column("lang").to_pylist()) if len(names) else row
-            uses += np.bincount(numbers[which] * len(names) + spoken[row], minlength=uses.size).reshape(uses.shape)
-            for part, word in _parts(first[new], numbers[new]):
-                cuts = _Cuts(tree, stray, data, starts[part], ends[part])
-                before, after = cuts.sums(even)[:, 0], cuts.sums(even, backward=True)[:, 0]
-                whole = before[cuts.ends + np.arange(len(cuts.ends))]
-                share = before[cuts.begin + cuts.owner] * even[cuts.piece, 0] * after[cuts.end + cuts.owner] / whole[cuts.owner]
-                expected.append((cuts.piece.astype(np.int32), word[cuts.owner].astype(np.int32), share))
-        settle()
-        piece, language = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(piece), pa.array(language), pa.array(totals[piece, language])], ["piece", "language", "uses"]
-        )
+        yield _piece_uses(batches, *shared.value, even)
 
     counted = labelled.mapInArrow(count, "piece long, language long, uses double")
     # At most one row for each piece and language.
@@ -196,7 +209,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     def judge(batches: Iterable[pa.RecordBatch]):
         tree, chances = shared.value
         seen, logs = T.SeenKeys(), np.zeros((0, known))
-        for rows, data, offsets in T.blocks(batches, "_text"):
+        for rows, data, offsets in T.blocks(batches, "_text", TEXT_AT_ONCE):
             if len(seen) > REMEMBERED_WORDS:
                 seen, logs = T.SeenKeys(), np.zeros((0, known))
             starts, ends, row, keys = _words(data, offsets)

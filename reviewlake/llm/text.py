@@ -26,7 +26,9 @@ _MIX_1, _MIX_2 = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def blocks(
+    batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES,
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into row ranges of bounded text size.
 
     Yields (rows, data, offsets): the texts of the rows as one uint8 array and
@@ -38,7 +40,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         start = 0
         while start < len(batch):
-            end = int(np.searchsorted(bounds, bounds[start] + BLOCK_BYTES, "right")) - 1
+            end = int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1
             end = min(max(end, start + 1), len(batch))
             offsets = bounds[start:end + 1]
             yield batch.slice(start, end - start), data[offsets[0]:offsets[-1]], offsets - offsets[0]

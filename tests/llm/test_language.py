@@ -1,8 +1,10 @@
 """Language identification: exact sums over segmentations, and accuracy on texts not learnt from."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,22 @@ def test_forward_and_backward_sums_cover_every_segmentation():
             assert side[:, k] == pytest.approx([by_all_cuts(b" " + w.encode(), chances[:, k]) for w in words])
 
 
+def test_learning_holds_words_not_their_cuts():
+    """Memory of a learning task stays small however many different words it meets."""
+    # Made-up words: random letters.
+    letters = np.random.default_rng(2).integers(97, 123, (400, 300, 9), np.uint8)
+    letters[:, :, 8] = 32
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * len(letters), "text": [t.tobytes().decode() for t in letters]})
+    pieces = L.default_pieces()
+    tree = T.PrefixTree({p: i for i, p in enumerate(pieces)})
+    tracemalloc.start()
+    found = L._piece_uses([texts] * 3, tree, ["en"], np.full((len(pieces) + 1, 1), 1e-5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows > 1000
+    assert peak < 60e6
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     found = L.document_languages(spark, os.path.join(data_dir, "sf0.01"))
