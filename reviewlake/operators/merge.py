@@ -14,6 +14,12 @@ partition overwrite. Every other partition is left as it is.
 A rewrite is first stored in full beside the mart, in ``<mart>.rewrites``, and marked
 ready. A merge that stops while it changes the mart is completed from there by the
 next merge, before that reads the mart. One writer at a time is assumed.
+
+Small batches that follow each other would each rewrite most partitions. ``add_rows``
+stores them beside the mart instead, in ``<mart>.waiting``, and merges them together once
+they weigh as much as the mart, so the work keeps in step with the rows that arrive.
+``read_stored`` gives the mart with all that waits. Waiting parts marked ``_merged`` are in
+the mart; they are no longer read and may be removed while no stream runs.
 """
 
 from __future__ import annotations
@@ -21,12 +27,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators import marts
-from reviewlake.session import materialize
+from reviewlake.session import file_system, materialize
 
 # Bookkeeping kept in the stored dimension: the ordering keys of each
 # facility's winning observation, so later observations can be compared.
@@ -152,8 +159,13 @@ DIM_STORED = (
 
 
 def read_stored(spark: SparkSession, table_path: str, ddl: str) -> DataFrame:
-    """Read a stored mart with its fixed layout (an empty table reads as no rows)."""
-    return spark.read.schema(ddl).parquet(table_path)
+    """Read a stored mart with its fixed layout, rows that wait to be merged included."""
+    stored = spark.read.schema(ddl).parquet(table_path)
+    waiting = _waiting_parts(spark, table_path)
+    if not waiting:
+        return stored
+    _, _, latest = _MARTS[ddl]
+    return latest(stored.unionByName(spark.read.schema(ddl).parquet(*waiting))).select(*stored.columns)
 
 
 def create_empty(spark: SparkSession, table_path: str, ddl: str, partition_column: str | None = None) -> None:
@@ -166,37 +178,82 @@ def create_empty(spark: SparkSession, table_path: str, ddl: str, partition_colum
     writer.parquet(table_path)
 
 
-def merge_fact_reviews(spark: SparkSession, table_path: str, staging_rows: DataFrame) -> int:
-    """Upsert review staging rows into a stored fact_reviews (partitioned by review_date)."""
-    keys = ["facility_id", "review_id"]
-    finish_rewrites(spark, table_path, keys, "review_date")
-    stored = read_stored(spark, table_path, FACT_REVIEWS_STORED)
-    batch = marts.dedupe_reviews(staging_rows)
+def _merge_rows(spark: SparkSession, table_path: str, ddl: str, batch: DataFrame) -> int:
+    """Upsert rows in a mart's stored layout; returns the number of changed rows."""
+    keys, partition_column, latest = _MARTS[ddl]
+    finish_rewrites(spark, table_path, keys, partition_column)
+    stored = spark.read.schema(ddl).parquet(table_path)
     touched = stored.join(batch.select(*keys), keys, "left_semi")
-    merged = marts.dedupe_reviews(touched.unionByName(batch.select(*stored.columns)))
+    merged = latest(touched.unionByName(batch.select(*stored.columns)))
     changed = _new_rows(merged.select(*stored.columns), touched, stored.columns)
-    return _rewrite_partitions(spark, table_path, stored, keys, changed, "review_date")
+    return _rewrite_partitions(spark, table_path, stored, keys, changed, partition_column)
+
+
+def _waiting_parts(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders with rows that are not merged into the mart yet."""
+    files, folder = file_system(spark, table_path.rstrip("/") + ".waiting")
+    if not files.exists(folder):
+        return []
+    parts = [status.getPath() for status in files.listStatus(folder)]
+    return [p.toString() for p in parts if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_merged"))]
+
+
+def _bytes(spark: SparkSession, path: str) -> int:
+    files, folder = file_system(spark, path)
+    return files.getContentSummary(folder).getLength()
+
+
+def add_rows(spark: SparkSession, table_path: str, ddl: str, batch: DataFrame, made: set[str]) -> None:
+    """Add rows in a mart's stored layout; adding them again changes nothing that ``read_stored`` gives.
+
+    ``made`` collects the waiting parts of one run, which are removed once they are merged.
+    """
+    keys, partition_column, _ = _MARTS[ddl]
+    finish_rewrites(spark, table_path, keys, partition_column)
+    part = os.path.join(table_path.rstrip("/") + ".waiting", uuid.uuid4().hex)
+    made.add(os.path.basename(part))
+    batch.write.parquet(part)
+    if sum(_bytes(spark, p) for p in _waiting_parts(spark, table_path)) >= _bytes(spark, table_path):
+        merge_waiting(spark, table_path, ddl, made)
+
+
+def merge_waiting(spark: SparkSession, table_path: str, ddl: str, made: Collection[str] = ()) -> int:
+    """Merge all waiting rows into the mart; returns the number of changed rows."""
+    waiting = _waiting_parts(spark, table_path)
+    if not waiting:
+        return 0
+    _, _, latest = _MARTS[ddl]
+    changed = _merge_rows(spark, table_path, ddl, latest(spark.read.schema(ddl).parquet(*waiting)))
+    files, _ = file_system(spark, table_path)
+    for part in waiting:
+        _mark(spark, files, part, "_merged")
+        if os.path.basename(part) in made:
+            files.delete(spark._jvm.org.apache.hadoop.fs.Path(part), True)
+    return changed
+
+
+def merge_fact_reviews(spark: SparkSession, table_path: str, staging_rows: DataFrame) -> int:
+    """Upsert review staging rows into a stored fact_reviews (partitioned by review_date)."""
+    return _merge_rows(spark, table_path, FACT_REVIEWS_STORED, marts.dedupe_reviews(staging_rows))
 
 
 def merge_relevance_ranks(spark: SparkSession, table_path: str, staging_rows: DataFrame) -> int:
     """Upsert SERP staging rows into a stored fact_review_relevance_ranks."""
-    keys = ["facility_id", "review_id", "rank_source"]
-    finish_rewrites(spark, table_path, keys, None)
-    stored = read_stored(spark, table_path, RANKS_STORED)
-    batch = marts.dedupe_ranks(staging_rows)
-    touched = stored.join(batch.select(*keys), keys, "left_semi")
-    both = touched.unionByName(batch.select(*stored.columns))
-    merged = marts.dedupe_ranks(both)
-    changed = _new_rows(merged.select(*stored.columns), touched, stored.columns)
-    return _rewrite_partitions(spark, table_path, stored, keys, changed, None)
+    return _merge_rows(spark, table_path, RANKS_STORED, marts.dedupe_ranks(staging_rows))
 
 
 def dim_with_winners(observations: DataFrame) -> DataFrame:
     """dim_facilities plus the ordering keys of each facility's winning observation."""
+    return _dim_of_observations(
+        observations.withColumns({"first_seen_at": F.col("extracted_at"), "updated_at": F.col("loaded_at")}))
+
+
+def _dim_of_observations(observations: DataFrame) -> DataFrame:
+    """The dimension of observations that each carry a time range."""
     grouped = observations.groupBy("facility_id").agg(
         F.max(F.struct(*marts.FACILITY_VERSION_ORDER)).alias("_w"),
-        F.min("extracted_at").alias("first_seen_at"),
-        F.max("loaded_at").alias("updated_at"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("updated_at").alias("updated_at"),
     )
     return grouped.select(
         "facility_id",
@@ -209,50 +266,33 @@ def dim_with_winners(observations: DataFrame) -> DataFrame:
     )
 
 
-def _dim_as_observations(dim: DataFrame) -> DataFrame:
-    """A stored dimension row as an observation carrying the row's time range.
+def _latest_dim_rows(dim: DataFrame) -> DataFrame:
+    """One row for each facility of several stored dimension rows.
 
-    The winning observation keeps its ordering keys; first and last times ride
-    along so that the merged aggregate keeps the stored range.
+    Each row counts as its winning observation, with that one's ordering keys; first and
+    last times ride along so that the merged aggregate keeps the whole range.
     """
-    return dim.select(
+    return _dim_of_observations(dim.select(
         "facility_id", *marts.FACILITY_ATTRIBUTES,
         F.col("winner_extracted_at").alias("extracted_at"),
         F.col("winner_loaded_at").alias("loaded_at"),
         F.col("winner_source_run_id").alias("source_run_id"),
         F.col("winner_raw_object_uri").alias("raw_object_uri"),
         "first_seen_at", "updated_at",
-    )
+    ))
 
 
 def merge_dim_facilities(spark: SparkSession, table_path: str, observations: DataFrame) -> int:
     """Upsert facility observations into a stored dimension with winner bookkeeping."""
-    keys = ["facility_id"]
-    finish_rewrites(spark, table_path, keys, None)
-    stored = read_stored(spark, table_path, DIM_STORED)
-    new = observations.select(
-        "facility_id", *marts.FACILITY_ATTRIBUTES, "extracted_at", "loaded_at",
-        "source_run_id", "raw_object_uri",
-        F.col("extracted_at").alias("first_seen_at"), F.col("loaded_at").alias("updated_at"),
-    )
-    touched = stored.join(new.select(*keys).distinct(), keys, "left_semi")
-    both = _dim_as_observations(touched).unionByName(new)
-    grouped = both.groupBy("facility_id").agg(
-        F.max(F.struct(*marts.FACILITY_VERSION_ORDER)).alias("_w"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("updated_at").alias("updated_at"),
-    )
-    merged = grouped.select(
-        "facility_id",
-        *[F.col(f"_w.{c}").alias(c) for c in marts.FACILITY_ATTRIBUTES],
-        "first_seen_at", "updated_at",
-        F.col("_w.extracted_at").alias("winner_extracted_at"),
-        F.col("_w.loaded_at").alias("winner_loaded_at"),
-        F.col("_w.source_run_id").alias("winner_source_run_id"),
-        F.col("_w.raw_object_uri").alias("winner_raw_object_uri"),
-    ).select(*stored.columns)
-    changed = _new_rows(merged, touched, stored.columns)
-    return _rewrite_partitions(spark, table_path, stored, keys, changed, None)
+    return _merge_rows(spark, table_path, DIM_STORED, dim_with_winners(observations))
+
+
+# Of each stored layout: its key, its partition column, and how several rows of a key become one.
+_MARTS = {
+    FACT_REVIEWS_STORED: (["facility_id", "review_id"], "review_date", marts.dedupe_reviews),
+    RANKS_STORED: (["facility_id", "review_id", "rank_source"], None, marts.dedupe_ranks),
+    DIM_STORED: (["facility_id"], None, _latest_dim_rows),
+}
 
 
 def split_by_load_time(raw: DataFrame, at: dt.datetime) -> tuple[DataFrame, DataFrame]:

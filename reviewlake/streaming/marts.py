@@ -1,10 +1,12 @@
 """Keep the marts current from raw loads arriving as a stream.
 
 Raw rows arrive as Parquet files in a landing folder. Each micro-batch is
-parsed like the batch job and merged into the stored mart with the same
-idempotent upsert, inside ``foreachBatch``. Source progress lives in the
+parsed like the batch job and added to the stored mart inside ``foreachBatch``:
+its rows wait beside the mart until there are enough for the idempotent upsert,
+and ``merge.read_stored`` gives both as one. ``merge.merge_waiting`` merges what
+waits at once, for readers of the plain files. Source progress lives in the
 query's checkpoint; the stored mart is the state. A micro-batch replayed after
-a failure or restart merges rows that are already there and changes nothing,
+a failure or restart adds rows that are already there and changes nothing,
 so restarts neither lose nor double rows, and no watermark is needed: a late
 load with an older extraction simply loses the ``max``.
 """
@@ -16,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlake.operators import merge, staging
+from reviewlake.operators import marts, merge, staging
 from reviewlake.session import configure
 from reviewlake.sources.tables import RAW_COLUMNS
 
@@ -54,9 +56,11 @@ def start_fact_review_stream(
     """Upsert each micro-batch of raw review loads into the stored fact_reviews."""
     spark = raw_stream.sparkSession
     merge.create_empty(spark, table_path, merge.FACT_REVIEWS_STORED, "review_date")
+    made: set[str] = set()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge.merge_fact_reviews(batch.sparkSession, table_path, staging.parse_reviews(batch))
+        rows = marts.dedupe_reviews(staging.parse_reviews(batch))
+        merge.add_rows(batch.sparkSession, table_path, merge.FACT_REVIEWS_STORED, rows, made)
 
     return start_batches(raw_stream, checkpoint, handle, available_now, "fact_reviews_upsert")
 
@@ -67,9 +71,11 @@ def start_rank_stream(
     """Upsert each micro-batch of SERP loads into the stored relevance-rank fact."""
     spark = raw_stream.sparkSession
     merge.create_empty(spark, table_path, merge.RANKS_STORED)
+    made: set[str] = set()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge.merge_relevance_ranks(batch.sparkSession, table_path, staging.parse_serp_ranks(batch))
+        rows = marts.dedupe_ranks(staging.parse_serp_ranks(batch))
+        merge.add_rows(batch.sparkSession, table_path, merge.RANKS_STORED, rows, made)
 
     return start_batches(raw_stream, checkpoint, handle, available_now, "relevance_ranks_upsert")
 
@@ -80,8 +86,10 @@ def start_dim_stream(
     """Upsert each micro-batch of facility loads into the stored dimension."""
     spark = raw_stream.sparkSession
     merge.create_empty(spark, table_path, merge.DIM_STORED)
+    made: set[str] = set()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merge.merge_dim_facilities(batch.sparkSession, table_path, staging.facility_observations(batch))
+        rows = merge.dim_with_winners(staging.facility_observations(batch))
+        merge.add_rows(batch.sparkSession, table_path, merge.DIM_STORED, rows, made)
 
     return start_batches(raw_stream, checkpoint, handle, available_now, "dim_facilities_upsert")

@@ -76,6 +76,27 @@ def test_stream_restart_gives_batch_result(spark, scratch_dir):
     assert rebuilt.exceptAll(stored.select(*rebuilt.columns)).count() == 0
 
 
+def test_small_batches_are_merged_together(spark, scratch_dir, monkeypatch):
+    """The mart is not rewritten for each micro-batch, and what waits is neither lost nor doubled."""
+    raw = _raw(spark)
+    source, table, ckpt = (os.path.join(scratch_dir, x) for x in ("source", "fact", "ckpt"))
+    rewrites, apply = [], merge._apply_rewrite
+    monkeypatch.setattr(merge, "_apply_rewrite", lambda *args: (rewrites.append(1), apply(*args)))
+    for day in range(1, 9):
+        raw.filter(F.col("loaded_at") == F.lit(ts(day, 12))).coalesce(1).write.parquet(os.path.join(source, f"b{day}"))
+    q = SM.start_fact_review_stream(SM.read_raw_stream(spark, os.path.join(source, "*")), table, ckpt)
+    q.awaitTermination()
+    assert 1 <= len(rewrites) <= 4
+    rebuilt = marts.dedupe_reviews(staging.parse_reviews(raw))
+    columns = rebuilt.columns
+    expected = sorted(map(str, rebuilt.collect()))
+    assert sorted(map(str, merge.read_stored(spark, table, merge.FACT_REVIEWS_STORED).select(*columns).collect())) == expected
+    merge.merge_waiting(spark, table, merge.FACT_REVIEWS_STORED)
+    plain = spark.read.schema(merge.FACT_REVIEWS_STORED).parquet(table)
+    assert sorted(map(str, plain.select(*columns).collect())) == expected
+    assert merge.merge_waiting(spark, table, merge.FACT_REVIEWS_STORED) == 0
+
+
 def test_file_ingest_stream_over_a_real_drop_folder(spark, scratch_dir):
     import datetime as dt
     import json as _json
