@@ -29,6 +29,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 # Words a task remembers before it starts afresh; this bounds memory only.
 REMEMBERED_WORDS = 200_000
+# Bytes of text, or of token ids, that are taken apart at once; this bounds memory only.
+BYTES_AT_ONCE = 500_000
 
 # Words of more bytes are merged one by one with a heap, as steps over all words would be too many.
 LONG_WORD = 64
@@ -239,13 +241,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: s
 
     def run(batches: Iterable[pa.RecordBatch]):
         encoder = Encoder(shared.value)
-        for rows, data, offsets in T.blocks(batches, text):
+        for rows, data, offsets in T.blocks(batches, text, BYTES_AT_ONCE):
             ends, content = offsets.tolist(), data.tobytes()
             texts = [content[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:], strict=False)]
             ids = pa.array(encoder.encode(texts), pa.binary())
             yield pa.RecordBatch.from_arrays([rows.column(key), ids], [key, "ids"])
 
-    return docs.select(key, text).mapInArrow(run, T.keyed_schema(docs, key, "ids binary"))
+    return T.map_batches(docs.select(key, text), run, T.keyed_schema(docs, key, "ids binary"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, key: str = "doc_id") -> DataFrame:
@@ -258,7 +260,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, key: str = "doc_id") -> D
 
     def run(batches: Iterable[pa.RecordBatch]):
         content = shared.value.content
-        for rows, data, offsets in T.blocks(batches, "ids"):
+        for rows, data, offsets in T.blocks(batches, "ids", BYTES_AT_ONCE):
             tokens, ends = np.frombuffer(data.tobytes(), "<u4").tolist(), (offsets // 4).tolist()
             texts = [
                 b"".join(map(content.__getitem__, tokens[a:b])).decode("utf-8", "replace")
@@ -268,7 +270,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, key: str = "doc_id") -> D
                 [rows.column(key), rows.column("ids"), pa.array(texts, pa.string())], [key, "ids", "text"]
             )
 
-    return encoded.select(key, "ids").mapInArrow(run, T.keyed_schema(encoded, key, "ids binary, text string"))
+    return T.map_batches(encoded.select(key, "ids"), run, T.keyed_schema(encoded, key, "ids binary, text string"))
 
 
 def default_vocabulary() -> Vocabulary:

@@ -179,7 +179,7 @@ def learn(docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str =
     def count(batches: Iterable[pa.RecordBatch]):
         yield _piece_uses(batches, *shared.value, even)
 
-    counted = labelled.mapInArrow(count, "piece long, language long, uses double")
+    counted = T.map_batches(labelled, count, "piece long, language long, uses double")
     # At most one row for each piece and language.
     table = counted.groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toPandas()
     uses = np.zeros((len(pieces) + 1, len(languages)))
@@ -230,7 +230,8 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
     if not known:
         return docs.select(key, F.lit(UNKNOWN_LANGUAGE).alias("lang_pred"), F.lit(0.0).alias("score"))
     spoken = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    judged = docs.select(key, F.lower(text).alias("_text"), spoken.alias("_spoken")).mapInArrow(
+    judged = T.map_batches(
+        docs.select(key, F.lower(text).alias("_text"), spoken.alias("_spoken")),
         judge, T.keyed_schema(docs, key, "_spoken boolean, _best long, _share double"))
     names = F.array(*map(F.lit, model.languages))
     return judged.select(

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reviewlake.session import configure
+
 # Bytes of text handled at once. A single longer text still forms one block.
 BLOCK_BYTES = 2_000_000
 
@@ -52,6 +54,12 @@ def keyed_schema(df: DataFrame, key: str, columns: str) -> StructType:
     return StructType([df.schema[key], *StructType.fromDDL(columns).fields])
 
 
+def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` with batches of few bytes, as executor and worker both hold whole batches."""
+    configure(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def map_blocks(df: DataFrame, column: str, schema: StructType | str, block_rows: Callable) -> DataFrame:
     """Apply ``block_rows(rows, data, offsets) -> pa.RecordBatch`` to every block of ``df``."""
 
@@ -59,7 +67,7 @@ def map_blocks(df: DataFrame, column: str, schema: StructType | str, block_rows:
         for rows, data, offsets in blocks(batches, column):
             yield block_rows(rows, data, offsets)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -53,6 +53,22 @@ def test_learning_holds_words_not_their_cuts():
     assert peak < 60e6
 
 
+def test_long_texts_reach_tasks_in_small_batches(spark):
+    """Neither executor nor worker holds many long texts at once, whatever the session was set to."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(40, numPartitions=1).select("id", F.repeat(F.lit("the dog "), 100_000).alias("text"))
+    model = L.LanguageModel(PIECES, ["en"], np.full((len(PIECES) + 1, 1), 0.1))
+    assert L.identify(docs, model, key="id").count() == 40
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    found = docs.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r.rows for r in found) == 40
+    assert max(r.size for r in found) < 10e6
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     found = L.document_languages(spark, os.path.join(data_dir, "sf0.01"))
